@@ -27,6 +27,7 @@ from ledgerline.operators.names import (
     orphan_names,
     stored_names,
 )
+from ledgerline.plans import duckdb_sql as S
 from ledgerline.plans.defaults import MONTH_LOAD_MONTH, MONTH_LOAD_YEAR
 from ledgerline.schemas import number_column
 from ledgerline.sources.tables import (
@@ -156,3 +157,107 @@ def validate_month_batch(spark: SparkSession, tables: str) -> DataFrame:
     checks = parts[0].unionByName(parts[1])
     passed = F.when(F.col("check") == "rows", F.lit(True)).otherwise(F.col("value") == 0)
     return checks.withColumn("passed", passed)
+
+
+# Reference SQL (DuckDB) of the jobs above, over the tables as views.
+
+_BATCH_NAMES = f"""
+WITH batch AS (
+  SELECT * FROM estimate_extract WHERE file_path = 'estimates/{MONTH_LOAD_YEAR}/{MONTH_LOAD_YEAR}-{MONTH_LOAD_MONTH}.csv'),
+batch_names AS (
+  SELECT DISTINCT n AS full_name FROM (SELECT {S.clean_name("client_name")} AS n FROM batch)
+  WHERE n IS NOT NULL AND n <> ''),
+stored AS (SELECT DISTINCT full_name FROM client_store WHERE full_name IS NOT NULL),
+export_names AS (
+  SELECT DISTINCT n AS full_name FROM (SELECT {S.clean_name("full_name")} AS n FROM client_export)
+  WHERE n IS NOT NULL AND n <> ''),
+new_names AS (SELECT full_name FROM batch_names WHERE full_name NOT IN (SELECT full_name FROM stored))
+"""
+
+NEW_ESTIMATE_NAMES_SQL = _BATCH_NAMES + "SELECT full_name FROM new_names"
+
+ORPHAN_NAMES_SQL = _BATCH_NAMES + "SELECT full_name FROM new_names EXCEPT SELECT full_name FROM export_names"
+
+INSERTABLE_NAMES_SQL = _BATCH_NAMES + "SELECT full_name FROM new_names INTERSECT SELECT full_name FROM export_names"
+
+CASE_MISMATCHED_NAMES_SQL = (
+    _BATCH_NAMES
+    + """
+SELECT n.full_name, a.full_name AS matched_name
+FROM new_names n
+JOIN (SELECT full_name FROM stored UNION SELECT full_name FROM export_names) a
+  ON lower(n.full_name) = lower(a.full_name) AND n.full_name <> a.full_name
+"""
+)
+
+NEW_CLIENT_ROWS_SQL = (
+    _BATCH_NAMES
+    + f"""
+SELECT row_pos, {S.clean_name("full_name")} AS full_name, source_client_id FROM client_export
+WHERE {S.clean_name("full_name")} IN (SELECT full_name FROM new_names)
+"""
+)
+
+ORPHAN_ESTIMATES_SQL = (
+    _BATCH_NAMES
+    + f"""
+SELECT row_pos, estimate_number, {S.clean_name("client_name")} AS full_name FROM batch
+WHERE {S.clean_name("client_name")} IN (
+  SELECT full_name FROM new_names EXCEPT SELECT full_name FROM export_names)
+"""
+)
+
+CLIENTS_WITH_JOIN_DATE_SQL = (
+    _BATCH_NAMES
+    + f"""
+, survivors AS (
+  SELECT full_name, row_pos, source_client_id FROM (
+    SELECT {S.clean_name("full_name")} AS full_name, row_pos, source_client_id,
+      row_number() OVER (PARTITION BY {S.clean_name("full_name")}
+                         ORDER BY source_client_id DESC NULLS LAST, row_pos) AS rn
+    FROM client_export) WHERE rn = 1 AND full_name IS NOT NULL AND full_name <> ''),
+firsts AS (
+  SELECT {S.clean_name("client_name")} AS full_name, min({S.date(S.nt("date_created"))}) AS join_date
+  FROM batch GROUP BY 1)
+SELECT s.full_name, s.row_pos, s.source_client_id, f.join_date
+FROM survivors s LEFT JOIN firsts f ON s.full_name = f.full_name
+"""
+)
+
+
+def _checks_sql(kind: str) -> str:
+    table = extract_table(kind)
+    number = number_column(kind)
+    path = f"{kind}s/{MONTH_LOAD_YEAR}/{MONTH_LOAD_YEAR}-{MONTH_LOAD_MONTH}.csv"
+    amounts = ["subtotal", "sales_tax", "tax", "total"] if kind == "estimate" else [
+        "subtotal", "tax", "total", "payment_received_less_refunds"]
+    bad = " + ".join([f"CAST({S.failed_amount(a)} AS INT)" for a in amounts] + [
+        f"CAST({S.failed_date(d)} AS INT)" for d in ("date_issued", "date_created")])
+    name = S.clean_name("client_name")
+    return f"""
+SELECT '{table}' AS table_name, 'rows' AS "check", count(*) AS value FROM b_{kind}
+UNION ALL SELECT '{table}', 'unparseable_values', coalesce(sum({bad}), 0) FROM b_{kind}
+UNION ALL SELECT '{table}', 'blank_names', count(*) FILTER (WHERE {name} IS NULL OR {name} = '') FROM b_{kind}
+UNION ALL SELECT '{table}', 'unknown_clients', count(*) FROM b_{kind}
+  WHERE {name} <> '' AND {name} NOT IN (SELECT full_name FROM known)
+UNION ALL SELECT '{table}', 'repeated_numbers', count(*) FROM (
+  SELECT count(*) OVER (PARTITION BY {S.nt(number)}) AS c, {S.nt(number)} AS n FROM b_{kind}) WHERE n IS NOT NULL AND c >= 2
+UNION ALL SELECT '{table}', 'already_stored', count(*) FROM b_{kind}
+  WHERE {S.nt(number)} IN (SELECT {number} FROM {stored_table(kind)} WHERE {number} IS NOT NULL)
+"""
+
+
+VALIDATE_MONTH_BATCH_SQL = (
+    _BATCH_NAMES
+    + f""",
+known AS (SELECT full_name FROM stored UNION SELECT full_name FROM export_names),
+b_estimate AS (SELECT * FROM estimate_extract
+  WHERE file_path = 'estimates/{MONTH_LOAD_YEAR}/{MONTH_LOAD_YEAR}-{MONTH_LOAD_MONTH}.csv'),
+b_invoice AS (SELECT * FROM invoice_extract
+  WHERE file_path = 'invoices/{MONTH_LOAD_YEAR}/{MONTH_LOAD_YEAR}-{MONTH_LOAD_MONTH}.csv'),
+checks AS ({_checks_sql("estimate")} UNION ALL {_checks_sql("invoice")})
+SELECT table_name, "check", CAST(value AS BIGINT) AS value,
+       CASE WHEN "check" = 'rows' THEN true ELSE value = 0 END AS passed
+FROM checks
+"""
+)

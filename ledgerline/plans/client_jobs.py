@@ -15,6 +15,7 @@ from ledgerline.operators.dedup import keep_first, keep_latest, repeated_key_row
 from ledgerline.operators.identity import identity_clusters
 from ledgerline.operators.names import all_known_names as union_names
 from ledgerline.operators.names import clean_names, stored_names
+from ledgerline.plans import duckdb_sql as S
 from ledgerline.schemas import CLIENT_CLEANED_COLUMNS, CLIENT_TEXT_COLUMNS
 from ledgerline.sources.tables import CLIENT_EXPORT, CLIENT_STORE, read_table
 
@@ -63,3 +64,47 @@ def all_known_names(spark: SparkSession, tables: str) -> DataFrame:
     stored = stored_names(read_table(spark, tables, CLIENT_STORE))
     exported = clean_names(read_table(spark, tables, CLIENT_EXPORT), "full_name")
     return union_names(stored, exported)
+
+
+# Reference SQL (DuckDB) of the jobs above, over the tables as views.
+
+_NAME = S.clean_name("full_name")
+
+CLIENTS_FIRST_PER_NAME_SQL = f"""
+SELECT full_name, row_pos, source_client_id FROM (
+  SELECT {_NAME} AS full_name, row_pos, source_client_id,
+         row_number() OVER (PARTITION BY {_NAME} ORDER BY row_pos) AS rn
+  FROM client_export) WHERE rn = 1
+"""
+
+CLIENTS_LATEST_PER_NAME_SQL = f"""
+SELECT full_name, row_pos, source_client_id FROM (
+  SELECT {_NAME} AS full_name, row_pos, source_client_id,
+         row_number() OVER (PARTITION BY {_NAME} ORDER BY source_client_id DESC NULLS LAST, row_pos) AS rn
+  FROM client_export) WHERE rn = 1
+"""
+
+DUPLICATE_NAME_ROWS_SQL = f"""
+SELECT row_pos, full_name, source_client_id, copies FROM (
+  SELECT row_pos, {_NAME} AS full_name, source_client_id,
+         count(*) OVER (PARTITION BY {_NAME}) AS copies
+  FROM client_export) WHERE copies >= 2
+"""
+
+SANITIZE_CLIENT_STRINGS_SQL = (
+    "SELECT row_pos, "
+    + ", ".join(f"{S.sanitize(c)} AS {c}" for c in CLIENT_TEXT_COLUMNS)
+    + ", source_client_id FROM client_export"
+)
+
+CLEAN_CLIENT_COLUMNS_SQL = (
+    "SELECT row_pos, "
+    + ", ".join(f"{S.clean(c)} AS {c}" if c in CLIENT_CLEANED_COLUMNS else c for c in CLIENT_TEXT_COLUMNS)
+    + ", source_client_id FROM client_export"
+)
+
+ALL_KNOWN_NAMES_SQL = f"""
+SELECT full_name FROM client_store WHERE full_name IS NOT NULL
+UNION
+SELECT n FROM (SELECT {_NAME} AS n FROM client_export) WHERE n IS NOT NULL AND n <> ''
+"""

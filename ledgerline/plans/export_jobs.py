@@ -15,6 +15,7 @@ from ledgerline.functions.text import normalize_spacing
 from ledgerline.operators import segments
 from ledgerline.operators.names import stored_names
 from ledgerline.operators.scoring import lead_conversion_scores as score_leads
+from ledgerline.plans import duckdb_sql as S
 from ledgerline.plans.defaults import AS_OF
 from ledgerline.sources.sinks import write_csv
 from ledgerline.sources.tables import CLIENT_STORE, ESTIMATES, INVOICES, read_table
@@ -124,3 +125,88 @@ def lead_aging(spark: SparkSession, tables: str) -> DataFrame:
 
 def lead_conversion_scores(spark: SparkSession, tables: str) -> DataFrame:
     return score_leads(*_tables(spark, tables), AS_OF)
+
+
+# Reference SQL (DuckDB) of the jobs above, over the tables as views.
+
+_ALL_COLUMNS = ", ".join(
+    ["full_name", "email_address", "phone_mobile", "phone_other", "address", "address_2", "city",
+     "state_province", "zip_postal_code", "private_notes", "source_client_id", "join_date",
+     "ingested_time", "ingested_date", "source"]
+)
+
+
+def _mailing(where: str) -> str:
+    return f"""
+SELECT min(full_name) AS full_name, email_address FROM (
+  SELECT DISTINCT full_name, email_address FROM client_store c
+  WHERE {S.valid_email("email_address")} AND {where})
+GROUP BY email_address
+"""
+
+
+EXPORT_CUSTOMERS_SQL = _mailing("full_name IN (SELECT full_name FROM invoices WHERE full_name IS NOT NULL)")
+EXPORT_LEADS_SQL = _mailing(
+    "full_name IN (SELECT full_name FROM estimates WHERE full_name IS NOT NULL) "
+    "AND full_name NOT IN (SELECT full_name FROM invoices WHERE full_name IS NOT NULL)"
+)
+EXPORT_ALL_CLIENTS_SQL = _mailing("true")
+EXPORT_MISSING_EMAIL_SQL = f"SELECT {_ALL_COLUMNS} FROM client_store WHERE email_address IS NULL"
+EXPORT_EMAIL_ISSUES_SQL = f"SELECT {_ALL_COLUMNS} FROM client_store WHERE {S.bad_chars('email_address')}"
+EXPORT_MULTIPLE_EMAILS_SQL = f"""
+SELECT {_ALL_COLUMNS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY email_address ORDER BY full_name NULLS LAST) AS rn
+  FROM client_store WHERE {S.multi_at('email_address')}) WHERE rn = 1
+"""
+
+EMAIL_VALIDITY_FLAGS_SQL = f"""
+SELECT full_name, email_address, {S.valid_email('email_address')} AS is_valid,
+  coalesce({S.bad_chars('email_address')}, false) AS has_bad_chars,
+  coalesce({S.multi_at('email_address')}, false) AS has_multiple_at
+FROM client_store
+"""
+
+ONE_NAME_PER_EMAIL_SQL = """
+SELECT email_address, min(full_name) AS full_name, count(DISTINCT full_name) AS names
+FROM client_store WHERE email_address IS NOT NULL GROUP BY email_address
+"""
+
+EMAILS_SHARED_BY_NAMES_SQL = """
+SELECT email_address, count(DISTINCT full_name) AS name_count, list_sort(list(DISTINCT full_name)) AS names
+FROM client_store WHERE email_address IS NOT NULL AND email_address <> '' AND full_name IS NOT NULL
+GROUP BY email_address HAVING count(DISTINCT full_name) >= 2
+"""
+
+CUSTOMER_SEGMENTS_SQL = """
+WITH names AS (SELECT DISTINCT full_name FROM client_store WHERE full_name IS NOT NULL),
+e AS (SELECT full_name, count(*) AS c FROM estimates GROUP BY full_name),
+i AS (SELECT full_name, count(*) AS c FROM invoices GROUP BY full_name)
+SELECT n.full_name,
+  CASE WHEN coalesce(i.c, 0) > 0 THEN 'customer' WHEN coalesce(e.c, 0) > 0 THEN 'lead' ELSE 'inactive' END AS segment,
+  coalesce(e.c, 0) AS estimates_count, coalesce(i.c, 0) AS invoices_count
+FROM names n LEFT JOIN e ON n.full_name = e.full_name LEFT JOIN i ON n.full_name = i.full_name
+"""
+
+CLIENTS_WITHOUT_DOCUMENTS_SQL = f"""
+SELECT {_ALL_COLUMNS} FROM client_store
+WHERE full_name IS NULL OR (
+  full_name NOT IN (SELECT full_name FROM estimates WHERE full_name IS NOT NULL)
+  AND full_name NOT IN (SELECT full_name FROM invoices WHERE full_name IS NOT NULL))
+"""
+
+LEAD_AGING_SQL = f"""
+SELECT full_name, count(*) AS estimates_count, max(date_issued) AS last_estimate_date,
+  CAST(DATE '{AS_OF.isoformat()}' - max(date_issued) AS INT) AS days_since
+FROM estimates
+WHERE full_name IN (SELECT full_name FROM client_store WHERE full_name IS NOT NULL)
+  AND full_name NOT IN (SELECT full_name FROM invoices WHERE full_name IS NOT NULL)
+GROUP BY full_name
+"""
+
+FUZZY_DUPLICATE_CLIENTS_SQL = f"""
+SELECT normalized_name, list_sort(list(full_name)) AS names, count(*) AS name_count FROM (
+  SELECT DISTINCT full_name,
+    trim(regexp_replace(lower(full_name), '[' || {S.WS} || ']+', ' ', 'g'), {S.WS}) AS normalized_name
+  FROM client_store WHERE full_name IS NOT NULL)
+GROUP BY normalized_name HAVING count(*) >= 2
+"""

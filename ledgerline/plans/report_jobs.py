@@ -306,3 +306,168 @@ def monthly_report_pack(spark: SparkSession, tables: str) -> DataFrame:
     return report_pack(
         _clients(spark, tables), _estimates(spark, tables), _invoices(spark, tables), new_run_dir(spark, "reports")
     )
+
+
+# Reference SQL (DuckDB) of the jobs above, over the tables as views.
+
+CLIENTS_JOINED_PER_MONTH_SQL = """
+SELECT strftime(join_date, '%Y-%m') AS month, count(*) AS clients_joined
+FROM client_store WHERE join_date IS NOT NULL GROUP BY 1
+"""
+ESTIMATES_PER_MONTH_SQL = "SELECT strftime(date_issued, '%Y-%m') AS month, count(*) AS estimates_count FROM estimates GROUP BY 1"
+INVOICES_PER_MONTH_SQL = "SELECT strftime(date_issued, '%Y-%m') AS month, count(*) AS invoices_count FROM invoices GROUP BY 1"
+INVOICE_VALUE_PER_MONTH_SQL = (
+    "SELECT strftime(date_issued, '%Y-%m') AS month, CAST(sum(total) AS DECIMAL(28,2)) AS total_invoices "
+    "FROM invoices GROUP BY 1"
+)
+
+_CLIENT_MONTHS = """
+WITH cm AS (
+  SELECT strftime(date_issued, '%Y-%m') AS month, full_name, CAST(sum(total) AS DECIMAL(28,2)) AS total_value
+  FROM invoices WHERE full_name IN (SELECT full_name FROM client_store WHERE full_name IS NOT NULL)
+  GROUP BY 1, 2)
+"""
+CLIENT_VALUE_PER_MONTH_SQL = _CLIENT_MONTHS + "SELECT month, full_name, total_value FROM cm"
+POSITIVE_CLIENT_VALUE_SQL = _CLIENT_MONTHS + "SELECT month, full_name, total_value FROM cm WHERE total_value > 0"
+TOP5_CLIENTS_LITERAL_SQL = _CLIENT_MONTHS + """
+SELECT CAST(row_number() OVER (ORDER BY month NULLS LAST, total_value DESC NULLS FIRST, full_name) AS INT) AS rank,
+  month, full_name, total_value
+FROM cm ORDER BY month NULLS LAST, total_value DESC NULLS FIRST, full_name LIMIT 5
+"""
+BOTTOM5_CLIENTS_LITERAL_SQL = _CLIENT_MONTHS + """
+SELECT CAST(row_number() OVER (ORDER BY month NULLS LAST, total_value, full_name) AS INT) AS rank,
+  month, full_name, total_value
+FROM cm WHERE total_value > 0 ORDER BY month NULLS LAST, total_value, full_name LIMIT 5
+"""
+TOP_CLIENTS_PER_MONTH_SQL = _CLIENT_MONTHS + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (PARTITION BY month ORDER BY total_value DESC NULLS LAST, full_name) AS INT) AS rank,
+    month, full_name, total_value FROM cm) WHERE rank <= 5
+"""
+BOTTOM_CLIENTS_PER_MONTH_SQL = _CLIENT_MONTHS + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (PARTITION BY month ORDER BY total_value, full_name) AS INT) AS rank,
+    month, full_name, total_value FROM cm WHERE total_value > 0) WHERE rank <= 5
+"""
+TOP5_VALUE_PER_MONTH_SQL = _CLIENT_MONTHS + """
+SELECT month, CAST(coalesce(sum(total_value), 0) AS DECIMAL(28,2)) AS top5_value FROM (
+  SELECT month, total_value,
+    row_number() OVER (PARTITION BY month ORDER BY total_value DESC NULLS LAST, full_name) AS r FROM cm)
+WHERE r <= 5 AND month IS NOT NULL GROUP BY month
+"""
+BOTTOM5_VALUE_PER_MONTH_SQL = _CLIENT_MONTHS + """
+SELECT month, CAST(coalesce(sum(total_value), 0) AS DECIMAL(28,2)) AS bottom5_value FROM (
+  SELECT month, total_value, row_number() OVER (PARTITION BY month ORDER BY total_value, full_name) AS r
+  FROM cm WHERE total_value > 0)
+WHERE r <= 5 AND month IS NOT NULL GROUP BY month
+"""
+
+_MONTHLY = """
+WITH mv AS (
+  SELECT strftime(date_issued, '%Y-%m') AS month, CAST(sum(total) AS DECIMAL(28,2)) AS total_invoices
+  FROM invoices WHERE date_issued IS NOT NULL GROUP BY 1)
+"""
+_GRID = _MONTHLY + f""",
+years AS (SELECT DISTINCT CAST(substr(month, 1, 4) AS INT) AS year FROM mv
+          WHERE CAST(substr(month, 1, 4) AS INT) IN ({", ".join(str(y) for y in REPORT_YEARS)})),
+slots AS (SELECT year, m AS month_num FROM years, range(1, 13) t(m)),
+grid AS (
+  SELECT s.year, CAST(s.month_num AS INT) AS month_num,
+    strftime(make_date(2000, CAST(s.month_num AS INT), 1), '%b') AS month_label,
+    CASE WHEN s.year = {REPORT_AS_OF.year} AND s.month_num > {REPORT_AS_OF.month} THEN NULL
+         WHEN mv.month IS NULL THEN CAST(0 AS DECIMAL(28,2)) ELSE mv.total_invoices END AS value
+  FROM slots s LEFT JOIN mv
+    ON CAST(substr(mv.month, 1, 4) AS INT) = s.year AND CAST(substr(mv.month, 6, 2) AS INT) = s.month_num)
+"""
+INVOICE_VALUE_GRID_SQL = _GRID + "SELECT CAST(year AS INT) AS year, month_num, month_label, value FROM grid"
+INVOICE_VALUE_BY_YEAR_PIVOT_SQL = _GRID + "SELECT CAST(year AS INT) AS year, " + ", ".join(
+    f"max(value) FILTER (WHERE month_num = {i + 1}) AS {label}" for i, label in enumerate(series.MONTH_LABELS)
+) + " FROM grid GROUP BY year"
+
+INVOICE_VALUE_YOY_CHANGE_SQL = _MONTHLY + """
+SELECT a.month, a.total_invoices, b.total_invoices AS prev_year_total,
+  CASE WHEN a.total_invoices IS NOT NULL AND b.total_invoices IS NOT NULL AND b.total_invoices <> 0
+       THEN CAST(a.total_invoices - b.total_invoices AS DOUBLE) / abs(CAST(b.total_invoices AS DOUBLE)) * 100 END
+    AS change_pct
+FROM mv a LEFT JOIN mv b
+  ON CAST(substr(b.month, 1, 4) AS INT) + 1 = CAST(substr(a.month, 1, 4) AS INT) AND substr(b.month, 6, 2) = substr(a.month, 6, 2)
+"""
+CUMULATIVE_INVOICE_VALUE_BY_YEAR_SQL = _MONTHLY + """
+SELECT month, total_invoices,
+  CAST(sum(coalesce(total_invoices, 0)) OVER (PARTITION BY substr(month, 1, 4) ORDER BY month) AS DECIMAL(28,2)) AS ytd_total
+FROM mv
+"""
+JOIN_MONTH_YEAR_SPANS_SQL = """
+WITH s AS (SELECT month, CAST(row_number() OVER (ORDER BY month) - 1 AS INT) AS pos FROM (
+  SELECT DISTINCT strftime(join_date, '%Y-%m') AS month FROM client_store WHERE join_date IS NOT NULL)),
+y AS (SELECT CAST(substr(month, 1, 4) AS INT) AS year, min(pos) AS first_pos, max(pos) AS last_pos,
+             CAST(count(*) AS INT) AS months FROM s GROUP BY 1)
+SELECT year, first_pos, last_pos, CAST(first_pos + months // 2 AS INT) AS middle_pos, months,
+  row_number() OVER (ORDER BY year) % 2 = 1 AS shaded
+FROM y
+"""
+MONTHLY_REPORT_SERIES_SQL = """
+SELECT 'clients_joined' AS report, strftime(join_date, '%Y-%m') AS month, CAST(count(*) AS DECIMAL(28,2)) AS value
+FROM client_store WHERE join_date IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'estimates_count', strftime(date_issued, '%Y-%m'), CAST(count(*) AS DECIMAL(28,2)) FROM estimates GROUP BY 2
+UNION ALL SELECT 'invoices_count', strftime(date_issued, '%Y-%m'), CAST(count(*) AS DECIMAL(28,2)) FROM invoices GROUP BY 2
+UNION ALL SELECT 'total_invoices', strftime(date_issued, '%Y-%m'), CAST(sum(total) AS DECIMAL(28,2)) FROM invoices GROUP BY 2
+"""
+ESTIMATE_CONVERSION_BY_MONTH_SQL = """
+WITH e AS (SELECT strftime(date_issued, '%Y-%m') AS month, count(*) AS c FROM estimates WHERE date_issued IS NOT NULL GROUP BY 1),
+i AS (SELECT strftime(date_issued, '%Y-%m') AS month, count(*) AS c FROM invoices WHERE date_issued IS NOT NULL GROUP BY 1)
+SELECT coalesce(e.month, i.month) AS month, coalesce(e.c, 0) AS estimates_count, coalesce(i.c, 0) AS invoices_count,
+  CASE WHEN coalesce(e.c, 0) > 0 THEN CAST(coalesce(i.c, 0) AS DOUBLE) / e.c END AS invoice_ratio
+FROM e FULL OUTER JOIN i ON e.month = i.month
+"""
+CLIENT_LIFETIME_VALUE_SQL = """
+SELECT full_name, count(*) AS invoices_count, CAST(sum(total) AS DECIMAL(28,2)) AS total_invoiced,
+  CAST(sum(payment_received_less_refunds) AS DECIMAL(28,2)) AS total_paid,
+  min(date_issued) AS first_invoice_date, max(date_issued) AS last_invoice_date
+FROM invoices WHERE full_name IS NOT NULL GROUP BY full_name
+"""
+OUTSTANDING_INVOICE_BALANCES_SQL = """
+SELECT full_name, CAST(sum(coalesce(total, 0)) - sum(coalesce(payment_received_less_refunds, 0)) AS DECIMAL(28,2)) AS balance,
+  count(*) FILTER (WHERE coalesce(total, 0) - coalesce(payment_received_less_refunds, 0) > 0) AS open_invoices
+FROM invoices WHERE full_name IS NOT NULL GROUP BY full_name
+HAVING sum(coalesce(total, 0)) - sum(coalesce(payment_received_less_refunds, 0)) > 0
+"""
+DORMANT_CUSTOMERS_SQL = f"""
+SELECT full_name, max(date_issued) AS last_invoice_date,
+  CAST(DATE '{AS_OF.isoformat()}' - max(date_issued) AS INT) AS days_since
+FROM invoices WHERE full_name IS NOT NULL AND date_issued IS NOT NULL GROUP BY full_name
+HAVING DATE '{AS_OF.isoformat()}' - max(date_issued) > {DORMANT_AFTER_DAYS}
+"""
+TOTAL_MISMATCH_DOCUMENTS_SQL = """
+SELECT 'estimates' AS table_name, estimate_number AS document_number, full_name, subtotal, tax, total,
+  CAST(total - subtotal - tax AS DECIMAL(19,2)) AS difference
+FROM estimates WHERE subtotal IS NOT NULL AND tax IS NOT NULL AND total IS NOT NULL AND total <> subtotal + tax
+UNION ALL
+SELECT 'invoices', invoice_number, full_name, subtotal, tax, total, CAST(total - subtotal - tax AS DECIMAL(19,2))
+FROM invoices WHERE subtotal IS NOT NULL AND tax IS NOT NULL AND total IS NOT NULL AND total <> subtotal + tax
+"""
+EARLIEST_ISSUE_DATE_SQL = """
+SELECT c.full_name, min(e.date_issued) AS earliest_issue_date
+FROM (SELECT DISTINCT full_name FROM client_store WHERE full_name IS NOT NULL) c
+LEFT JOIN estimates e ON e.full_name = c.full_name GROUP BY c.full_name
+"""
+CLIENTS_LOADED_ON_DAY_SQL = f"""
+SELECT * FROM client_store WHERE CAST(ingested_time AS DATE) = DATE '{FULL_LOAD_DATE.isoformat()}'
+"""
+BACKFILL_JOIN_DATE_SQL = f"""
+SELECT c.full_name, email_address, phone_mobile, phone_other, address, address_2, city, state_province,
+  zip_postal_code, private_notes, source_client_id,
+  CASE WHEN CAST(ingested_time AS DATE) = DATE '{FULL_LOAD_DATE.isoformat()}' THEN f.d ELSE join_date END AS join_date,
+  ingested_time, ingested_date, source
+FROM client_store c LEFT JOIN (
+  SELECT full_name, min(date_issued) AS d FROM estimates WHERE full_name IS NOT NULL GROUP BY full_name) f
+ON c.full_name = f.full_name
+"""
+DEDUPE_STORED_INVOICES_SQL = """
+SELECT invoice_number, full_name, subtotal, tax, total, date_issued, date_created, payment_received_less_refunds,
+  ingested_time, ingested_date FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY invoice_number, full_name, subtotal, tax, total, date_issued, date_created, payment_received_less_refunds
+    ORDER BY coalesce(CAST(ingested_time AS DATE), ingested_date) NULLS LAST) AS rn
+  FROM invoices) WHERE rn = 1
+"""
