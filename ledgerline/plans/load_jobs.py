@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.plans import duckdb_sql as S
 from ledgerline.plans import loads
 from ledgerline.plans.defaults import FULL_LOAD_DATE, MONTH_LOAD_DATE, MONTH_LOAD_MONTH, MONTH_LOAD_YEAR
-from ledgerline.schemas import CLIENTS, stored_schema
+from ledgerline.schemas import CLIENT_CLEANED_COLUMNS, CLIENT_TEXT_COLUMNS, CLIENTS, number_column, stored_schema
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import (
     CLIENT_EXPORT,
@@ -139,3 +140,105 @@ def resume_month_load(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "entity string, rows_added bigint").select(
         "entity", F.col("rows_added").cast("long")
     )
+
+
+# Reference SQL (DuckDB) of what the loads append, over the tables as views.
+
+_FULL_TS = f"TIMESTAMP '{FULL_LOAD_DATE.isoformat()} 00:00:00'"
+_MONTH_TS = f"TIMESTAMP '{MONTH_LOAD_DATE.isoformat()} 00:00:00'"
+
+LOAD_CLIENTS_FULL_SQL = f"""
+SELECT {", ".join(f"{c}" for c in CLIENT_TEXT_COLUMNS)}, source_client_id, CAST(NULL AS DATE) AS join_date,
+  {_FULL_TS} AS ingested_time, DATE '{FULL_LOAD_DATE.isoformat()}' AS ingested_date, CAST(NULL AS VARCHAR) AS source
+FROM (
+  SELECT {S.clean_name("full_name")} AS full_name,
+    {", ".join(f"{S.sanitize(S.nt(c))} AS {c}" for c in CLIENT_TEXT_COLUMNS if c != "full_name")},
+    source_client_id,
+    row_number() OVER (PARTITION BY {S.clean_name("full_name")} ORDER BY row_pos) AS rn
+  FROM client_export) WHERE rn = 1
+"""
+
+
+def _conformed(kind: str, number_sql: str, where: str = "true") -> str:
+    table = "estimate_extract" if kind == "estimate" else "invoice_extract"
+    amounts = ["subtotal", "sales_tax", "tax", "total"] if kind == "estimate" else [
+        "subtotal", "tax", "total", "payment_received_less_refunds"]
+    errors = " + ".join([f"CAST({S.failed_amount(a)} AS INT)" for a in amounts] + [
+        f"CAST({S.failed_date(d)} AS INT)" for d in ("date_issued", "date_created")])
+    tax = S.amount(f"coalesce({S.nt('tax')}, {S.nt('sales_tax')})") if kind == "estimate" else S.amount(S.nt("tax"))
+    payment = f", {S.amount(S.nt('payment_received_less_refunds'))} AS payment_received_less_refunds" if kind == "invoice" else ""
+    return f"""SELECT file_path, {number_sql} AS {number_column(kind)}, {S.clean_name("client_name")} AS full_name,
+  {S.amount(S.nt("subtotal"))} AS subtotal, {tax} AS tax, {S.amount(S.nt("total"))} AS total,
+  {S.date(S.nt("date_issued"))} AS date_issued, {S.date(S.nt("date_created"))} AS date_created{payment},
+  {errors} AS parse_errors
+FROM {table} WHERE {where}"""
+
+
+def _stored_cols(kind: str) -> str:
+    cols = [number_column(kind), "full_name", "subtotal", "tax", "total", "date_issued", "date_created"]
+    if kind == "invoice":
+        cols.append("payment_received_less_refunds")
+    return ", ".join(cols)
+
+
+def _full_sql(kind: str) -> str:
+    conformed = _conformed(kind, S.sanitize(S.nt(number_column(kind))))
+    return f"""
+WITH c AS ({conformed}),
+bad AS (SELECT file_path FROM c GROUP BY file_path HAVING sum(parse_errors) > 0)
+SELECT {_stored_cols(kind)}, {_FULL_TS} AS ingested_time, DATE '{FULL_LOAD_DATE.isoformat()}' AS ingested_date
+FROM c WHERE file_path NOT IN (SELECT file_path FROM bad) AND full_name <> ''
+"""
+
+
+LOAD_ESTIMATES_FULL_SQL = _full_sql("estimate")
+LOAD_INVOICES_FULL_SQL = _full_sql("invoice")
+
+_MONTH_PATH = {k: f"{k}s/{MONTH_LOAD_YEAR}/{MONTH_LOAD_YEAR}-{MONTH_LOAD_MONTH}.csv" for k in ("estimate", "invoice")}
+
+_INSERTABLE = f"""
+batch_names AS (
+  SELECT DISTINCT {S.clean_name("client_name")} AS full_name FROM estimate_extract
+  WHERE file_path = '{_MONTH_PATH["estimate"]}'),
+stored AS (SELECT DISTINCT full_name FROM client_store WHERE full_name IS NOT NULL),
+export_names AS (SELECT DISTINCT {S.clean_name("full_name")} AS full_name FROM client_export),
+insertable AS (
+  SELECT full_name FROM batch_names WHERE full_name <> '' AND full_name NOT IN (SELECT full_name FROM stored)
+  INTERSECT SELECT full_name FROM export_names)
+"""
+
+LOAD_NEW_CLIENTS_MONTH_SQL = f"""
+WITH {_INSERTABLE},
+survivors AS (
+  SELECT * FROM (
+    SELECT {", ".join((S.clean(S.nt(c)) if c in CLIENT_CLEANED_COLUMNS else S.nt(c)) + f" AS {c}" for c in CLIENT_TEXT_COLUMNS)},
+      source_client_id,
+      row_number() OVER (PARTITION BY {S.clean_name("full_name")} ORDER BY source_client_id DESC NULLS LAST, row_pos) AS rn
+    FROM client_export) WHERE rn = 1),
+firsts AS (
+  SELECT {S.clean_name("client_name")} AS full_name, min({S.date(S.nt("date_created"))}) AS join_date
+  FROM estimate_extract WHERE file_path = '{_MONTH_PATH["estimate"]}' GROUP BY 1)
+SELECT s.{", s.".join(CLIENT_TEXT_COLUMNS)}, s.source_client_id, f.join_date,
+  {_MONTH_TS} AS ingested_time, DATE '{MONTH_LOAD_DATE.isoformat()}' AS ingested_date, CAST(NULL AS VARCHAR) AS source
+FROM survivors s JOIN insertable i ON s.full_name = i.full_name LEFT JOIN firsts f ON f.full_name = s.full_name
+"""
+
+
+def _month_sql(kind: str) -> str:
+    number = number_column(kind)
+    stored = "estimates" if kind == "estimate" else "invoices"
+    conformed = _conformed(kind, S.nt(number), f"file_path = '{_MONTH_PATH[kind]}'")
+    return f"""
+WITH {_INSERTABLE},
+known AS (SELECT full_name FROM stored UNION SELECT full_name FROM insertable),
+c AS ({conformed})
+SELECT {_stored_cols(kind)}, {_MONTH_TS} AS ingested_time, DATE '{MONTH_LOAD_DATE.isoformat()}' AS ingested_date
+FROM c
+WHERE full_name IN (SELECT full_name FROM known)
+  AND ({number} IS NULL OR {number} NOT IN (SELECT {number} FROM {stored} WHERE {number} IS NOT NULL))
+  AND (SELECT coalesce(sum(parse_errors), 0) FROM c) = 0
+"""
+
+
+LOAD_ESTIMATES_MONTH_SQL = _month_sql("estimate")
+LOAD_INVOICES_MONTH_SQL = _month_sql("invoice")
