@@ -155,32 +155,40 @@ def load_clients_full(store: TableStore, export: DataFrame | None, run_date: dt.
     }
 
 
-def load_documents_full(store: TableStore, raw: DataFrame, kind: str, run_date: dt.date) -> dict:
-    """Append accepted rows of good files, stubbing clients that are not stored yet."""
+def load_documents_full(
+    store: TableStore, raw: DataFrame, kind: str, run_date: dt.date, part: str | None = None, audit: bool = True
+) -> dict:
+    """Append accepted rows of good files, stubbing clients that are not stored yet.
+
+    With ``part`` every write of the step uses part names derived from it, so
+    running the step again with the same ``part`` (a retried micro-batch)
+    replaces its own earlier output instead of adding to it.  Without
+    ``audit`` no counts are taken (each count is one more pass).
+    """
     prepared = prepare_documents_full(raw, kind, run_date)
-    known = stored_names(store.read(CLIENTS_TABLE, CLIENTS))
-    stubs = cut_lineage(
-        as_clients(stub_clients(prepared.names, known, dt.datetime.combine(run_date, dt.time())))
-    )
-    failed = cut_lineage(prepared.failed_files)
+    # The clients read here are fixed to the parts listed now; the stubs
+    # appended below go to a new part and do not change this plan.
+    known = stored_names(store.read(CLIENTS_TABLE, CLIENTS, exclude_prefix=part))
+    stubs = as_clients(stub_clients(prepared.names, known, dt.datetime.combine(run_date, dt.time())))
+    failed = cut_lineage(prepared.failed_files.withColumn("table_name", F.lit(table_for(kind))))
     for row in failed.select("file_path", "bad_rows").toLocalIterator():
         log.warning("file %s has %d unconvertible rows; skipped", row.file_path, row.bad_rows)
-    store.append(FAILED_FILES_TABLE, failed.withColumn("table_name", F.lit(table_for(kind))))
-    dropped_path = store.append(QUARANTINE_TABLE, prepared.dropped)
-    stubs_added = _count(stubs)
-    if stubs_added:
-        store.append(CLIENTS_TABLE, stubs)
-    path = store.append(table_for(kind), prepared.accepted)
-    spark = store.spark
-    return {
-        "entity": table_for(kind),
-        "rows_read": _count(raw),
-        "rows_written": _count(spark.read.parquet(path)),
-        "rows_dropped": _count(spark.read.parquet(dropped_path)),
-        "files_failed": _count(failed),
-        "stubs_added": stubs_added,
-        "path": path,
-    }
+    names = (f"{part}-failed", f"{part}-dropped", f"{part}-stubs", f"{part}-rows") if part else (None,) * 4
+    store.append(FAILED_FILES_TABLE, failed, names[0])
+    dropped_path = store.append(QUARANTINE_TABLE, prepared.dropped, names[1])
+    stubs_path = store.append(CLIENTS_TABLE, stubs, names[2])
+    path = store.append(table_for(kind), prepared.accepted, names[3])
+    result = {"entity": table_for(kind), "path": path}
+    if audit:
+        spark = store.spark
+        result.update(
+            rows_read=_count(raw),
+            rows_written=_count(spark.read.parquet(path)),
+            rows_dropped=_count(spark.read.parquet(dropped_path)),
+            files_failed=_count(failed),
+            stubs_added=_count(store.spark.read.parquet(stubs_path)),
+        )
+    return result
 
 
 AUDIT_FULL_COLUMNS = ("entity", "rows_read", "rows_written", "dup_rows", "rows_dropped", "files_failed", "stubs_added")

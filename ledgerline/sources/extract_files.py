@@ -142,11 +142,15 @@ def read_extract_files(spark: SparkSession, root: str, kind: str, sep: str | Non
     lacks is NULL.  Unknown headers are dropped and reported.  Returns None
     when there are no files.
     """
-    sep = sep or SEPARATORS[kind]
     paths = list_files(spark, root)
     if not paths:
         log.warning("no %s files under %s", kind, root)
         return None
+    return read_extract_paths(spark, paths, kind, root, sep or SEPARATORS[kind])
+
+
+def read_extract_paths(spark: SparkSession, paths: list[str], kind: str, root: str, sep: str) -> DataFrame:
+    """The given extract files, grouped by header and unioned by name (see read_extract_files)."""
     schema = raw_extract_schema(kind)
     wanted = set(schema.fieldNames())
     frames = []

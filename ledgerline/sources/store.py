@@ -33,15 +33,24 @@ class TableStore:
     def parts(self, name: str) -> list[str]:
         return [p for p in list_children(self.spark, self.table_dir(name)) if not p.startswith(("_", "."))]
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """All rows of a table: its snapshot, or its base plus every appended part."""
+    def read(self, name: str, schema: T.StructType, exclude_prefix: str | None = None) -> DataFrame:
+        """All rows of a table: its snapshot, or its base plus every appended part.
+
+        ``exclude_prefix`` leaves out parts whose name starts with it, so a
+        retried step can recompute what it appends without seeing its own
+        earlier attempt.
+        """
         if name in self.snapshots:
             return self.spark.read.schema(schema).parquet(self.snapshots[name])
         paths = []
         base = self.bases.get(name)
         if base is not None:
             paths.append(base)
-        paths.extend(f"{self.table_dir(name)}/{p}" for p in self.parts(name))
+        paths.extend(
+            f"{self.table_dir(name)}/{p}"
+            for p in self.parts(name)
+            if exclude_prefix is None or not p.startswith(exclude_prefix)
+        )
         if not paths:
             return self.spark.createDataFrame([], schema)
         cols = [f.name for f in schema.fields]
