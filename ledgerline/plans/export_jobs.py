@@ -21,11 +21,9 @@ from ledgerline.sources.sinks import write_csv
 from ledgerline.sources.tables import CLIENT_STORE, ESTIMATES, INVOICES, read_table
 from ledgerline.workspace import new_run_dir
 
-BY_NAME = [F.col("full_name").asc_nulls_last()]
-
-
 def _write(df: DataFrame, out_dir: str, file_name: str) -> DataFrame:
-    write_csv(df, f"{out_dir}/{file_name}", BY_NAME)
+    """Write ``df`` as ``out_dir/file_name`` ordered by full_name, NULL last."""
+    write_csv(df, f"{out_dir}/{file_name}", [F.col("full_name").asc_nulls_last()])
     return df
 
 

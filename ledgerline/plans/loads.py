@@ -60,6 +60,8 @@ CLIENTS_TABLE = "clients"
 DUP_NAME_CLIENTS_TABLE = "dup_name_clients"
 QUARANTINE_TABLE = "quarantined_rows"
 FAILED_FILES_TABLE = "failed_files"
+ORPHAN_NAMES_TABLE = "orphan_names"
+CASE_MISMATCHES_TABLE = "case_mismatches"
 
 
 def table_for(kind: str) -> str:
@@ -320,8 +322,12 @@ def run_month_load(
     prepared = prepare_new_clients(export, est_batch, clients, run_date)
     new_rows = cut_lineage(prepared.rows)
     orphans = cut_lineage(prepared.orphans)
-    for row in prepared.mismatches.toLocalIterator():
-        log.warning("new name %r matches %r only when case is ignored", row.full_name, row.matched_name)
+    # Review tables for a person: orphans and case variants, never collected here.
+    store.append(ORPHAN_NAMES_TABLE, orphans)
+    mismatch_path = store.append(CASE_MISMATCHES_TABLE, prepared.mismatches)
+    mismatches = _count(spark.read.parquet(mismatch_path))
+    if mismatches:
+        log.warning("%d new names match a known name only when case is ignored; see %s", mismatches, mismatch_path)
     known = stored_names(clients).unionByName(new_rows.select("full_name")).distinct()
     known = cut_lineage(known)
     audit = [("clients", _count(export), _count(new_rows), _count(orphans))]
