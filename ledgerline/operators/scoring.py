@@ -20,6 +20,7 @@ from ledgerline.operators.names import stored_names
 
 FEATURES = (
     "estimates_count",
+    "log_estimates_count",
     "log_total_estimated",
     "avg_total",
     "days_since_last",
@@ -46,6 +47,7 @@ def estimate_profiles(clients: DataFrame, estimates: DataFrame, invoices: DataFr
             ),
             F.count_distinct(F.date_trunc("month", F.col("date_issued"))).cast("double").alias("active_months"),
         )
+        .withColumn("log_estimates_count", F.log1p("estimates_count"))
         .withColumn(
             "days_since_last", F.coalesce(F.datediff(as_of, F.col("last_estimate_date")), F.lit(3650)).cast("double")
         )
