@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.names import stored_names
+from ledgerline.workspace import cut_lineage
 
 FEATURES = (
     "estimates_count",
@@ -75,7 +76,8 @@ def score(model, profiles: DataFrame) -> DataFrame:
 
 def lead_conversion_scores(clients: DataFrame, estimates: DataFrame, invoices: DataFrame, as_of) -> DataFrame:
     """Each open lead with its estimate profile and a 0..1 chance of converting."""
-    profiles = estimate_profiles(clients, estimates, invoices, as_of)
+    # The optimizer passes over the training rows many times; materialize them once.
+    profiles = cut_lineage(estimate_profiles(clients, estimates, invoices, as_of))
     model = conversion_model().fit(profiles)
     leads = profiles.filter(F.col("label") == 0.0)
     return score(model, leads).select(

@@ -31,6 +31,7 @@ from ledgerline.plans import duckdb_sql as S
 from ledgerline.plans.defaults import MONTH_LOAD_MONTH, MONTH_LOAD_YEAR
 from ledgerline.schemas import number_column
 from ledgerline.sources.tables import (
+    read_raw,
     CLIENT_EXPORT,
     CLIENT_STORE,
     extract_table,
@@ -40,13 +41,13 @@ from ledgerline.sources.tables import (
 
 
 def month_batch(spark: SparkSession, tables: str, kind: str = "estimate") -> DataFrame:
-    return file_rows(read_table(spark, tables, extract_table(kind)), month_file(kind, MONTH_LOAD_YEAR, MONTH_LOAD_MONTH))
+    return file_rows(read_raw(spark, tables, extract_table(kind)), month_file(kind, MONTH_LOAD_YEAR, MONTH_LOAD_MONTH))
 
 
 def _sets(spark: SparkSession, tables: str):
     batch = month_batch(spark, tables)
     stored = stored_names(read_table(spark, tables, CLIENT_STORE))
-    exported = clean_names(read_table(spark, tables, CLIENT_EXPORT), "full_name")
+    exported = clean_names(read_raw(spark, tables, CLIENT_EXPORT), "full_name")
     new = new_names(clean_names(batch, "client_name"), stored)
     return batch, stored, exported, new
 
@@ -77,7 +78,7 @@ def case_mismatched_names(spark: SparkSession, tables: str) -> DataFrame:
 def new_client_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Every export record whose cleaned name is new in the batch."""
     _, _, _, new = _sets(spark, tables)
-    export = read_table(spark, tables, CLIENT_EXPORT).select(
+    export = read_raw(spark, tables, CLIENT_EXPORT).select(
         "row_pos", clean_name(F.col("full_name")).alias("full_name"), "source_client_id"
     )
     return export.join(new, "full_name", "left_semi").select("row_pos", "full_name", "source_client_id")
@@ -94,7 +95,7 @@ def orphan_estimates(spark: SparkSession, tables: str) -> DataFrame:
 def clients_with_join_date(spark: SparkSession, tables: str) -> DataFrame:
     """Each export name's newest record with its first creation date in the batch."""
     batch = month_batch(spark, tables)
-    export = read_table(spark, tables, CLIENT_EXPORT).select(
+    export = read_raw(spark, tables, CLIENT_EXPORT).select(
         clean_name(F.col("full_name")).alias("full_name"), "row_pos", "source_client_id"
     )
     survivors = keep_latest(export.filter(~is_blank("full_name")), "full_name")
@@ -141,7 +142,7 @@ def batch_checks(batch: DataFrame, kind: str, table_name: str, known: DataFrame,
 def validate_month_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Dry-run checks of the month's estimate and invoice files."""
     stored = stored_names(read_table(spark, tables, CLIENT_STORE))
-    exported = clean_names(read_table(spark, tables, CLIENT_EXPORT), "full_name")
+    exported = clean_names(read_raw(spark, tables, CLIENT_EXPORT), "full_name")
     known = stored.unionByName(exported).distinct()
     parts = []
     for kind in ("estimate", "invoice"):

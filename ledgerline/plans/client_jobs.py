@@ -17,11 +17,11 @@ from ledgerline.operators.names import all_known_names as union_names
 from ledgerline.operators.names import clean_names, stored_names
 from ledgerline.plans import duckdb_sql as S
 from ledgerline.schemas import CLIENT_CLEANED_COLUMNS, CLIENT_TEXT_COLUMNS
-from ledgerline.sources.tables import CLIENT_EXPORT, CLIENT_STORE, read_table
+from ledgerline.sources.tables import CLIENT_EXPORT, CLIENT_STORE, read_table, read_raw
 
 
 def _named_export(spark: SparkSession, tables: str) -> DataFrame:
-    export = read_table(spark, tables, CLIENT_EXPORT)
+    export = read_raw(spark, tables, CLIENT_EXPORT)
     return export.select(clean_name(F.col("full_name")).alias("full_name"), "row_pos", "source_client_id")
 
 
@@ -43,26 +43,26 @@ def duplicate_name_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def sanitize_client_strings(spark: SparkSession, tables: str) -> DataFrame:
     """Every text column of the snapshot with breaking characters turned into spaces."""
-    export = read_table(spark, tables, CLIENT_EXPORT)
+    export = read_raw(spark, tables, CLIENT_EXPORT)
     return export.select("row_pos", *[sanitize(F.col(c)).alias(c) for c in CLIENT_TEXT_COLUMNS], "source_client_id")
 
 
 def clean_client_columns(spark: SparkSession, tables: str) -> DataFrame:
     """The snapshot with name, email, addresses, city, province and notes cleaned."""
-    export = read_table(spark, tables, CLIENT_EXPORT)
+    export = read_raw(spark, tables, CLIENT_EXPORT)
     cols = [clean(F.col(c)).alias(c) if c in CLIENT_CLEANED_COLUMNS else F.col(c) for c in CLIENT_TEXT_COLUMNS]
     return export.select("row_pos", *cols, "source_client_id")
 
 
 def client_identity_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Cluster of each export record, linking shared names and shared emails."""
-    return identity_clusters(read_table(spark, tables, CLIENT_EXPORT))
+    return identity_clusters(read_raw(spark, tables, CLIENT_EXPORT))
 
 
 def all_known_names(spark: SparkSession, tables: str) -> DataFrame:
     """Stored client names together with cleaned export names."""
     stored = stored_names(read_table(spark, tables, CLIENT_STORE))
-    exported = clean_names(read_table(spark, tables, CLIENT_EXPORT), "full_name")
+    exported = clean_names(read_raw(spark, tables, CLIENT_EXPORT), "full_name")
     return union_names(stored, exported)
 
 

@@ -18,6 +18,7 @@ from ledgerline.plans.defaults import FULL_LOAD_DATE, MONTH_LOAD_DATE, MONTH_LOA
 from ledgerline.schemas import CLIENT_CLEANED_COLUMNS, CLIENT_TEXT_COLUMNS, CLIENTS, number_column, stored_schema
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import (
+    read_raw,
     CLIENT_EXPORT,
     CLIENT_STORE,
     ESTIMATE_EXTRACT,
@@ -51,14 +52,14 @@ def month_store(spark: SparkSession, tables: str) -> TableStore:
 def load_clients_full(spark: SparkSession, tables: str) -> DataFrame:
     """First-time client load: one cleaned client per name; the rows appended."""
     store = TableStore(spark, new_run_dir(spark, "full-load"))
-    result = loads.load_clients_full(store, read_table(spark, tables, CLIENT_EXPORT), FULL_LOAD_DATE)
+    result = loads.load_clients_full(store, read_raw(spark, tables, CLIENT_EXPORT), FULL_LOAD_DATE)
     return spark.read.parquet(result["path"])
 
 
 def _load_documents_full(spark: SparkSession, tables: str, kind: str) -> DataFrame:
     store = first_load_store(spark, tables)
     extract = ESTIMATE_EXTRACT if kind == "estimate" else INVOICE_EXTRACT
-    result = loads.load_documents_full(store, read_table(spark, tables, extract), kind, FULL_LOAD_DATE)
+    result = loads.load_documents_full(store, read_raw(spark, tables, extract), kind, FULL_LOAD_DATE)
     return spark.read.schema(stored_schema(kind)).parquet(result["path"])
 
 
@@ -77,9 +78,9 @@ def load_all_full(spark: SparkSession, tables: str) -> DataFrame:
     store = first_load_store(spark, tables)
     return loads.run_full_load(
         store,
-        read_table(spark, tables, CLIENT_EXPORT),
-        read_table(spark, tables, ESTIMATE_EXTRACT),
-        read_table(spark, tables, INVOICE_EXTRACT),
+        read_raw(spark, tables, CLIENT_EXPORT),
+        read_raw(spark, tables, ESTIMATE_EXTRACT),
+        read_raw(spark, tables, INVOICE_EXTRACT),
         FULL_LOAD_DATE,
     )
 
@@ -87,9 +88,9 @@ def load_all_full(spark: SparkSession, tables: str) -> DataFrame:
 def _run_month(spark: SparkSession, tables: str, store: TableStore, stop_after: str | None = None) -> DataFrame:
     return loads.run_month_load(
         store,
-        read_table(spark, tables, CLIENT_EXPORT),
-        read_table(spark, tables, ESTIMATE_EXTRACT),
-        read_table(spark, tables, INVOICE_EXTRACT),
+        read_raw(spark, tables, CLIENT_EXPORT),
+        read_raw(spark, tables, ESTIMATE_EXTRACT),
+        read_raw(spark, tables, INVOICE_EXTRACT),
         MONTH_LOAD_YEAR,
         MONTH_LOAD_MONTH,
         MONTH_LOAD_DATE,

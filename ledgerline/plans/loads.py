@@ -168,18 +168,23 @@ def load_documents_full(
     ``audit`` no counts are taken (each count is one more pass).
     """
     prepared = prepare_documents_full(raw, kind, run_date)
-    # The clients read here are fixed to the parts listed now; the stubs
-    # appended below go to a new part and do not change this plan.
-    known = stored_names(store.read(CLIENTS_TABLE, CLIENTS, exclude_prefix=part))
-    stubs = as_clients(stub_clients(prepared.names, known, dt.datetime.combine(run_date, dt.time())))
     failed = cut_lineage(prepared.failed_files.withColumn("table_name", F.lit(table_for(kind))))
     for row in failed.select("file_path", "bad_rows").toLocalIterator():
         log.warning("file %s has %d unconvertible rows; skipped", row.file_path, row.bad_rows)
     names = (f"{part}-failed", f"{part}-dropped", f"{part}-stubs", f"{part}-rows") if part else (None,) * 4
     store.append(FAILED_FILES_TABLE, failed, names[0])
     dropped_path = store.append(QUARANTINE_TABLE, prepared.dropped, names[1])
+    # Accepted rows are written once, outside the table; the stub names are
+    # read back from that write (one column) instead of recomputing the
+    # conversion, and the rows join the table only after their clients exist.
+    staged = store.stage(prepared.accepted)
+    accepted_names = store.spark.read.parquet(staged).select("full_name").distinct()
+    # The clients read here are fixed to the parts listed now; the stubs
+    # appended below go to a new part and do not change this plan.
+    known = stored_names(store.read(CLIENTS_TABLE, CLIENTS, exclude_prefix=part))
+    stubs = as_clients(stub_clients(accepted_names, known, dt.datetime.combine(run_date, dt.time())))
     stubs_path = store.append(CLIENTS_TABLE, stubs, names[2])
-    path = store.append(table_for(kind), prepared.accepted, names[3])
+    path = store.commit(table_for(kind), staged, names[3])
     result = {"entity": table_for(kind), "path": path}
     if audit:
         spark = store.spark

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerline.workspace import list_children, path_exists
+from ledgerline.workspace import list_children, path_exists, rename_path
 
 
 class TableStore:
@@ -70,6 +70,23 @@ class TableStore:
         df.write.mode("overwrite").parquet(path)
         return path
 
+    def stage(self, df: DataFrame) -> str:
+        """Write ``df`` outside every table, to be committed as a part later."""
+        path = f"{self.root}/_staging/{uuid.uuid4().hex[:16]}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def commit(self, name: str, staged: str, part: str | None = None) -> str:
+        """Move a staged write into table ``name`` as one part (a rename, no copy)."""
+        part = part or f"part-{uuid.uuid4().hex[:16]}"
+        target = f"{self.table_dir(name)}/{part}"
+        if path_exists(self.spark, target):
+            # A retried step: replace its own earlier part with the new rows.
+            self.spark.read.parquet(staged).write.mode("overwrite").parquet(target)
+        else:
+            rename_path(self.spark, staged, target)
+        return target
+
     def has_part(self, name: str, part: str) -> bool:
         return path_exists(self.spark, f"{self.table_dir(name)}/{part}/_SUCCESS")
 

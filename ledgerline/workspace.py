@@ -1,7 +1,7 @@
 """Where jobs keep the files they write, and lineage cuts.
 
 Jobs write into a shared folder that every executor can reach.  The folder is
-taken from the session setting ``ledgerline.work.dir``, else from the
+taken from the session setting ``spark.ledgerline.work.dir``, else from the
 cluster's ``spark.checkpoint.dir``.  Only a local-mode session with neither
 setting gets a fresh local folder (and that folder also becomes its
 checkpoint directory); on a cluster the job refuses to guess.
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-WORK_DIR_CONF = "ledgerline.work.dir"
+WORK_DIR_CONF = "spark.ledgerline.work.dir"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -28,6 +28,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def rename_path(spark: SparkSession, source: str, target: str) -> None:
+    """Move ``source`` to a ``target`` that does not exist yet."""
+    fs, src = _hadoop_fs(spark, source)
+    _, dst = _hadoop_fs(spark, target)
+    if fs.exists(dst):
+        raise FileExistsError(target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path``; empty when it is absent."""
     fs, jpath = _hadoop_fs(spark, path)
