@@ -202,3 +202,49 @@ def conversion_by_month(estimates: DataFrame, invoices: DataFrame) -> DataFrame:
         F.col("estimates_count") > 0, F.col("invoices_count").cast("double") / F.col("estimates_count").cast("double")
     )
     return joined.select("month", "estimates_count", "invoices_count", ratio.alias("invoice_ratio"))
+
+
+def first_invoice_lag(clients: DataFrame, estimates: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per stored client with both: first estimate date, first invoice date and the days between."""
+    first_est = (
+        estimates.filter(F.col("full_name").isNotNull())
+        .groupBy("full_name")
+        .agg(F.min("date_issued").alias("first_estimate_date"))
+    )
+    first_inv = (
+        invoices.filter(F.col("full_name").isNotNull())
+        .groupBy("full_name")
+        .agg(F.min("date_issued").alias("first_invoice_date"))
+    )
+    both = (
+        stored_names(clients)
+        .join(first_est, "full_name")
+        .join(first_inv, "full_name")
+        .filter(F.col("first_estimate_date").isNotNull() & F.col("first_invoice_date").isNotNull())
+    )
+    return both.withColumn(
+        "days_to_invoice", F.datediff("first_invoice_date", "first_estimate_date").cast("int")
+    )
+
+
+def repeat_customers_per_year(invoices: DataFrame) -> DataFrame:
+    """Per invoice year: customers invoiced, those also invoiced in an earlier year, and new ones.
+
+    Names are reduced to distinct (name, year) pairs first, so a client with a
+    large share of invoices adds one row per year.
+    """
+    years = (
+        invoices.filter(F.col("full_name").isNotNull() & F.col("date_issued").isNotNull())
+        .select("full_name", F.year("date_issued").alias("year"))
+        .distinct()
+    )
+    firsts = years.groupBy("full_name").agg(F.min("year").alias("first_year"))
+    return (
+        years.join(firsts, "full_name")
+        .groupBy(F.col("year").cast("int").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(F.col("year") > F.col("first_year")).alias("repeat_customers"),
+            F.count_if(F.col("year") == F.col("first_year")).alias("new_customers"),
+        )
+    )

@@ -111,14 +111,21 @@ class PreparedDocuments:
     names: DataFrame  # distinct names of accepted rows
 
 
-def prepare_documents_full(raw: DataFrame, kind: str, run_date: dt.date) -> PreparedDocuments:
-    """Conform every file, skip files that fail to convert, drop nameless rows."""
+def prepare_documents_full(
+    raw: DataFrame, kind: str, run_date: dt.date, failed_files: DataFrame | None = None
+) -> PreparedDocuments:
+    """Conform every file, skip files that fail to convert, drop nameless rows.
+
+    ``failed_files`` may carry an already computed (and written) list of
+    failed files; otherwise it is derived from the conformed rows.
+    """
     conformed = conform_extract(raw, kind, sanitize_number=True)
-    per_file = conformed.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("parse_errors") > 0).alias("bad_rows")
-    )
-    failed = per_file.filter(F.col("bad_rows") > 0)
-    good = conformed.join(failed.select("file_path"), "file_path", "left_anti")
+    if failed_files is None:
+        per_file = conformed.groupBy("file_path").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("parse_errors") > 0).alias("bad_rows")
+        )
+        failed_files = per_file.filter(F.col("bad_rows") > 0)
+    good = conformed.join(failed_files.select("file_path"), "file_path", "left_anti")
     dropped = good.filter(is_blank("full_name")).select(
         F.lit(table_for(kind)).alias("table_name"),
         "row_pos",
@@ -132,7 +139,7 @@ def prepare_documents_full(raw: DataFrame, kind: str, run_date: dt.date) -> Prep
         .select(*[f.name for f in stored_schema(kind).fields])
     )
     names = accepted.select("full_name").distinct()
-    return PreparedDocuments(accepted, dropped, failed, names)
+    return PreparedDocuments(accepted, dropped, failed_files, names)
 
 
 def _count(df: DataFrame) -> int:
@@ -167,12 +174,18 @@ def load_documents_full(
     replaces its own earlier output instead of adding to it.  Without
     ``audit`` no counts are taken (each count is one more pass).
     """
-    prepared = prepare_documents_full(raw, kind, run_date)
-    failed = cut_lineage(prepared.failed_files.withColumn("table_name", F.lit(table_for(kind))))
-    for row in failed.select("file_path", "bad_rows").toLocalIterator():
-        log.warning("file %s has %d unconvertible rows; skipped", row.file_path, row.bad_rows)
     names = (f"{part}-failed", f"{part}-dropped", f"{part}-stubs", f"{part}-rows") if part else (None,) * 4
-    store.append(FAILED_FILES_TABLE, failed, names[0])
+    # The failed files are written first (a small table, one row per file) and
+    # read back, so the other outputs exclude them without recomputing it.
+    failed_files = prepare_documents_full(raw, kind, run_date).failed_files
+    failed_path = store.append(
+        FAILED_FILES_TABLE, failed_files.withColumn("table_name", F.lit(table_for(kind))), names[0]
+    )
+    failed = store.spark.read.parquet(failed_path)
+    if audit:
+        for row in failed.select("file_path", "bad_rows").toLocalIterator():
+            log.warning("file %s has %d unconvertible rows; skipped", row.file_path, row.bad_rows)
+    prepared = prepare_documents_full(raw, kind, run_date, failed)
     dropped_path = store.append(QUARANTINE_TABLE, prepared.dropped, names[1])
     # Accepted rows are written once, outside the table; the stub names are
     # read back from that write (one column) instead of recomputing the

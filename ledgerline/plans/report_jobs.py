@@ -164,6 +164,16 @@ def approx_invoice_total_quantiles(spark: SparkSession, tables: str) -> DataFram
     return approx.approx_quantiles_per_year(_invoices(spark, tables))
 
 
+def client_first_invoice_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """How long stored clients took from their first estimate to their first invoice."""
+    return reports.first_invoice_lag(_clients(spark, tables), _estimates(spark, tables), _invoices(spark, tables))
+
+
+def repeat_customers_per_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers per invoice year, split into repeat and new ones."""
+    return reports.repeat_customers_per_year(_invoices(spark, tables))
+
+
 def clients_loaded_on_day(spark: SparkSession, tables: str, day: dt.date = FULL_LOAD_DATE) -> DataFrame:
     return reports.loaded_on_day(_clients(spark, tables), day)
 
@@ -471,3 +481,21 @@ SELECT invoice_number, full_name, subtotal, tax, total, date_issued, date_create
     ORDER BY coalesce(CAST(ingested_time AS DATE), ingested_date) NULLS LAST) AS rn
   FROM invoices) WHERE rn = 1
 """
+
+CLIENT_FIRST_INVOICE_LAG_SQL = """
+WITH e AS (SELECT full_name, min(date_issued) AS d FROM estimates WHERE full_name IS NOT NULL GROUP BY 1),
+i AS (SELECT full_name, min(date_issued) AS d FROM invoices WHERE full_name IS NOT NULL GROUP BY 1)
+SELECT c.full_name, e.d AS first_estimate_date, i.d AS first_invoice_date, CAST(i.d - e.d AS INT) AS days_to_invoice
+FROM (SELECT DISTINCT full_name FROM client_store WHERE full_name IS NOT NULL) c
+JOIN e ON e.full_name = c.full_name JOIN i ON i.full_name = c.full_name
+WHERE e.d IS NOT NULL AND i.d IS NOT NULL
+"""
+REPEAT_CUSTOMERS_PER_YEAR_SQL = """
+WITH y AS (SELECT DISTINCT full_name, year(date_issued) AS year FROM invoices
+           WHERE full_name IS NOT NULL AND date_issued IS NOT NULL),
+f AS (SELECT full_name, min(year) AS first_year FROM y GROUP BY 1)
+SELECT CAST(y.year AS INT) AS year, count(*) AS customers,
+  count(*) FILTER (WHERE y.year > f.first_year) AS repeat_customers,
+  count(*) FILTER (WHERE y.year = f.first_year) AS new_customers
+FROM y JOIN f ON y.full_name = f.full_name GROUP BY y.year
+"""
