@@ -51,6 +51,12 @@ def parse_error_count(kind: str) -> Column:
     return reduce(lambda a, b: a + b, flags).cast("int")
 
 
+# Conform projections by (SparkContext, kind, sanitize_number).  Building the
+# expression tree takes a few thousand calls into the JVM; a stream builds it
+# once instead of once per micro-batch.  Unresolved columns are reusable.
+_PROJECTIONS: dict = {}
+
+
 def conform_extract(raw: DataFrame, kind: str, sanitize_number: bool = False) -> DataFrame:
     """Typed rows in stored-table shape, keeping row_pos, file_path and parse_errors.
 
@@ -60,6 +66,13 @@ def conform_extract(raw: DataFrame, kind: str, sanitize_number: bool = False) ->
     [payment_received_less_refunds,] parse_errors.
     """
     raw = fill_missing_columns(raw, kind)
+    key = (id(raw.sparkSession.sparkContext), kind, sanitize_number)
+    if key not in _PROJECTIONS:
+        _PROJECTIONS[key] = _conform_columns(kind, sanitize_number)
+    return raw.select(*_PROJECTIONS[key])
+
+
+def _conform_columns(kind: str, sanitize_number: bool) -> list[Column]:
     number = null_tokens(F.col(number_column(kind)))
     if sanitize_number:
         number = sanitize(number)
@@ -83,7 +96,7 @@ def conform_extract(raw: DataFrame, kind: str, sanitize_number: bool = False) ->
             parse_amount(null_tokens(F.col("payment_received_less_refunds"))).alias("payment_received_less_refunds")
         )
     cols.append(parse_error_count(kind).alias("parse_errors"))
-    return raw.select(*cols)
+    return cols
 
 
 def stored_columns(kind: str) -> list[str]:
