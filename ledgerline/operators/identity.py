@@ -46,6 +46,8 @@ def connected_labels(ids: DataFrame, links: DataFrame) -> DataFrame:
     """
     labels = cut_lineage(ids.select("id", F.col("id").alias("label")).distinct())
     links = cut_lineage(links.select("id", "key").distinct())
+    # Labels only ever decrease, so an unchanged sum means no label changed.
+    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
     while True:
         key_labels = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         via_keys = links.join(key_labels, "key").groupBy("id").agg(F.min("key_label").alias("via"))
@@ -56,16 +58,11 @@ def connected_labels(ids: DataFrame, links: DataFrame) -> DataFrame:
         jumped = stepped.join(hop, "label", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
         )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = cut_lineage(jumped)
+        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+        if new_total == total:
             return labels
+        total = new_total
 
 
 def identity_clusters(export: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ case variants, and which checks the batch fails.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,39 +102,49 @@ def clients_with_join_date(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _check(table_name: str, check: str, value: DataFrame) -> DataFrame:
-    return value.select(
-        F.lit(table_name).alias("table_name"),
-        F.lit(check).alias("check"),
-        F.coalesce(F.col("value"), F.lit(0)).cast("long").alias("value"),
-    )
+CHECKS = ("rows", "unparseable_values", "blank_names", "unknown_clients", "repeated_numbers", "already_stored")
 
 
 def batch_checks(batch: DataFrame, kind: str, table_name: str, known: DataFrame, stored_docs: DataFrame) -> DataFrame:
-    """(table_name, check, value) for one batch: the dry-run checks of a monthly load."""
+    """(table_name, check, value) for one batch: the dry-run checks of a monthly load.
+
+    Each row is flagged by three joins against small distinct sets (known
+    names, stored numbers, numbers repeated in the file), then one aggregate
+    counts every check in a single pass over the batch.
+    """
     number = number_column(kind)
-    conformed = conform_extract(batch, kind)
-    named = conformed.filter(~is_blank("full_name"))
-    numbers = batch.select("file_path", null_tokens(F.col(number)).alias("_n")).filter(F.col("_n").isNotNull())
-    repeated = numbers.groupBy("file_path", "_n").agg(F.count(F.lit(1)).alias("c")).filter(F.col("c") >= 2)
-    stored_numbers = stored_docs.select(F.col(number).alias("_n")).filter(F.col("_n").isNotNull()).distinct()
-    checks = [
-        _check(table_name, "rows", conformed.agg(F.count(F.lit(1)).alias("value"))),
-        _check(table_name, "unparseable_values", conformed.agg(F.sum("parse_errors").alias("value"))),
-        _check(table_name, "blank_names", conformed.agg(F.count_if(is_blank("full_name")).alias("value"))),
-        _check(
-            table_name,
-            "unknown_clients",
-            named.join(known, "full_name", "left_anti").agg(F.count(F.lit(1)).alias("value")),
-        ),
-        _check(table_name, "repeated_numbers", repeated.agg(F.sum("c").alias("value"))),
-        _check(
-            table_name,
-            "already_stored",
-            numbers.join(stored_numbers, "_n", "left_semi").agg(F.count(F.lit(1)).alias("value")),
-        ),
-    ]
-    return reduce(DataFrame.unionByName, checks)
+    conformed = conform_extract(batch, kind).withColumn("_n", null_tokens(F.col(number)))
+    repeated = (
+        conformed.filter(F.col("_n").isNotNull())
+        .groupBy("file_path", "_n")
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .filter(F.col("_c") >= 2)
+        .select("file_path", "_n", F.lit(True).alias("_repeated"))
+    )
+    stored_numbers = (
+        stored_docs.select(F.col(number).alias("_n")).filter(F.col("_n").isNotNull()).distinct()
+        .withColumn("_stored", F.lit(True))
+    )
+    known_names = known.select("full_name", F.lit(True).alias("_known"))
+    flagged = (
+        conformed.join(known_names, "full_name", "left")
+        .join(stored_numbers, "_n", "left")
+        .join(repeated, ["file_path", "_n"], "left")
+    )
+    blank = is_blank("full_name")
+    counts = flagged.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("parse_errors"), F.lit(0)).cast("long").alias("unparseable_values"),
+        F.count_if(blank).alias("blank_names"),
+        F.count_if(~blank & F.col("_known").isNull()).alias("unknown_clients"),
+        F.count_if(F.col("_repeated").isNotNull()).alias("repeated_numbers"),
+        F.count_if(F.col("_stored").isNotNull()).alias("already_stored"),
+    )
+    pairs = ", ".join(f"'{c}', {c}" for c in CHECKS)
+    return counts.select(
+        F.lit(table_name).alias("table_name"),
+        F.expr(f"stack({len(CHECKS)}, {pairs}) AS (check, value)"),
+    ).select("table_name", "check", F.col("value").cast("long").alias("value"))
 
 
 def validate_month_batch(spark: SparkSession, tables: str) -> DataFrame:
