@@ -334,34 +334,35 @@ def run_month_load(
     ends the run after the client append, as a crash there would.
     """
     spark = store.spark
+    # The month's rows are used by several steps; materialize them once.
     est_batch = cut_lineage(file_rows(estimate_extract, month_file("estimate", year, month)))
     inv_batch = cut_lineage(file_rows(invoice_extract, month_file("invoice", year, month)))
+    # Reads list their files now; parts appended later are not part of them,
+    # so no plan below sees a table grow while the run appends to it.
     clients = store.read(CLIENTS_TABLE, CLIENTS)
     prepared = prepare_new_clients(export, est_batch, clients, run_date)
     new_rows = cut_lineage(prepared.rows)
-    orphans = cut_lineage(prepared.orphans)
     # Review tables for a person: orphans and case variants, never collected here.
-    store.append(ORPHAN_NAMES_TABLE, orphans)
+    orphans_path = store.append(ORPHAN_NAMES_TABLE, prepared.orphans)
     mismatch_path = store.append(CASE_MISMATCHES_TABLE, prepared.mismatches)
     mismatches = _count(spark.read.parquet(mismatch_path))
     if mismatches:
         log.warning("%d new names match a known name only when case is ignored; see %s", mismatches, mismatch_path)
     known = stored_names(clients).unionByName(new_rows.select("full_name")).distinct()
-    known = cut_lineage(known)
-    audit = [("clients", _count(export), _count(new_rows), _count(orphans))]
-    if _count(new_rows):
+    inserted = _count(new_rows)
+    audit = [("clients", _count(export), inserted, _count(spark.read.parquet(orphans_path)))]
+    if inserted:
         store.append(CLIENTS_TABLE, new_rows)
     if stop_after == "clients":
         return spark.createDataFrame(audit, AUDIT_MONTH_SCHEMA)
     for kind, batch in (("estimate", est_batch), ("invoice", inv_batch)):
         table = table_for(kind)
-        numbers = cut_lineage(stored_numbers(store.read(table, stored_schema(kind)), kind))
+        numbers = stored_numbers(store.read(table, stored_schema(kind)), kind)
         docs = prepare_documents_month(batch, kind, known, numbers, run_date)
-        accepted = cut_lineage(docs.accepted)
-        quarantined = cut_lineage(docs.quarantined)
-        appended = _count(accepted)
+        quarantine_path = store.append(QUARANTINE_TABLE, docs.quarantined)
+        staged = store.stage(docs.accepted)
+        appended = _count(spark.read.parquet(staged))
         if appended:
-            store.append(table, accepted)
-        store.append(QUARANTINE_TABLE, quarantined)
-        audit.append((table, _count(batch), appended, _count(quarantined)))
+            store.commit(table, staged)
+        audit.append((table, _count(batch), appended, _count(spark.read.parquet(quarantine_path))))
     return spark.createDataFrame(audit, AUDIT_MONTH_SCHEMA)
