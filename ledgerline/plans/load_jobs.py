@@ -25,7 +25,6 @@ from ledgerline.sources.tables import (
     ESTIMATES,
     INVOICE_EXTRACT,
     INVOICES,
-    read_table,
     table_path,
 )
 from ledgerline.workspace import new_run_dir

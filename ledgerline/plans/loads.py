@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import clean, clean_name, is_blank, null_tokens, sanitize
-from ledgerline.operators.conform import conform_extract, missing_columns, stored_columns
+from ledgerline.operators.conform import conform_extract, missing_columns
 from ledgerline.operators.dedup import keep_first, keep_latest, repeated_key_rows
 from ledgerline.operators.names import (
     case_mismatches,
@@ -45,7 +45,6 @@ from ledgerline.operators.names import (
 from ledgerline.operators.quality import stub_clients
 from ledgerline.schemas import (
     CLIENT_CLEANED_COLUMNS,
-    CLIENT_COLUMNS,
     CLIENT_TEXT_COLUMNS,
     CLIENTS,
     number_column,

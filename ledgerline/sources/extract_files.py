@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import CLIENT_EXPORT, raw_extract_schema
-from ledgerline.workspace import cut_lineage
+from ledgerline.workspace import cut_lineage, hadoop_fs
 
 log = logging.getLogger(__name__)
 
@@ -55,15 +55,9 @@ CLIENT_ID_HEADER_SUFFIX = "Client ID"
 SEPARATORS = {"estimate": ",", "invoice": "\t"}
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def list_files(spark: SparkSession, root: str, suffix: str = ".csv") -> list[str]:
     """Every file under ``root`` (recursively) whose name ends with ``suffix``."""
-    fs, jpath = _fs(spark, root)
+    fs, jpath = hadoop_fs(spark, root)
     if not fs.exists(jpath):
         return []
     found = []
@@ -78,7 +72,7 @@ def list_files(spark: SparkSession, root: str, suffix: str = ".csv") -> list[str
 
 def header_line(spark: SparkSession, path: str) -> str:
     """The first line of a file, without its line end or a byte-order mark."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     jvm = spark.sparkContext._jvm
     stream = fs.open(jpath)
     try:
@@ -179,7 +173,7 @@ def read_client_snapshot(spark: SparkSession, path: str, escape: str = "\\") ->
     as bigint), or None with a warning when the file is missing.
     """
     paths = list_files(spark, path) if not path.endswith(".csv") else [path]
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if not paths or not fs.exists(jpath):
         log.warning("client snapshot %s not found; nothing loaded", path)
         return None

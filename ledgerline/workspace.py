@@ -17,21 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 WORK_DIR_CONF = "spark.ledgerline.work.dir"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop Path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to a ``target`` that does not exist yet."""
-    fs, src = _hadoop_fs(spark, source)
-    _, dst = _hadoop_fs(spark, target)
+    fs, src = hadoop_fs(spark, source)
+    _, dst = hadoop_fs(spark, target)
     if fs.exists(dst):
         raise FileExistsError(target)
     fs.mkdirs(dst.getParent())
@@ -41,7 +42,7 @@ def rename_path(spark: SparkSession, source: str, target: str) -> None:
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path``; empty when it is absent."""
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
