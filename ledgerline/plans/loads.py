@@ -210,9 +210,6 @@ def load_documents_full(
     return result
 
 
-AUDIT_FULL_COLUMNS = ("entity", "rows_read", "rows_written", "dup_rows", "rows_dropped", "files_failed", "stubs_added")
-
-
 def run_full_load(
     store: TableStore,
     export: DataFrame | None,
@@ -220,15 +217,75 @@ def run_full_load(
     invoice_raw: DataFrame,
     run_date: dt.date,
 ) -> DataFrame:
-    """Clients, then all estimate files, then all invoice files; returns the audit."""
-    results = [
-        load_clients_full(store, export, run_date),
-        load_documents_full(store, estimate_raw, "estimate", run_date),
-        load_documents_full(store, invoice_raw, "invoice", run_date),
+    """Clients, then all estimate files, then all invoice files; returns the audit.
+
+    Everything is prepared first and each stored table is written once: the
+    clients (snapshot rows plus the stubs of both document steps), then the
+    estimates and the invoices.  The invoice step counts the names stubbed by
+    the estimate step as known.  Only counts reach the driver.
+    """
+    spark = store.spark
+    run_time = dt.datetime.combine(run_date, dt.time())
+    if export is None:
+        log.warning("no client snapshot found; no clients loaded")
+        kept = spark.createDataFrame([], CLIENTS)
+        dups = None
+    else:
+        kept, dups = prepare_clients_full(export, run_date)
+        kept = cut_lineage(kept)
+    known = stored_names(store.read(CLIENTS_TABLE, CLIENTS)).unionByName(kept.select("full_name")).distinct()
+    steps = []
+    for kind, raw in (("estimate", estimate_raw), ("invoice", invoice_raw)):
+        failed = cut_lineage(prepare_documents_full(raw, kind, run_date).failed_files)
+        prepared = prepare_documents_full(raw, kind, run_date, failed)
+        staged = store.stage(prepared.accepted)
+        names = spark.read.parquet(staged).select("full_name").distinct()
+        stubs = cut_lineage(as_clients(stub_clients(names, known, run_time)))
+        known = known.unionByName(stubs.select("full_name")).distinct()
+        dropped = cut_lineage(prepared.dropped)
+        steps.append((kind, raw, failed, staged, stubs, dropped))
+    all_clients = kept
+    for _, _, _, _, stubs, _ in steps:
+        all_clients = all_clients.unionByName(stubs)
+    clients_path = store.append(CLIENTS_TABLE, all_clients)
+    dup_rows = 0
+    if dups is not None:
+        dup_rows = _count(spark.read.parquet(store.append(DUP_NAME_CLIENTS_TABLE, dups)))
+    audit = [
+        (
+            "clients",
+            _count(export) if export is not None else 0,
+            _count(spark.read.parquet(clients_path)) - sum(_count(st[4]) for st in steps),
+            dup_rows,
+            0,
+            0,
+            0,
+        )
     ]
-    rows = [tuple(int(r.get(c, 0)) if c != "entity" else r[c] for c in AUDIT_FULL_COLUMNS) for r in results]
-    schema = "entity string, rows_read bigint, rows_written bigint, dup_rows bigint, rows_dropped bigint, files_failed bigint, stubs_added bigint"
-    return store.spark.createDataFrame(rows, schema)
+    dropped_all, failed_all = None, None
+    for kind, raw, failed, staged, stubs, dropped in steps:
+        path = store.commit(table_for(kind), staged)
+        tagged = failed.withColumn("table_name", F.lit(table_for(kind)))
+        dropped_all = dropped if dropped_all is None else dropped_all.unionByName(dropped)
+        failed_all = tagged if failed_all is None else failed_all.unionByName(tagged)
+        audit.append(
+            (
+                table_for(kind),
+                _count(raw),
+                _count(spark.read.parquet(path)),
+                0,
+                _count(dropped),
+                _count(failed),
+                _count(stubs),
+            )
+        )
+    store.append(QUARANTINE_TABLE, dropped_all)
+    store.append(FAILED_FILES_TABLE, failed_all)
+    schema = (
+        "entity string, rows_read bigint, rows_written bigint, dup_rows bigint, rows_dropped bigint, "
+        "files_failed bigint, stubs_added bigint"
+    )
+    return spark.createDataFrame(audit, schema)
 
 
 # --- monthly load -----------------------------------------------------------

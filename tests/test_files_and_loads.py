@@ -173,3 +173,39 @@ def test_month_load_is_all_or_nothing(spark, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/store", bases)
     audit = {r.entity: r.rows_appended for r in loads.run_month_load(store, export, bad, inv, 2025, 7, dt.date(2025, 8, 26)).collect()}
     assert audit["estimates"] == 0 and audit["invoices"] == 1
+
+
+def test_full_load_writes_each_table_once(spark, scratch_dir):
+    files = f"{scratch_dir}/estimates"
+    _drifting_estimates(files)
+    _write(
+        f"{scratch_dir}/invoices/2024/2024-2.csv",
+        "Invoice #\tClient Name\tSubtotal\tTax\tTotal\tDate Issued\tDate Created\tPayment Received Less Refunds\n"
+        "INV-1\tCy\t1.00\t0.10\t1.10\t2/2/2024\t2/1/2024\t1.10\nINV-2\tGus\t1.00\t0.10\t1.10\t2/2/2024\t2/1/2024\t0\n",
+    )
+    export = spark.createDataFrame(
+        [(0, "Ann", None, None, None, None, None, None, None, None, None, 1),
+         (1, "Ann", None, None, None, None, None, None, None, None, None, 2),
+         (2, "Hal", None, None, None, None, None, None, None, None, None, 3)],
+        "row_pos long, full_name string, email_address string, phone_mobile string, phone_other string, "
+        "address string, address_2 string, city string, state_province string, zip_postal_code string, "
+        "private_notes string, source_client_id long",
+    )
+    store = TableStore(spark, f"{scratch_dir}/store")
+    audit = {
+        r.entity: tuple(r)[1:]
+        for r in loads.run_full_load(
+            store,
+            export,
+            read_extract_files(spark, files, "estimate"),
+            read_extract_files(spark, f"{scratch_dir}/invoices", "invoice"),
+            RUN,
+        ).collect()
+    }
+    assert audit["clients"] == (3, 2, 2, 0, 0, 0)
+    assert audit["estimates"] == (4, 4, 0, 0, 0, 3)
+    assert audit["invoices"] == (2, 2, 0, 0, 0, 1)
+    for table in ("clients", "estimates", "invoices", "dup_name_clients"):
+        assert len(store.parts(table)) == 1, table
+    names = sorted(r.full_name for r in store.read("clients", CLIENTS).collect())
+    assert names == ["Ann", "Bo, Inc.", "Cy", "Dee", "Gus", "Hal"]
