@@ -97,10 +97,3 @@ def _conform_columns(kind: str, sanitize_number: bool) -> list[Column]:
         )
     cols.append(parse_error_count(kind).alias("parse_errors"))
     return cols
-
-
-def stored_columns(kind: str) -> list[str]:
-    base = [number_column(kind), "full_name", "subtotal", "tax", "total", "date_issued", "date_created"]
-    if kind == "invoice":
-        base.append("payment_received_less_refunds")
-    return base

@@ -174,23 +174,34 @@ def load_documents_full(
     ``audit`` no counts are taken (each count is one more pass).
     """
     names = (f"{part}-failed", f"{part}-dropped", f"{part}-stubs", f"{part}-rows") if part else (None,) * 4
-    # The failed files are written first (a small table, one row per file) and
-    # read back, so the other outputs exclude them without recomputing it.
-    failed_files = prepare_documents_full(raw, kind, run_date).failed_files
-    failed_path = store.append(
-        FAILED_FILES_TABLE, failed_files.withColumn("table_name", F.lit(table_for(kind))), names[0]
+    spark = store.spark
+    # One small aggregate per file decides which files fail and whether any
+    # nameless rows exist; it has one row per file, so it is collected.
+    conformed = conform_extract(raw, kind, sanitize_number=True)
+    per_file = (
+        conformed.groupBy("file_path")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("parse_errors") > 0).alias("bad_rows"),
+            F.count_if(is_blank("full_name")).alias("blank_rows"),
+        )
+        .collect()
     )
-    failed = store.spark.read.parquet(failed_path)
-    if audit:
-        for row in failed.select("file_path", "bad_rows").toLocalIterator():
-            log.warning("file %s has %d unconvertible rows; skipped", row.file_path, row.bad_rows)
+    failed_rows = [(r.file_path, r.rows, r.bad_rows) for r in per_file if r.bad_rows > 0]
+    blank_rows = sum(r.blank_rows for r in per_file if r.bad_rows == 0)
+    for file_path, _, bad_rows in failed_rows:
+        log.warning("file %s has %d unconvertible rows; skipped", file_path, bad_rows)
+    failed = spark.createDataFrame(failed_rows, "file_path string, rows bigint, bad_rows bigint")
+    if failed_rows:
+        store.append(FAILED_FILES_TABLE, failed.withColumn("table_name", F.lit(table_for(kind))), names[0])
     prepared = prepare_documents_full(raw, kind, run_date, failed)
-    dropped_path = store.append(QUARANTINE_TABLE, prepared.dropped, names[1])
+    if blank_rows:
+        store.append(QUARANTINE_TABLE, prepared.dropped, names[1])
     # Accepted rows are written once, outside the table; the stub names are
     # read back from that write (one column) instead of recomputing the
     # conversion, and the rows join the table only after their clients exist.
     staged = store.stage(prepared.accepted)
-    accepted_names = store.spark.read.parquet(staged).select("full_name").distinct()
+    accepted_names = spark.read.parquet(staged).select("full_name").distinct()
     # The clients read here are fixed to the parts listed now; the stubs
     # appended below go to a new part and do not change this plan.
     known = stored_names(store.read(CLIENTS_TABLE, CLIENTS, exclude_prefix=part))
@@ -199,13 +210,12 @@ def load_documents_full(
     path = store.commit(table_for(kind), staged, names[3])
     result = {"entity": table_for(kind), "path": path}
     if audit:
-        spark = store.spark
         result.update(
-            rows_read=_count(raw),
+            rows_read=sum(r.rows for r in per_file),
             rows_written=_count(spark.read.parquet(path)),
-            rows_dropped=_count(spark.read.parquet(dropped_path)),
-            files_failed=_count(failed),
-            stubs_added=_count(store.spark.read.parquet(stubs_path)),
+            rows_dropped=blank_rows,
+            files_failed=len(failed_rows),
+            stubs_added=_count(spark.read.parquet(stubs_path)),
         )
     return result
 

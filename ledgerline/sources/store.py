@@ -87,9 +87,6 @@ class TableStore:
             rename_path(self.spark, staged, target)
         return target
 
-    def has_part(self, name: str, part: str) -> bool:
-        return path_exists(self.spark, f"{self.table_dir(name)}/{part}/_SUCCESS")
-
     def write_snapshot(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new full version of the table and read it from then on."""
         path = f"{self.root}/_snapshots/{name}-{uuid.uuid4().hex[:12]}"
