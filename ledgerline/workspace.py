@@ -77,10 +77,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint directory.
+    """Materialize ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     Used between iterations and before a stored table is appended to, so that
-    a lost executor recomputes from the checkpoint and not from the start.
+    a lost executor recomputes from the written table and not from the start.
+    Writing a table computes the plan once (an RDD checkpoint of an uncached
+    plan computes it twice), and later reads prune columns.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerline-cuts/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
