@@ -60,6 +60,7 @@ DUP_NAME_CLIENTS_TABLE = "dup_name_clients"
 QUARANTINE_TABLE = "quarantined_rows"
 FAILED_FILES_TABLE = "failed_files"
 ORPHAN_NAMES_TABLE = "orphan_names"
+ORPHAN_ROWS_TABLE = "orphan_rows"
 CASE_MISMATCHES_TABLE = "case_mismatches"
 
 
@@ -408,8 +409,15 @@ def run_month_load(
     clients = store.read(CLIENTS_TABLE, CLIENTS)
     prepared = prepare_new_clients(export, est_batch, clients, run_date)
     new_rows = cut_lineage(prepared.rows)
-    # Review tables for a person: orphans and case variants, never collected here.
+    # Review tables for a person: orphan names, the batch rows that carry them,
+    # and case variants; never collected here.
     orphans_path = store.append(ORPHAN_NAMES_TABLE, prepared.orphans)
+    orphan_rows = (
+        est_batch.withColumn("full_name", clean_name(F.col("client_name")))
+        .join(spark.read.parquet(orphans_path), "full_name", "left_semi")
+        .select("row_pos", "file_path", "estimate_number", "full_name")
+    )
+    store.append(ORPHAN_ROWS_TABLE, orphan_rows)
     mismatch_path = store.append(CASE_MISMATCHES_TABLE, prepared.mismatches)
     mismatches = _count(spark.read.parquet(mismatch_path))
     if mismatches:
