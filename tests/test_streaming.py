@@ -6,9 +6,10 @@ own month.  Rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from ledgerline.plans import loads
-from ledgerline.schemas import CLIENTS, INVOICES, raw_extract_schema
+from ledgerline.schemas import CLIENTS, ESTIMATES, INVOICES, raw_extract_schema
 from ledgerline.sources.store import TableStore
 from ledgerline.streaming.file_ingest import ingest_documents, latest_epoch, maintain_monthly_invoice_value
 
@@ -72,3 +73,18 @@ def test_monthly_value_stream_updates_late_months(spark, scratch_dir):
     final = latest_epoch(spark, out).orderBy("month").collect()
     got = {r.month: (r.invoices_count, str(r.total_value)) for r in final}
     assert got == {"2025-01": (3, "4.40"), "2025-02": (1, "None"), "2025-03": (1, "1.10")}
+
+
+def test_stream_of_export_csv_files(spark, scratch_dir):
+    landing, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/checkpoint"
+    os.makedirs(f"{landing}/2023", exist_ok=True)
+    os.makedirs(f"{landing}/2024", exist_ok=True)
+    with open(f"{landing}/2023/2023-5.csv", "w", encoding="utf-8") as f:
+        f.write("Estimate #,Client Name,Subtotal,Sales tax,Total,Date Issued,Date Created\n1,Ann,1.00,0.10,1.10,5/2/2023,5/1/2023\n")
+    with open(f"{landing}/2024/2024-1.csv", "w", encoding="utf-8") as f:
+        f.write("Total,Tax,Client Name,Estimate #,Subtotal,Date Created,Date Issued\n2.20,0.20,Bo,2,2.00,1/4/2024,1/5/2024\n")
+    store = TableStore(spark, f"{scratch_dir}/store")
+    ingest_documents(spark, landing, "estimate", store, checkpoint, RUN, source_format="csv").awaitTermination()
+    rows = {r.estimate_number: r for r in store.read_appended("estimates", ESTIMATES).collect()}
+    assert sorted(rows) == ["1", "2"]
+    assert str(rows["2"].tax) == "0.20" and str(rows["1"].tax) == "0.10"
