@@ -209,3 +209,35 @@ def test_full_load_writes_each_table_once(spark, scratch_dir):
         assert len(store.parts(table)) == 1, table
     names = sorted(r.full_name for r in store.read("clients", CLIENTS).collect())
     assert names == ["Ann", "Bo, Inc.", "Cy", "Dee", "Gus", "Hal"]
+
+
+def test_full_load_audit_matches_sql(spark, sf001):
+    from compare import duckdb_rows
+
+    from ledgerline.plans import client_jobs, extract_jobs, load_jobs
+
+    def count(sql):
+        return duckdb_rows(sf001, f"SELECT count(*) FROM ({sql})")[1][0][0]
+
+    audit = {r.entity: r for r in load_jobs.load_all_full(spark, sf001).collect()}
+    assert audit["clients"].rows_written == count(load_jobs.LOAD_CLIENTS_FULL_SQL)
+    assert audit["clients"].dup_rows == count(client_jobs.DUPLICATE_NAME_ROWS_SQL)
+    status = extract_jobs.FILE_LOAD_STATUS_SQL
+    loaded_names = f"SELECT full_name FROM ({load_jobs.LOAD_CLIENTS_FULL_SQL}) WHERE full_name IS NOT NULL"
+    stored = "SELECT full_name FROM client_store WHERE full_name IS NOT NULL"
+    est = f"SELECT DISTINCT full_name FROM ({load_jobs.LOAD_ESTIMATES_FULL_SQL})"
+    inv = f"SELECT DISTINCT full_name FROM ({load_jobs.LOAD_INVOICES_FULL_SQL})"
+    est_stubs = f"{est} EXCEPT ({stored} UNION {loaded_names})"
+    inv_stubs = f"{inv} EXCEPT ({stored} UNION {loaded_names} UNION {est})"
+    for entity, table, sql, stubs in (
+        ("estimates", "estimate_extract", load_jobs.LOAD_ESTIMATES_FULL_SQL, est_stubs),
+        ("invoices", "invoice_extract", load_jobs.LOAD_INVOICES_FULL_SQL, inv_stubs),
+    ):
+        row = audit[entity]
+        assert row.rows_written == count(sql)
+        assert row.files_failed == count(f"SELECT * FROM ({status}) WHERE table_name = '{table}' AND status = 'failed'")
+        assert row.rows_dropped == duckdb_rows(
+            sf001,
+            f"SELECT coalesce(sum(blank_name_rows), 0) FROM ({status}) WHERE table_name = '{table}' AND status = 'loaded'",
+        )[1][0][0]
+        assert row.stubs_added == count(stubs)

@@ -65,3 +65,17 @@ def test_sql_report_runs_caller_sql(spark, sf0001, scratch_dir):
     )
     written = _csv_rows(f"{scratch_dir}/report.csv")
     assert len(written) == result.count() > 0
+
+
+def test_multiple_emails_brute_force(spark, sf001, scratch_dir):
+    clients = read_table(spark, sf001, "client_store")
+    got = export_jobs.export_multiple_emails_to(clients, scratch_dir).collect()
+    rows = [r for r in clients.collect() if r.email_address is not None and r.email_address.count("@") >= 2]
+    by_address: dict = {}
+    for r in rows:
+        by_address.setdefault(r.email_address, []).append(r)
+    assert sorted(r.email_address for r in got) == sorted(by_address)
+    for r in got:
+        names = [x.full_name for x in by_address[r.email_address] if x.full_name is not None]
+        assert r.full_name == (min(names) if names else None)
+        assert tuple(r) in {tuple(x) for x in by_address[r.email_address]}
