@@ -44,7 +44,8 @@ def connected_labels(ids: DataFrame, links: DataFrame) -> DataFrame:
     ``ids`` has column ``id``; ``links`` has (id, key) pairs joining ids
     through shared keys.
     """
-    labels = cut_lineage(ids.select("id", F.col("id").alias("label")).distinct())
+    labels = ids.select("id", F.col("id").alias("label")).distinct()
+    # The links are read in every round; materialize them once.
     links = cut_lineage(links.select("id", "key").distinct())
     # Labels only ever decrease, so an unchanged sum means no label changed.
     total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
