@@ -38,18 +38,22 @@ def export_leads_to(clients: DataFrame, estimates: DataFrame, invoices: DataFram
 
 
 def export_all_clients_to(clients: DataFrame, out_dir: str) -> DataFrame:
+    """all_clients.csv: every stored client with a valid email, one row per address."""
     return _write(segments.mailing_list(clients), out_dir, "all_clients.csv")
 
 
 def export_missing_email_to(clients: DataFrame, out_dir: str) -> DataFrame:
+    """clients_without_email.csv: every stored client row without an email, all columns."""
     return _write(segments.missing_email(clients), out_dir, "clients_without_email.csv")
 
 
 def export_email_issues_to(clients: DataFrame, out_dir: str) -> DataFrame:
+    """email_issues.csv: client rows whose email holds a comma, space or other disallowed character."""
     return _write(segments.email_issues(clients), out_dir, "email_issues.csv")
 
 
 def export_multiple_emails_to(clients: DataFrame, out_dir: str) -> DataFrame:
+    """multiple_emails.csv: one client row per address that holds two or more '@'."""
     return _write(segments.multiple_emails(clients), out_dir, "multiple_emails.csv")
 
 
@@ -62,40 +66,49 @@ def _tables(spark: SparkSession, tables: str):
 
 
 def export_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers mailing list over a folder of tables; also writes customers.csv."""
     clients, _, invoices = _tables(spark, tables)
     return export_customers_to(clients, invoices, new_run_dir(spark, "exports"))
 
 
 def export_leads(spark: SparkSession, tables: str) -> DataFrame:
+    """Leads mailing list over a folder of tables; also writes leads.csv."""
     clients, estimates, invoices = _tables(spark, tables)
     return export_leads_to(clients, estimates, invoices, new_run_dir(spark, "exports"))
 
 
 def export_all_clients(spark: SparkSession, tables: str) -> DataFrame:
+    """Mailing list of every stored client; also writes all_clients.csv."""
     return export_all_clients_to(read_table(spark, tables, CLIENT_STORE), new_run_dir(spark, "exports"))
 
 
 def export_missing_email(spark: SparkSession, tables: str) -> DataFrame:
+    """Review list of clients without email; also writes clients_without_email.csv."""
     return export_missing_email_to(read_table(spark, tables, CLIENT_STORE), new_run_dir(spark, "exports"))
 
 
 def export_email_issues(spark: SparkSession, tables: str) -> DataFrame:
+    """Review list of clients with bad characters in the email; also writes email_issues.csv."""
     return export_email_issues_to(read_table(spark, tables, CLIENT_STORE), new_run_dir(spark, "exports"))
 
 
 def export_multiple_emails(spark: SparkSession, tables: str) -> DataFrame:
+    """Review list of addresses holding several '@'; also writes multiple_emails.csv."""
     return export_multiple_emails_to(read_table(spark, tables, CLIENT_STORE), new_run_dir(spark, "exports"))
 
 
 def email_validity_flags(spark: SparkSession, tables: str) -> DataFrame:
+    """Each stored client's email flagged valid, with bad characters, or with several '@'."""
     return segments.email_validity_flags(read_table(spark, tables, CLIENT_STORE))
 
 
 def one_name_per_email(spark: SparkSession, tables: str) -> DataFrame:
+    """Per stored address: the name the lists keep and how many names share it."""
     return segments.one_name_per_email(read_table(spark, tables, CLIENT_STORE))
 
 
 def emails_shared_by_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Addresses used by two or more stored client names."""
     return segments.emails_shared_by_names(read_table(spark, tables, CLIENT_STORE))
 
 
@@ -110,18 +123,22 @@ def fuzzy_duplicate_clients(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, tables: str) -> DataFrame:
+    """Each stored client name as customer, lead or inactive, with its document counts."""
     return segments.customer_segments(*_tables(spark, tables))
 
 
 def clients_without_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored clients with neither an estimate nor an invoice."""
     return segments.clients_without_documents(*_tables(spark, tables))
 
 
 def lead_aging(spark: SparkSession, tables: str) -> DataFrame:
+    """Open leads with the age of their latest estimate."""
     return segments.lead_aging(*_tables(spark, tables), AS_OF)
 
 
 def lead_conversion_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Open leads scored by a model trained on which clients' estimates led to invoices."""
     return score_leads(*_tables(spark, tables), AS_OF)
 
 

@@ -37,26 +37,32 @@ def _invoices(spark, tables):
 
 
 def clients_joined_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored clients per month of their join date."""
     return reports.clients_joined_per_month(_clients(spark, tables))
 
 
 def estimates_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored estimates per issue month (NULL dates form the NULL month)."""
     return reports.documents_per_month(_estimates(spark, tables), "estimates_count")
 
 
 def invoices_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored invoices per issue month (NULL dates form the NULL month)."""
     return reports.documents_per_month(_invoices(spark, tables), "invoices_count")
 
 
 def invoice_value_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoiced value per issue month."""
     return reports.invoice_value_per_month(_invoices(spark, tables))
 
 
 def client_value_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoiced value per stored client and issue month."""
     return reports.client_value_per_month(_invoices(spark, tables), _clients(spark, tables))
 
 
 def positive_client_value(spark: SparkSession, tables: str) -> DataFrame:
+    """Client-months with a positive invoiced value."""
     return reports.positive_client_value(_invoices(spark, tables), _clients(spark, tables))
 
 
@@ -71,18 +77,22 @@ def bottom5_clients_literal(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_clients_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """The five highest-value clients of each month."""
     return reports.top_rows_per_month(client_value_per_month(spark, tables), TOP_K, descending=True)
 
 
 def bottom_clients_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """The five lowest positive-value clients of each month."""
     return reports.top_rows_per_month(positive_client_value(spark, tables), TOP_K, descending=False)
 
 
 def top5_value_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month, the summed value of its five highest-value clients."""
     return reports.ranked_value_per_month(top_clients_per_month(spark, tables), "top5_value")
 
 
 def bottom5_value_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Per month, the summed value of its five lowest positive-value clients."""
     return reports.ranked_value_per_month(bottom_clients_per_month(spark, tables), "bottom5_value")
 
 
@@ -96,18 +106,22 @@ def invoice_value_grid(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def invoice_value_by_year_pivot(spark: SparkSession, tables: str) -> DataFrame:
+    """The invoice value grid as one row per year with columns Jan..Dec."""
     return series.year_over_year(invoice_value_grid(spark, tables))
 
 
 def invoice_value_yoy_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Each month's invoiced value beside the same month a year earlier."""
     return series.year_over_year_change(_monthly_value(spark, tables), "total_invoices")
 
 
 def cumulative_invoice_value_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Year-to-date invoiced value at each month."""
     return series.year_to_date(_monthly_value(spark, tables), "total_invoices")
 
 
 def join_month_year_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """First, last and middle position of each year on the timeline of join months."""
     return series.year_spans(reports.clients_joined_per_month(_clients(spark, tables)))
 
 
@@ -127,40 +141,49 @@ def monthly_series(clients: DataFrame, estimates: DataFrame, invoices: DataFrame
 
 
 def monthly_report_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The four monthly series in one long table."""
     return monthly_series(_clients(spark, tables), _estimates(spark, tables), _invoices(spark, tables))
 
 
 def estimate_conversion_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimates and invoices issued per month and their ratio."""
     return reports.conversion_by_month(_estimates(spark, tables), _invoices(spark, tables))
 
 
 def client_lifetime_value(spark: SparkSession, tables: str) -> DataFrame:
+    """Lifetime invoice count, invoiced and paid totals, first and last invoice per client."""
     return reports.client_lifetime_value(_invoices(spark, tables))
 
 
 def outstanding_invoice_balances(spark: SparkSession, tables: str) -> DataFrame:
+    """Clients who owe money, with their balance and open invoices."""
     return reports.outstanding_balances(_invoices(spark, tables))
 
 
 def dormant_customers(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers whose latest invoice is more than a year before the as-of date."""
     return reports.dormant_customers(_invoices(spark, tables), AS_OF, DORMANT_AFTER_DAYS)
 
 
 def total_mismatch_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored documents whose total differs from subtotal plus tax."""
     return reports.total_mismatches(_estimates(spark, tables), "estimate_number", "estimates").unionByName(
         reports.total_mismatches(_invoices(spark, tables), "invoice_number", "invoices")
     )
 
 
 def earliest_issue_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Each stored client's earliest estimate issue date."""
     return reports.earliest_issue_date(_clients(spark, tables), _estimates(spark, tables))
 
 
 def approx_distinct_clients_per_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate distinct clients with estimates per issue month."""
     return approx.approx_distinct_per_month(_estimates(spark, tables))
 
 
 def approx_invoice_total_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of invoice totals per year."""
     return approx.approx_quantiles_per_year(_invoices(spark, tables))
 
 
@@ -175,6 +198,7 @@ def repeat_customers_per_year(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def clients_loaded_on_day(spark: SparkSession, tables: str, day: dt.date = FULL_LOAD_DATE) -> DataFrame:
+    """Stored clients whose load time falls on the given day."""
     return reports.loaded_on_day(_clients(spark, tables), day)
 
 
@@ -199,6 +223,7 @@ def _store_over(spark: SparkSession, tables: str, label: str) -> TableStore:
 
 
 def backfill_join_date(spark: SparkSession, tables: str, day: dt.date = FULL_LOAD_DATE) -> DataFrame:
+    """New client snapshot with join dates backfilled for clients loaded on the given day."""
     return backfill_join_date_in(_store_over(spark, tables, "backfill"), day)
 
 
@@ -239,6 +264,7 @@ def reports_dedupe(invoices: DataFrame) -> DataFrame:
 
 
 def dedupe_stored_invoices(spark: SparkSession, tables: str) -> DataFrame:
+    """New invoice snapshot without the copies that reruns appended."""
     return dedupe_invoices_in(_store_over(spark, tables, "dedupe"))[0]
 
 
@@ -260,6 +286,7 @@ GROUP BY c.full_name
 
 
 def sql_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The standard saved SQL report (invoiced value per stored client) as CSV and DataFrame."""
     views = {"clients": _clients(spark, tables), "estimates": _estimates(spark, tables), "invoices": _invoices(spark, tables)}
     return sql_report_to(spark, views, SQL_REPORT_QUERY, f"{new_run_dir(spark, 'sql-report')}/report.csv")
 
@@ -313,6 +340,7 @@ def report_pack(
 
 
 def monthly_report_pack(spark: SparkSession, tables: str) -> DataFrame:
+    """The six monthly report files and their year grids."""
     return report_pack(
         _clients(spark, tables), _estimates(spark, tables), _invoices(spark, tables), new_run_dir(spark, "reports")
     )
