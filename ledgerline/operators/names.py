@@ -88,11 +88,3 @@ def first_created_dates(rows: DataFrame, name_column: str = "client_name") -> Da
         .groupBy("full_name")
         .agg(F.min("_created").alias("first_estimate_date"))
     )
-
-
-def rows_with_names(rows: DataFrame, names: DataFrame, name_column: str) -> DataFrame:
-    """Rows whose cleaned ``name_column`` is in ``names``, with that name as full_name."""
-    keyed = rows.withColumn("_name", clean_name(F.col(name_column)))
-    return keyed.join(names.withColumnRenamed("full_name", "_name"), "_name", "left_semi").withColumnRenamed(
-        "_name", "full_name"
-    )
