@@ -248,3 +248,30 @@ def repeat_customers_per_year(invoices: DataFrame) -> DataFrame:
             F.count_if(F.col("year") == F.col("first_year")).alias("new_customers"),
         )
     )
+
+
+def invoice_payment_status(invoices: DataFrame) -> DataFrame:
+    """Each stored invoice row with what was paid and a payment status.
+
+    'credit' for a total of zero or less, else 'paid' when the payment covers
+    the total, 'partial' when something but not all was paid, 'unpaid' when
+    nothing (or no payment) was recorded.  A NULL total gives NULL status.
+    """
+    total = F.col("total")
+    paid = F.coalesce(F.col("payment_received_less_refunds"), F.lit(0))
+    status = (
+        F.when(total.isNull(), F.lit(None).cast("string"))
+        .when(total <= 0, "credit")
+        .when(paid >= total, "paid")
+        .when(paid > 0, "partial")
+        .otherwise("unpaid")
+    )
+    return invoices.select(
+        "invoice_number",
+        "full_name",
+        "date_issued",
+        "total",
+        F.col("payment_received_less_refunds").alias("paid"),
+        F.when(total.isNotNull(), (total - paid).cast("decimal(19,2)")).alias("open_amount"),
+        status.alias("status"),
+    )

@@ -192,6 +192,11 @@ def client_first_invoice_lag(spark: SparkSession, tables: str) -> DataFrame:
     return reports.first_invoice_lag(_clients(spark, tables), _estimates(spark, tables), _invoices(spark, tables))
 
 
+def invoice_payment_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Each stored invoice with its open amount and status: paid, partial, unpaid or credit."""
+    return reports.invoice_payment_status(_invoices(spark, tables))
+
+
 def repeat_customers_per_year(spark: SparkSession, tables: str) -> DataFrame:
     """Customers per invoice year, split into repeat and new ones."""
     return reports.repeat_customers_per_year(_invoices(spark, tables))
@@ -527,3 +532,13 @@ SELECT CAST(y.year AS INT) AS year, count(*) AS customers,
   count(*) FILTER (WHERE y.year = f.first_year) AS new_customers
 FROM y JOIN f ON y.full_name = f.full_name GROUP BY y.year
 """
+
+INVOICE_PAYMENT_STATUS_SQL = """
+SELECT invoice_number, full_name, date_issued, total, payment_received_less_refunds AS paid,
+  CASE WHEN total IS NOT NULL THEN CAST(total - coalesce(payment_received_less_refunds, 0) AS DECIMAL(19,2)) END
+    AS open_amount,
+  CASE WHEN total IS NULL THEN NULL WHEN total <= 0 THEN 'credit'
+       WHEN coalesce(payment_received_less_refunds, 0) >= total THEN 'paid'
+       WHEN coalesce(payment_received_less_refunds, 0) > 0 THEN 'partial' ELSE 'unpaid' END AS status
+FROM invoices
+"""

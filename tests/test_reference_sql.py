@@ -88,6 +88,7 @@ PAIRS = {
     "clients_loaded_on_day": (report_jobs.clients_loaded_on_day, report_jobs.CLIENTS_LOADED_ON_DAY_SQL),
     "client_first_invoice_lag": (report_jobs.client_first_invoice_lag, report_jobs.CLIENT_FIRST_INVOICE_LAG_SQL),
     "repeat_customers_per_year": (report_jobs.repeat_customers_per_year, report_jobs.REPEAT_CUSTOMERS_PER_YEAR_SQL),
+    "invoice_payment_status": (report_jobs.invoice_payment_status, report_jobs.INVOICE_PAYMENT_STATUS_SQL),
     "backfill_join_date": (report_jobs.backfill_join_date, report_jobs.BACKFILL_JOIN_DATE_SQL),
     "dedupe_stored_invoices": (report_jobs.dedupe_stored_invoices, report_jobs.DEDUPE_STORED_INVOICES_SQL),
     "load_clients_full": (load_jobs.load_clients_full, load_jobs.LOAD_CLIENTS_FULL_SQL),
