@@ -8,7 +8,7 @@ can act on them without collecting rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import failed, parse_date
@@ -154,8 +154,17 @@ def unknown_client_rows(raw: DataFrame, clients: DataFrame, table_name: str) ->
     )
 
 
+def wall_clock(moment) -> Column:
+    """A local date-time as a timestamp without time zone, whatever the session's zone.
+
+    Built from its text, so neither the Python process's nor the session's
+    time zone shifts it.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def stub_clients(names: DataFrame, clients: DataFrame, run_time) -> DataFrame:
     """One minimal client (name, run time, source 'stub') per name not stored yet."""
     return names.join(stored_names(clients), "full_name", "left_anti").select(
-        "full_name", F.lit(run_time).cast("timestamp_ntz").alias("ingested_time"), F.lit("stub").alias("source")
+        "full_name", wall_clock(run_time).alias("ingested_time"), F.lit("stub").alias("source")
     )

@@ -42,7 +42,7 @@ from ledgerline.operators.names import (
     orphan_names,
     stored_names,
 )
-from ledgerline.operators.quality import stub_clients
+from ledgerline.operators.quality import stub_clients, wall_clock
 from ledgerline.schemas import (
     CLIENT_CLEANED_COLUMNS,
     CLIENT_TEXT_COLUMNS,
@@ -71,7 +71,7 @@ def table_for(kind: str) -> str:
 def run_stamps(run_date: dt.date) -> dict:
     """ingested_time (midnight of the run date) and ingested_date."""
     return {
-        "ingested_time": F.lit(dt.datetime.combine(run_date, dt.time())).cast("timestamp_ntz"),
+        "ingested_time": wall_clock(dt.datetime.combine(run_date, dt.time())),
         "ingested_date": F.lit(run_date).cast("date"),
     }
 

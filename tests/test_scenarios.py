@@ -169,3 +169,15 @@ def test_year_spans_use_each_years_own_months(spark):
     )
     got = {r.year: (r.first_pos, r.last_pos, r.middle_pos, r.months, r.shaded) for r in series.year_spans(monthly).collect()}
     assert got == {2023: (0, 1, 1, 2, True), 2024: (2, 4, 3, 3, False), 2025: (5, 5, 5, 1, True)}
+
+
+def test_run_stamps_ignore_the_session_time_zone(spark):
+    from ledgerline.operators.quality import wall_clock
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+        got = spark.range(1).select(wall_clock(dt.datetime(2025, 7, 11)).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == dt.datetime(2025, 7, 11, 0, 0)
