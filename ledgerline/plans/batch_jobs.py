@@ -234,7 +234,7 @@ FROM survivors s LEFT JOIN firsts f ON s.full_name = f.full_name
 )
 
 
-def _checks_sql(kind: str) -> str:
+def _batch_check_sql(kind: str) -> str:
     table = extract_table(kind)
     number = number_column(kind)
     path = f"{kind}s/{MONTH_LOAD_YEAR}/{MONTH_LOAD_YEAR}-{MONTH_LOAD_MONTH}.csv"
@@ -264,7 +264,7 @@ b_estimate AS (SELECT * FROM estimate_extract
   WHERE file_path = 'estimates/{MONTH_LOAD_YEAR}/{MONTH_LOAD_YEAR}-{MONTH_LOAD_MONTH}.csv'),
 b_invoice AS (SELECT * FROM invoice_extract
   WHERE file_path = 'invoices/{MONTH_LOAD_YEAR}/{MONTH_LOAD_YEAR}-{MONTH_LOAD_MONTH}.csv'),
-checks AS ({_checks_sql("estimate")} UNION ALL {_checks_sql("invoice")})
+checks AS ({_batch_check_sql("estimate")} UNION ALL {_batch_check_sql("invoice")})
 SELECT table_name, "check", CAST(value AS BIGINT) AS value,
        CASE WHEN "check" = 'rows' THEN true ELSE value = 0 END AS passed
 FROM checks
