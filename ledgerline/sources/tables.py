@@ -30,7 +30,8 @@ def spread(df: DataFrame) -> DataFrame:
     A table stored as a few large row groups is scanned by a few tasks; the
     conversions of raw text (patterns, dates, decimals) are CPU work that then
     runs on those few cores.  When the scan has fewer partitions than the
-    session's parallelism, rows are dealt round-robin to that many partitions.
+    session's parallelism, rows are spread over that many partitions by a hash
+    of their row position (round-robin when the table has none).
     A large input already has more splits than cores and is left as it is.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
