@@ -1,18 +1,10 @@
 """Grouping export records that describe one client.
 
 Two records belong together when they share a name or an email address
-(compared trimmed and lower-cased), and transitively so.  The records and
-their keys form a bipartite graph; clusters are its connected components,
-found by minimum-label propagation with DataFrame joins and aggregates:
-
-* every key takes the smallest label among its records,
-* every record takes the smallest label among its keys,
-* every record then jumps to its label's own label (pointer jumping),
-
-until no label changes.  No pair of records within a group is ever formed, so
-an address shared by a third of all rows costs one aggregate row per task.
-Labels are checkpointed every round, so lineage stays short and a lost
-executor recomputes one round only.
+(compared trimmed and lower-cased), and transitively so.  Every record links to
+the first record of each of its keys; clusters are the connected components.
+No pair of records within a group is ever formed, so an address shared by a
+third of all rows costs one aggregate row per task.
 """
 
 from __future__ import annotations
@@ -21,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import is_blank, null_tokens, strip_whitespace
+from ledgerline.operators.components import connected_components
 from ledgerline.workspace import cut_lineage
 
 
@@ -44,26 +37,18 @@ def connected_labels(ids: DataFrame, links: DataFrame) -> DataFrame:
     ``ids`` has column ``id``; ``links`` has (id, key) pairs joining ids
     through shared keys.
     """
-    labels = ids.select("id", F.col("id").alias("label")).distinct()
-    # The links are read in every round; materialize them once.
     links = cut_lineage(links.select("id", "key").distinct())
-    # Labels only ever decrease, so an unchanged sum means no label changed.
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    while True:
-        key_labels = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        via_keys = links.join(key_labels, "key").groupBy("id").agg(F.min("key_label").alias("via"))
-        stepped = labels.join(via_keys, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label")
-        )
-        hop = stepped.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        jumped = stepped.join(hop, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label")
-        )
-        labels = cut_lineage(jumped)
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            return labels
-        total = new_total
+    # Written out, so that Spark can split the records of a very common key.
+    firsts = cut_lineage(
+        links.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    )
+    components = connected_components(links.join(firsts, "key"), "id", "first")
+    return (
+        ids.select("id")
+        .distinct()
+        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .select("id", F.coalesce("component", "id").alias("label"))
+    )
 
 
 def identity_clusters(export: DataFrame) -> DataFrame:

@@ -76,6 +76,20 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/ledgerline-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def write_cut(df: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``df`` as Parquet in the shared checkpoint folder; the table read back and its folder."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerline-cuts/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def drop_cut(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``write_cut`` made in this run and nothing reads any more."""
+    fs, jpath = hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as Parquet in the shared checkpoint folder and read it back.
 
@@ -84,7 +98,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Writing a table computes the plan once (an RDD checkpoint of an uncached
     plan computes it twice), and later reads prune columns.
     """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerline-cuts/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_cut(df)[0]
