@@ -145,7 +145,9 @@ def without_repeated_passages(
             [t if r is None else without_repeats(t, r, min_words) for t, r in zip(texts, repeats)], dtype=object
         )
 
-    text = F.when(F.col(f"doc.`{text_col}`").isNotNull(), cleaned("text", "repeats"))
+    # Spark repeats a deterministic function in filters on its result.
+    once = cleaned.asNondeterministic()
+    text = F.when(F.col(f"doc.`{text_col}`").isNotNull(), once("text", "repeats"))
     joined = rows.withColumn("row_no", F.col("rank.row_no")).join(repeats, "row_no", "left")
     return joined.select(
         *(text.alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns)

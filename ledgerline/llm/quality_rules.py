@@ -79,16 +79,10 @@ def rule_ledger(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...]
     failed = bits[0]
     for bit in bits[1:]:
         failed = failed.bitwiseOR(bit)
-    return measured.select(
-        "doc",
-        "n_words",
-        "word_chars",
-        "n_symbols",
-        "n_lines",
-        "n_dup_lines",
-        "n_repeat_words",
-        failed.alias("failed_rules"),
-    )
+    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+    # A generated row keeps later filters above the measuring; pushed below,
+    # they would repeat it for every word.
+    return measured.select("doc", F.inline(F.array(F.struct(*names, failed.alias("failed_rules")))))
 
 
 def _with_repeat_words(measured: DataFrame) -> DataFrame:
