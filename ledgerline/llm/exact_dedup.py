@@ -63,6 +63,8 @@ def _frequent_digests(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .agg(F.expr(f"approx_top_k_accumulate(digest, {SUMMARY_SLOTS})").alias("summary"))
+        # Grouped, since a task without summaries cannot take part in combining them.
+        .groupBy(F.lit(0).alias("all"))
         .agg(F.expr(f"approx_top_k_combine(summary, {SUMMARY_SLOTS})").alias("summary"))
         .select(F.explode(F.expr(f"approx_top_k_estimate(summary, {BROADCAST_DIGESTS})")).alias("top"))
         .where("top.count > 1")
