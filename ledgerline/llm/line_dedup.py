@@ -98,16 +98,20 @@ def without_repeated_passages(
     rows = cut_lineage(
         docs.select(
             F.struct("*").alias("doc"),
-            F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row_no")).alias("rank"),
-            whole(F.col(text_col)).alias("text"),
+            F.struct(
+                F.col(id_col).isNull().alias("no_id"),
+                F.col(id_col).alias("id"),
+                F.monotonically_increasing_id().alias("row_no"),
+            ).alias("rank"),
         )
     )
+    body = whole(F.col(f"doc.`{text_col}`"))
 
     @pandas_udf("array<struct<position:int,hash:long>>")
     def cuts(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"position": p, "hash": h} for p, h in boundaries(t.split("\n"))] for t in texts])
 
-    found = cut_lineage(rows.select("rank", F.inline(cuts("text"))))
+    found = cut_lineage(rows.select("rank", F.inline(cuts(body))))
     # The first document of every boundary that several documents have.
     first = cut_lineage(
         found.groupBy("hash")
@@ -128,7 +132,7 @@ def without_repeated_passages(
 
     wanted = first.groupBy("rank.row_no").agg(F.collect_list(F.struct("hash", "position")).alias("wanted"))
     sources = cut_lineage(
-        rows.select("rank.row_no", "text").join(wanted, "row_no").select(F.inline(chunks("text", "wanted")))
+        rows.select("rank.row_no", body.alias("text")).join(wanted, "row_no").select(F.inline(chunks("text", "wanted")))
     )
     repeats = (
         found.join(first.select("hash", F.col("rank").alias("first_rank")), "hash")
@@ -147,7 +151,7 @@ def without_repeated_passages(
 
     # Spark repeats a deterministic function in filters on its result.
     once = cleaned.asNondeterministic()
-    text = F.when(F.col(f"doc.`{text_col}`").isNotNull(), once("text", "repeats"))
+    text = F.when(F.col(f"doc.`{text_col}`").isNotNull(), once(body, "repeats"))
     joined = rows.withColumn("row_no", F.col("rank.row_no")).join(repeats, "row_no", "left")
     return joined.select(
         *(text.alias(c) if c == text_col else F.col(f"doc.`{c}`").alias(c) for c in docs.columns)
