@@ -165,7 +165,7 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     repeated rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    text = whole(F.col(text_col))
+    text = F.col("text")
     chunks = F.when(F.char_length(text) <= CHUNK_CHARS, F.array(text)).otherwise(
         F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}"), F.lit(0))
     )
@@ -182,10 +182,14 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
             [count.total([(m["head"], m["n"], m["tail"]) for m in one]) for one in maps], dtype="int64"
         )
 
-    rows = docs.select(
-        F.col(id_col).alias("id"),
-        F.monotonically_increasing_id().alias("row_no"),
-        F.octet_length(text).cast("long").alias("n_bytes"),
+    # Documents are numbered before they are cut up.
+    numbered = docs.select(
+        F.col(id_col).alias("id"), whole(F.col(text_col)).alias("text"), F.monotonically_increasing_id().alias("row_no")
+    )
+    rows = numbered.select(
+        "id",
+        "row_no",
+        F.octet_length("text").cast("long").alias("n_bytes"),
         F.posexplode(chunks).alias("chunk_no", "chunk"),
     )
     one = rows.withColumn("map", mapped("chunk")).groupBy("row_no").agg(
