@@ -1,20 +1,14 @@
 """Approximate aggregates for dashboards over very large histories.
 
 Distinct counts use HyperLogLog++ and quantiles use Spark's percentile
-sketch; both merge partial sketches across tasks.  Heavy clients are found
-with a per-task frequent-items pass: each task keeps only the names that hold
-at least a small share of its own rows, so the shuffle carries a bounded
-number of candidates per task however many distinct names exist.
+sketch; both merge partial sketches across tasks.  Heavy clients are counted
+exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.functions.parse import month_key
 from ledgerline.functions.text import clean_name, is_blank
@@ -41,50 +35,17 @@ def approx_quantiles_per_year(docs: DataFrame, value: str = "total", accuracy: i
     )
 
 
-_CANDIDATES = T.StructType(
-    [T.StructField("full_name", T.StringType()), T.StructField("rows", T.LongType())]
-)
-
-
-def _local_heavy(min_local_share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            vc = pdf["full_name"].value_counts(dropna=False)
-            for name, n in vc.items():
-                key = None if pd.isna(name) else name
-                counts[key] = counts.get(key, 0) + int(n)
-        floor = total * min_local_share
-        names = [k for k, n in counts.items() if k is not None and k != "" and n >= floor]
-        rows = [counts[k] for k in names]
-        names.append(None)
-        rows.append(total)
-        yield pd.DataFrame({"full_name": names, "rows": rows})
-
-    return run
-
-
-def approx_heavy_names(extract: DataFrame, min_share: float = 0.01, error: float = 0.0002) -> DataFrame:
-    """Names holding at least ``min_share`` of all rows, with estimated counts.
+def heavy_names(extract: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Names holding at least ``min_share`` of all rows, with their counts.
 
-    Each task drops names below ``error`` of its own rows, so a count is low by
-    at most ``error`` of all rows.  Names are reported when their estimated
-    share is at least ``min_share - error``: every name with a true share of
-    ``min_share`` is found, and nothing below ``min_share - error`` appears.
-    The task totals travel as a row with a NULL name.
+    Counts combine within each task first, so a very common name costs one row
+    per task.  Rows without a usable name count towards the total only.
     """
     names = extract.select(clean_name(F.col("client_name")).alias("full_name"))
     names = names.select(F.when(~is_blank("full_name"), F.col("full_name")).alias("full_name"))
-    candidates = names.mapInPandas(_local_heavy(error), _CANDIDATES)
-    summed = cut_lineage(candidates.groupBy("full_name").agg(F.sum("rows").alias("rows")))
-    total = summed.filter(F.col("full_name").isNull()).agg(F.sum("rows")).first()[0] or 0
-    if total == 0:
-        return summed.limit(0).select(
-            "full_name", F.col("rows").cast("double").alias("approx_rows"), F.lit(0.0).alias("share")
-        )
-    share = F.col("rows") / F.lit(float(total))
-    return summed.filter(F.col("full_name").isNotNull() & (share >= F.lit(min_share - error))).select(
-        "full_name", F.col("rows").cast("double").alias("approx_rows"), share.cast("double").alias("share")
+    # Written once: the total and the shares both come from the counts.
+    counts = cut_lineage(names.groupBy("full_name").agg(F.count("*").cast("double").alias("approx_rows")))
+    total = counts.agg(F.sum("approx_rows")).first()[0] or 1.0
+    return counts.withColumn("share", F.col("approx_rows") / F.lit(total)).where(
+        F.col("full_name").isNotNull() & (F.col("share") >= min_share)
     )

@@ -29,6 +29,12 @@ def month_file(kind: str, year: int, month: int) -> str:
     return f"{kind}s/{year}/{year}-{month}.csv"
 
 
+def month_rows(extract: DataFrame, kind: str, year: int, month: int) -> DataFrame:
+    """The rows of a month's file, whether or not paths begin with the document type's folder."""
+    path = month_file(kind, year, month)
+    return extract.filter(F.col("file_path").isin(path, path.split("/", 1)[1]))
+
+
 def clean_names(df: DataFrame, column: str) -> DataFrame:
     """Distinct cleaned names of ``column``, NULL and empty left out."""
     name = clean_name(F.col(column))

@@ -126,8 +126,8 @@ def duplicate_documents(raw: DataFrame, kind: str, table_name: str) -> DataFrame
 def late_documents(raw: DataFrame, kind: str, table_name: str) -> DataFrame:
     """Rows issued in a month earlier than the month of the file they arrived in."""
     issued = parse_date(null_tokens(F.col("date_issued")))
-    file_year = F.regexp_extract(F.col("file_path"), FILE_MONTH_PATTERN, 1).cast("int")
-    file_month = F.regexp_extract(F.col("file_path"), FILE_MONTH_PATTERN, 2).cast("int")
+    file_year = F.regexp_extract(F.col("file_path"), FILE_MONTH_PATTERN, 1).try_cast("int")
+    file_month = F.regexp_extract(F.col("file_path"), FILE_MONTH_PATTERN, 2).try_cast("int")
     late = (file_year * 12 + file_month) - (F.year("_issued") * 12 + F.month("_issued"))
     return (
         raw.select("row_pos", "file_path", F.col(number_column(kind)).alias("document_number"), issued.alias("_issued"))

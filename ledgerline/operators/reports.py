@@ -47,12 +47,14 @@ def client_value_per_month(invoices: DataFrame, clients: DataFrame) -> DataFrame
     """(month, full_name, total_value) over invoices of stored clients.
 
     A semi join against the distinct stored names counts each invoice once
-    however often its name is stored.
+    however often its name is stored.  Invoices are summed first, so a client
+    with very many of them brings one row per month to the join.
     """
     return (
-        invoices.join(stored_names(clients), "full_name", "left_semi")
-        .groupBy(month_key("date_issued").alias("month"), "full_name")
+        invoices.groupBy(month_key("date_issued").alias("month"), "full_name")
         .agg(F.sum("total").cast(VALUE).alias("total_value"))
+        .join(stored_names(clients), "full_name", "left_semi")
+        .select("month", "full_name", "total_value")
     )
 
 

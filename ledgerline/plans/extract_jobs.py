@@ -14,29 +14,29 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import clean_name, is_blank
 from ledgerline.operators import quality
-from ledgerline.operators.approx import approx_heavy_names
+from ledgerline.operators.approx import heavy_names
 from ledgerline.operators.conform import conform_extract
 from ledgerline.operators.names import first_created_dates
 from ledgerline.plans import duckdb_sql as S
 from ledgerline.plans.defaults import FULL_LOAD_DATE
-from ledgerline.sources.tables import CLIENT_STORE, ESTIMATE_EXTRACT, INVOICE_EXTRACT, read_table, read_raw
+from ledgerline.sources.tables import CLIENT_STORE, ESTIMATE_EXTRACT, INVOICE_EXTRACT, read_table
 
 KINDS = (("estimate", ESTIMATE_EXTRACT), ("invoice", INVOICE_EXTRACT))
 
 
 def _both(spark: SparkSession, tables: str, check) -> DataFrame:
-    parts = [check(read_raw(spark, tables, name), kind, name) for kind, name in KINDS]
+    parts = [check(read_table(spark, tables, name), kind, name) for kind, name in KINDS]
     return parts[0].unionByName(parts[1])
 
 
 def conform_estimate_extract(spark: SparkSession, tables: str) -> DataFrame:
     """Every raw estimate line in stored shape, with its count of conversion failures."""
-    return conform_extract(read_raw(spark, tables, ESTIMATE_EXTRACT), "estimate")
+    return conform_extract(read_table(spark, tables, ESTIMATE_EXTRACT), "estimate")
 
 
 def conform_invoice_extract(spark: SparkSession, tables: str) -> DataFrame:
     """Every raw invoice line in stored shape, with its count of conversion failures."""
-    return conform_extract(read_raw(spark, tables, INVOICE_EXTRACT), "invoice")
+    return conform_extract(read_table(spark, tables, INVOICE_EXTRACT), "invoice")
 
 
 def coercion_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,7 +78,7 @@ def unknown_client_documents(spark: SparkSession, tables: str) -> DataFrame:
 def stub_clients(spark: SparkSession, tables: str, run_date: dt.date = FULL_LOAD_DATE) -> DataFrame:
     """A minimal client for every document name that is not stored yet."""
     names = [
-        read_raw(spark, tables, name).select(clean_name(F.col("client_name")).alias("full_name"))
+        read_table(spark, tables, name).select(clean_name(F.col("client_name")).alias("full_name"))
         for _, name in KINDS
     ]
     distinct = names[0].unionByName(names[1]).filter(~is_blank("full_name")).distinct()
@@ -89,12 +89,12 @@ def stub_clients(spark: SparkSession, tables: str, run_date: dt.date = FULL_LOAD
 
 def first_estimate_date(spark: SparkSession, tables: str) -> DataFrame:
     """Earliest parsed creation date of each client's estimates."""
-    return first_created_dates(read_raw(spark, tables, ESTIMATE_EXTRACT))
+    return first_created_dates(read_table(spark, tables, ESTIMATE_EXTRACT))
 
 
 def approx_heavy_clients(spark: SparkSession, tables: str) -> DataFrame:
     """Clients holding at least 1% of all estimate lines, found in one pass."""
-    return approx_heavy_names(read_raw(spark, tables, ESTIMATE_EXTRACT))
+    return heavy_names(read_table(spark, tables, ESTIMATE_EXTRACT))
 
 
 # Reference SQL (DuckDB) of the jobs above, over the tables as views.

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,10 +35,10 @@ from ledgerline.operators.dedup import keep_first, keep_latest, repeated_key_row
 from ledgerline.operators.names import (
     case_mismatches,
     clean_names,
-    file_rows,
     first_created_dates,
     insertable_names,
     month_file,
+    month_rows,
     new_names,
     orphan_names,
     stored_names,
@@ -349,9 +350,18 @@ class PreparedMonthDocuments:
 
 
 def prepare_documents_month(
-    batch: DataFrame, kind: str, known_names: DataFrame, stored_numbers: DataFrame, run_date: dt.date
+    batch: DataFrame,
+    kind: str,
+    known_names: DataFrame,
+    stored_numbers: DataFrame,
+    run_date: dt.date,
+    loaded: DataFrame | None = None,
 ) -> PreparedMonthDocuments:
-    """Conform one month's file; quarantine blank or unknown names; skip stored numbers."""
+    """Conform one month's file; quarantine blank or unknown names; skip stored numbers.
+
+    ``loaded`` holds what earlier runs stored for the same month; rows without
+    a number are told from those by all their values.
+    """
     absent = missing_columns(batch, kind)
     if absent:
         log.warning("%s batch lacks columns %s; filled with NULL", kind, ", ".join(absent))
@@ -364,9 +374,15 @@ def prepare_documents_month(
         F.lit(table_for(kind)).alias("table_name"), "row_pos", "file_path", "full_name", "reason"
     )
     number = number_column(kind)
+    columns = [f.name for f in stored_schema(kind).fields if not f.name.startswith("ingested_")]
+    usable = named.join(known_names, "full_name", "left_semi").select(*columns)
+    unnumbered = usable.filter(F.col(number).isNull())
+    if loaded is not None:
+        unnumbered = unnumbered.exceptAll(loaded.filter(F.col(number).isNull()).select(*columns))
     accepted = (
-        named.join(known_names, "full_name", "left_semi")
+        usable.filter(F.col(number).isNotNull())
         .join(stored_numbers, number, "left_anti")
+        .unionByName(unnumbered)
         .withColumns(run_stamps(run_date))
         .select(*[f.name for f in stored_schema(kind).fields])
     )
@@ -397,13 +413,13 @@ def run_month_load(
     """New clients, then the month's estimates, then its invoices; returns the audit.
 
     Every stored table is read before it is appended to; documents see the
-    stored clients plus the clients this run inserts.  ``stop_after='clients'``
-    ends the run after the client append, as a crash there would.
+    stored clients plus the clients this run inserts.  ``stop_after`` names the
+    table after whose append the run ends, as a crash there would.
     """
     spark = store.spark
     # The month's rows are used by several steps; materialize them once.
-    est_batch = cut_lineage(file_rows(estimate_extract, month_file("estimate", year, month)))
-    inv_batch = cut_lineage(file_rows(invoice_extract, month_file("invoice", year, month)))
+    est_batch = cut_lineage(month_rows(estimate_extract, "estimate", year, month))
+    inv_batch = cut_lineage(month_rows(invoice_extract, "invoice", year, month))
     # Reads list their files now; parts appended later are not part of them,
     # so no plan below sees a table grow while the run appends to it.
     clients = store.read(CLIENTS_TABLE, CLIENTS)
@@ -422,7 +438,7 @@ def run_month_load(
     mismatches = _count(spark.read.parquet(mismatch_path))
     if mismatches:
         log.warning("%d new names match a known name only when case is ignored; see %s", mismatches, mismatch_path)
-    known = stored_names(clients).unionByName(new_rows.select("full_name")).distinct()
+    known = cut_lineage(stored_names(clients).unionByName(new_rows.select("full_name")).distinct())
     inserted = _count(new_rows)
     audit = [("clients", _count(export), inserted, _count(spark.read.parquet(orphans_path)))]
     if inserted:
@@ -430,13 +446,19 @@ def run_month_load(
     if stop_after == "clients":
         return spark.createDataFrame(audit, AUDIT_MONTH_SCHEMA)
     for kind, batch in (("estimate", est_batch), ("invoice", inv_batch)):
+        if batch.isEmpty():
+            log.warning("no rows in %s", month_file(kind, year, month))
         table = table_for(kind)
         numbers = stored_numbers(store.read(table, stored_schema(kind)), kind)
-        docs = prepare_documents_month(batch, kind, known, numbers, run_date)
+        month_part = f"month-{year}-{month:02d}-"
+        loaded = store.read_appended(table, stored_schema(kind), month_part)
+        docs = prepare_documents_month(batch, kind, known, numbers, run_date, loaded)
         quarantine_path = store.append(QUARANTINE_TABLE, docs.quarantined)
         staged = store.stage(docs.accepted)
         appended = _count(spark.read.parquet(staged))
         if appended:
-            store.commit(table, staged)
+            store.commit(table, staged, f"{month_part}{uuid.uuid4().hex[:16]}")
         audit.append((table, _count(batch), appended, _count(spark.read.parquet(quarantine_path))))
+        if stop_after == table:
+            break
     return spark.createDataFrame(audit, AUDIT_MONTH_SCHEMA)

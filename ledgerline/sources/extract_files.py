@@ -125,7 +125,9 @@ def relative_path(root: str) -> F.Column:
     import re
 
     root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", root.rstrip("/"))
-    return F.url_decode(F.regexp_extract(F.col("_source"), re.escape(root_path) + "/(.*)$", 1))
+    # Spark reports paths percent-encoded; a plus sign is itself there, not a space.
+    source = F.url_decode(F.replace(F.col("_source"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(source, re.escape(root_path) + "/(.*)$", 1)
 
 
 def read_extract_files(spark: SparkSession, root: str, kind: str, sep: str | None = None) -> DataFrame | None:

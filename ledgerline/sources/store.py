@@ -56,9 +56,9 @@ class TableStore:
         cols = [f.name for f in schema.fields]
         return self.spark.read.schema(schema).parquet(*paths).select(*cols)
 
-    def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
-        """Only the rows appended under ``root`` (the base excluded)."""
-        parts = self.parts(name)
+    def read_appended(self, name: str, schema: T.StructType, prefix: str = "") -> DataFrame:
+        """Only the rows appended under ``root`` (the base excluded), in parts named with ``prefix``."""
+        parts = [p for p in self.parts(name) if p.startswith(prefix)]
         if not parts:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.table_dir(name)}/{p}" for p in parts])

@@ -24,29 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow input over all cores before per-row conversion work.
-
-    A table stored as a few large row groups is scanned by a few tasks; the
-    conversions of raw text (patterns, dates, decimals) are CPU work that then
-    runs on those few cores.  When the scan has fewer partitions than the
-    session's parallelism, rows are spread over that many partitions by a hash
-    of their row position (round-robin when the table has none).
-    A large input already has more splits than cores and is left as it is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # Hashing the unique row position spreads evenly and deterministically,
-    # so a recomputed task sees the same rows.
-    return df.repartition(target, "row_pos") if "row_pos" in df.columns else df.repartition(target)
-
-
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw export table, spread for conversion work (see ``spread``)."""
-    return spread(read_table(spark, folder, name))
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 

@@ -16,6 +16,7 @@ lives in the checkpoint, so a restart counts no file twice.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,7 @@ def ingest_documents(
         if source_format == "parquet":
             raw = batch
         else:
-            files = [r[0] for r in batch.select(F.input_file_name()).distinct().collect()]
+            files = [unquote(r[0]) for r in batch.select(F.input_file_name()).distinct().collect()]
             if not files:
                 return
             raw = read_extract_paths(spark, files, kind, landing, SEPARATORS[kind])

@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.approx import approx_distinct_per_month, approx_heavy_names, approx_quantiles_per_year
+from ledgerline.operators.identity import connected_labels
+from ledgerline.operators.approx import approx_distinct_per_month, approx_quantiles_per_year, heavy_names
 from ledgerline.operators.identity import identity_clusters
 from ledgerline.operators.scoring import conversion_model, estimate_profiles, score
 from ledgerline.plans.defaults import AS_OF
@@ -123,26 +124,18 @@ def _clean(v):
     return v
 
 
-@pytest.mark.parametrize("error", [0.0002, 0.002])
-def test_heavy_clients_bounds(spark, sf001, error):
+def test_heavy_clients_are_counted_exactly(spark, sf001):
     extract = read_table(spark, sf001, "estimate_extract")
     names = [_clean(r[0]) for r in extract.select("client_name").collect()]
-    total = len(names)
-    exact = Counter(n for n in names if n)
-    got = {r.full_name: r for r in approx_heavy_names(extract, 0.01, error).collect()}
-    for name, count in exact.items():
-        share = count / total
-        if share >= 0.01:
-            assert name in got
-            assert abs(got[name].approx_rows - count) <= max(error * total, 0.02 * count)
-        if share < 0.01 - error:
-            assert name not in got
+    want = {n: float(c) for n, c in Counter(n for n in names if n).items() if c / len(names) >= 0.01}
+    got = {r.full_name: r.approx_rows for r in heavy_names(extract, 0.01).collect()}
+    assert got == want
 
 
 def test_heavy_clients_hot_key_rows(spark):
     rows = [("Hot",)] * 400 + [(f"c{i}",) for i in range(600)] + [(None,)] * 50 + [("  ",)] * 50
     df = spark.createDataFrame(rows, "client_name string").repartition(7)
-    got = {r.full_name: r.approx_rows for r in approx_heavy_names(df).collect()}
+    got = {r.full_name: r.approx_rows for r in heavy_names(df).collect()}
     assert got == {"Hot": 400.0}
 
 
@@ -164,3 +157,11 @@ def test_lead_scores_beat_chance_on_held_out_clients(spark, sf001):
     # estimates); the model must still rank held-out clients better than chance.
     assert auc > 0.54
     assert all(0.0 <= r.conversion_score <= 1.0 for r in scored)
+
+
+def test_long_chain_of_shared_keys_is_one_cluster(spark):
+    n = 300
+    pairs = [(0, n)] + [(k, k - 1) for k in range(n, 1, -1)]
+    links = spark.createDataFrame([(x, f"{a}-{b}") for a, b in pairs for x in (a, b)], "id long, key string")
+    labels = connected_labels(links.select("id"), links)
+    assert {tuple(r) for r in labels.collect()} == {(x, 0) for x in range(n + 1)}

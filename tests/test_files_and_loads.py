@@ -167,6 +167,33 @@ def test_month_load_rerun_and_restart(spark, scratch_dir):
         assert once == twice
 
 
+def test_month_load_rerun_with_rows_without_a_number(spark, scratch_dir):
+    export, est, inv, bases = _month_tables(spark, scratch_dir)
+    # Two equal estimates without a number are two rows, however often the month is loaded.
+    blank = est.filter("row_pos = 0").withColumn("estimate_number", F.lit(None).cast("string"))
+    est = est.unionByName(blank).unionByName(blank)
+    run = dt.date(2025, 8, 26)
+    store = TableStore(spark, f"{scratch_dir}/store", bases)
+    loads.run_month_load(store, export, est, inv, 2025, 7, run, stop_after="estimates")
+    assert store.read_appended("estimates", ESTIMATES).count() == 4
+    assert store.read_appended("invoices", INVOICES).count() == 0
+    again = {r.entity: r.rows_appended for r in loads.run_month_load(store, export, est, inv, 2025, 7, run).collect()}
+    assert again == {"clients": 0, "estimates": 0, "invoices": 1}
+
+
+def test_month_load_from_files_with_ordinary_names(spark, scratch_dir):
+    root = f"{scratch_dir}/my exports+more/estimates"
+    header = "Estimate #,Client Name,Subtotal,Tax,Total,Date Issued,Date Created\n"
+    _write(f"{root}/2025/2025-7.csv", header + "10,Ann,1.00,0.10,1.10,7/2/2025,7/1/2025\n")
+    _write(f"{root}/2025/2025-7 (1).csv", header + "10,Ann,1.00,0.10,1.10,7/2/2025,7/1/2025\n")
+    read = read_extract_files(spark, root, "estimate")
+    assert {r.file_path for r in read.collect()} == {"2025/2025-7.csv", "2025/2025-7 (1).csv"}
+    export, _, inv, bases = _month_tables(spark, scratch_dir)
+    store = TableStore(spark, f"{scratch_dir}/store", bases)
+    audit = loads.run_month_load(store, export, read, inv, 2025, 7, dt.date(2025, 8, 26)).collect()
+    assert {r.entity: r.rows_appended for r in audit}["estimates"] == 1
+
+
 def test_month_load_is_all_or_nothing(spark, scratch_dir):
     export, est, inv, bases = _month_tables(spark, scratch_dir)
     bad = est.withColumn("total", F.when(F.col("row_pos") == 1, F.lit("1,234.50")).otherwise(F.col("total")))

@@ -57,11 +57,7 @@ def test_survivors_aggregate_map_side(spark, sf0001):
     assert "partial_max_by" in plan and "Window" not in plan
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    from ledgerline.sources.tables import spread
-
-    target = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).withColumnRenamed("id", "row_pos").coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == target
-    wide = spark.range(100).repartition(target + 3)
-    assert spread(wide).rdd.getNumPartitions() == target + 3
+def test_client_values_are_summed_before_the_join(spark, sf0001):
+    plan = _plan(report_jobs.client_value_per_month(spark, sf0001))
+    # Printed from the result down to the scans.
+    assert plan.index("Join") < plan.index("partial_sum")
