@@ -38,15 +38,22 @@ RATIO_STEPS = 4
 LEAST_WEIGHT = 1e-6
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers with their first bytes side by side, then their second ones, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
 def packed(ascending: np.ndarray) -> bytes:
-    """Ascending numbers as differences, their high bytes side by side, which compress well."""
-    steps = np.diff(ascending, prepend=np.uint64(0))
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Ascending numbers as their differences."""
+    return planes(np.diff(ascending, prepend=np.uint64(0)))
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    steps = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0]
-    return np.cumsum(steps, dtype=np.uint64)
+    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
 
 
 class Block:
@@ -57,7 +64,7 @@ class Block:
 
     def __init__(self, row):
         words = np.frombuffer(row.words, np.uint64)
-        self.tokens = np.frombuffer(row.tokens, np.uint8).reshape(4, -1).T.copy().view(np.int32)[:, 0]
+        self.tokens = from_planes(row.tokens, np.int32)
         self.lengths = np.asarray(row.lengths, np.int64)
         self.learns = np.repeat(np.asarray(row.learns, bool), self.lengths)
         starts = np.zeros(len(self.tokens), bool)
@@ -91,7 +98,7 @@ def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def block() -> pd.DataFrame:
         words = np.array([xxhash.xxh64_intdigest(w) for w in numbers], np.uint64)
-        packed_tokens = np.array(tokens, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes()
+        packed_tokens = planes(np.array(tokens, np.int32))
         row = uuid.uuid4().hex, ids, learns, lengths, packed_tokens, words.tobytes()
         return pd.DataFrame([row], columns=["block", "ids", "learns", "lengths", "tokens", "words"])
 
@@ -123,16 +130,16 @@ def _model(blocks: DataFrame) -> tuple[DataFrame, int, int]:
                 part = ((block.keys >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
                 parts, at = np.unique(part, return_index=True)
                 for p, keys, n in zip(parts, np.split(block.keys, at[1:]), np.split(counts, at[1:])):
-                    yield pd.DataFrame({"part": [p], "block": [row.block], "keys": [packed(keys)], "counts": [n.tobytes()]})
+                    yield pd.DataFrame({"part": [p], "block": [row.block], "keys": [packed(keys)], "counts": [planes(n)]})
 
     def answered(requests: pd.DataFrame) -> pd.DataFrame:
         keys = [unpacked(x) for x in requests["keys"]]
-        own = np.concatenate([np.frombuffer(x, np.uint32) for x in requests["counts"]])
+        own = np.concatenate([from_planes(x, np.uint32) for x in requests["counts"]])
         distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(which, weights=own).astype(np.int64)
         single = total[(distinct & np.uint64(1)) == 0]
         answers = np.split(total[which], np.cumsum([len(k) for k in keys])[:-1])
-        out = requests[["part", "block"]].assign(counts=[a.tobytes() for a in answers], n_tokens=0, n_types=0)
+        out = requests[["part", "block"]].assign(counts=[planes(a) for a in answers], n_tokens=0, n_types=0)
         out.loc[out.index[0], ["n_tokens", "n_types"]] = int(single.sum()), int((single > 0).sum())
         return out
 
@@ -164,7 +171,7 @@ def _ratio_counts(batches: Iterator[pd.DataFrame], n_tokens: int, n_types: int)
 
     for batch in batches:
         for row in batch.itertuples(index=False):
-            block, counts = Block(row), np.concatenate([np.frombuffer(x, np.int64) for x in row.counts])
+            block, counts = Block(row), np.concatenate([from_planes(x, np.int64) for x in row.counts])
             text_tokens = np.repeat(block.lengths, block.lengths)
             word = counts[block.word] - block.own_counts(block.word)
             pair = counts[block.pair] - block.own_counts(block.pair)
@@ -226,7 +233,7 @@ def text_scores(
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples(index=False):
-                block, counts = Block(row), np.concatenate([np.frombuffer(x, np.int64) for x in row.counts])
+                block, counts = Block(row), np.concatenate([from_planes(x, np.int64) for x in row.counts])
                 word, pair, before = counts[block.word], counts[block.pair], counts[block.before]
                 mixture = weights[_buckets(before)]
                 chance = (
