@@ -9,6 +9,8 @@ of each task cross the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,18 @@ def invoice_value_per_month(invoices: DataFrame) -> DataFrame:
     )
 
 
+def invoice_totals_per_month(invoices: DataFrame) -> DataFrame:
+    """Number of invoices and sum of their totals per issue month, in one pass."""
+    return invoices.groupBy(month_key("date_issued").alias("month")).agg(
+        F.count(F.lit(1)).alias("invoices_count"), F.sum("total").cast(VALUE).alias("total_invoices")
+    )
+
+
+def issued_between_years(docs: DataFrame, years) -> DataFrame:
+    """Documents from the first to the last of ``years``; the date range reaches the scan."""
+    return docs.filter(F.col("date_issued").between(dt.date(min(years), 1, 1), dt.date(max(years), 12, 31)))
+
+
 def monthly_invoice_value(invoices: DataFrame) -> DataFrame:
     """invoice_value_per_month without the NULL month, for series and grids."""
     return invoice_value_per_month(invoices).filter(F.col("month").isNotNull())

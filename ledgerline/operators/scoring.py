@@ -1,14 +1,16 @@
 """Scoring open leads by how much their estimate history resembles customers'.
 
-Every stored client name with estimates is described by features of its
-estimates (how many, how much, how recent, over how long).  A logistic
-regression, trained with Spark ML on all such clients, learns which profiles
-ended up invoiced; the model then scores each open lead.  Training and scoring
-run on the executors; only model coefficients reach the driver.
+A lead is described by features of its estimates (how many, how much, how
+recent, over how long).  A logistic regression, trained with Spark ML, learns
+from the leads that were open a year before, as they looked on that day, which
+of them were invoiced since; the model then scores today's leads.  Training and
+scoring run on the executors; only model coefficients reach the driver.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -19,6 +21,9 @@ from pyspark.sql import functions as F
 from ledgerline.operators.names import stored_names
 from ledgerline.workspace import cut_lineage
 
+# How long a past lead had to become a customer.
+OUTCOME_DAYS = 365
+
 FEATURES = (
     "estimates_count",
     "log_estimates_count",
@@ -30,8 +35,8 @@ FEATURES = (
 )
 
 
-def estimate_profiles(clients: DataFrame, estimates: DataFrame, invoices: DataFrame, as_of) -> DataFrame:
-    """Per stored name with estimates: features and label (1 if it has an invoice)."""
+def estimate_profiles(clients: DataFrame, estimates: DataFrame, invoices: DataFrame, as_of: dt.date) -> DataFrame:
+    """Features of each stored name that has estimates and no invoice."""
     as_of = F.lit(as_of).cast("date")
     per_name = (
         estimates.filter(F.col("full_name").isNotNull())
@@ -53,10 +58,24 @@ def estimate_profiles(clients: DataFrame, estimates: DataFrame, invoices: DataFr
             "days_since_last", F.coalesce(F.datediff(as_of, F.col("last_estimate_date")), F.lit(3650)).cast("double")
         )
     )
-    invoiced = stored_names(invoices).withColumn("label", F.lit(1.0))
+    return per_name.join(stored_names(clients), "full_name", "left_semi").join(
+        stored_names(invoices), "full_name", "left_anti"
+    )
+
+
+def past_leads(
+    clients: DataFrame, estimates: DataFrame, invoices: DataFrame, as_of: dt.date, days: int = OUTCOME_DAYS
+) -> DataFrame:
+    """Leads open ``days`` before ``as_of``, as known then; label 1 if invoiced since, else 0.
+
+    Estimates without a date are left out, and names with an undated invoice too.
+    """
+    then, issued = as_of - dt.timedelta(days=days), F.col("date_issued")
+    earlier = invoices.filter(issued.isNull() | (issued <= then))
+    since = invoices.filter((issued > then) & (issued <= as_of))
     return (
-        per_name.join(stored_names(clients), "full_name", "left_semi")
-        .join(invoiced, "full_name", "left")
+        estimate_profiles(clients, estimates.filter(issued <= then), earlier, then)
+        .join(stored_names(since).withColumn("label", F.lit(1.0)), "full_name", "left")
         .fillna(0.0, ["label"])
     )
 
@@ -74,13 +93,18 @@ def score(model, profiles: DataFrame) -> DataFrame:
     )
 
 
-def lead_conversion_scores(clients: DataFrame, estimates: DataFrame, invoices: DataFrame, as_of) -> DataFrame:
-    """Each open lead with its estimate profile and a 0..1 chance of converting."""
+def lead_conversion_scores(
+    clients: DataFrame, estimates: DataFrame, invoices: DataFrame, as_of: dt.date
+) -> DataFrame:
+    """Each open lead with its estimate profile and a 0..1 chance of converting (NULL without past leads)."""
+    leads = estimate_profiles(clients, estimates, invoices, as_of)
     # The optimizer passes over the training rows many times; materialize them once.
-    profiles = cut_lineage(estimate_profiles(clients, estimates, invoices, as_of))
-    model = conversion_model().fit(profiles)
-    leads = profiles.filter(F.col("label") == 0.0)
-    return score(model, leads).select(
+    past = cut_lineage(past_leads(clients, estimates, invoices, as_of))
+    if past.isEmpty():
+        scored = leads.withColumn("conversion_score", F.lit(None).cast("double"))
+    else:
+        scored = score(conversion_model().fit(past), leads)
+    return scored.select(
         "full_name",
         F.col("estimates_count").cast("long").alias("estimates_count"),
         "last_estimate_date",

@@ -19,10 +19,12 @@ from ledgerline.plans import duckdb_sql as S
 from ledgerline.plans.defaults import AS_OF
 from ledgerline.sources.sinks import write_csv
 from ledgerline.sources.tables import CLIENT_STORE, ESTIMATES, INVOICES, read_table
-from ledgerline.workspace import new_run_dir
+from ledgerline.workspace import cut_lineage, new_run_dir
+
 
 def _write(df: DataFrame, out_dir: str, file_name: str) -> DataFrame:
-    """Write ``df`` as ``out_dir/file_name`` ordered by full_name, NULL last."""
+    """Write ``df`` as ``out_dir/file_name`` ordered by full_name, NULL last; the list, computed once."""
+    df = cut_lineage(df)
     write_csv(df, f"{out_dir}/{file_name}", [F.col("full_name").asc_nulls_last()])
     return df
 

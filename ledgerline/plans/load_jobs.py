@@ -105,9 +105,9 @@ def load_new_clients_month(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_estimates_month(spark: SparkSession, tables: str) -> DataFrame:
-    """Monthly load; the estimates appended."""
+    """Monthly load up to the estimates; the estimates appended."""
     store = month_store(spark, tables)
-    _run_month(spark, tables, store)
+    _run_month(spark, tables, store, stop_after="estimates")
     return store.read_appended("estimates", stored_schema("estimate"))
 
 

@@ -379,9 +379,11 @@ def prepare_documents_month(
     unnumbered = usable.filter(F.col(number).isNull())
     if loaded is not None:
         unnumbered = unnumbered.exceptAll(loaded.filter(F.col(number).isNull()).select(*columns))
+    # The history shrinks to the month's numbers while it is scanned; it is never shuffled.
+    repeated = stored_numbers.join(usable.select(number), number, "left_semi")
     accepted = (
         usable.filter(F.col(number).isNotNull())
-        .join(stored_numbers, number, "left_anti")
+        .join(repeated, number, "left_anti")
         .unionByName(unnumbered)
         .withColumns(run_stamps(run_date))
         .select(*[f.name for f in stored_schema(kind).fields])

@@ -19,7 +19,7 @@ from ledgerline.schemas import INVOICES as INVOICES_SCHEMA
 from ledgerline.sources.sinks import write_csv
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import CLIENT_STORE, ESTIMATES, INVOICES, read_table, table_path
-from ledgerline.workspace import new_run_dir
+from ledgerline.workspace import cut_lineage, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +102,10 @@ def _monthly_value(spark, tables):
 
 def invoice_value_grid(spark: SparkSession, tables: str) -> DataFrame:
     """Year-by-month invoiced value of the report years, cut off after the report date."""
-    return series.year_month_grid(_monthly_value(spark, tables), "total_invoices", REPORT_YEARS, REPORT_AS_OF)
+    invoices = reports.issued_between_years(_invoices(spark, tables), REPORT_YEARS)
+    return series.year_month_grid(
+        reports.monthly_invoice_value(invoices), "total_invoices", REPORT_YEARS, REPORT_AS_OF
+    )
 
 
 def invoice_value_by_year_pivot(spark: SparkSession, tables: str) -> DataFrame:
@@ -282,7 +285,7 @@ def sql_report_to(spark: SparkSession, tables: dict[str, DataFrame], sql: str, p
     return result
 
 
-# The saved report of the standard run: invoiced value per client, largest first.
+# The saved report of the standard run: invoices and invoiced value per client.
 SQL_REPORT_QUERY = """
 SELECT c.full_name, count(*) AS invoices_count, sum(i.total) AS total_invoiced
 FROM invoices i JOIN (SELECT DISTINCT full_name FROM clients) c ON i.full_name = c.full_name
@@ -314,18 +317,18 @@ def report_pack(
     report's grid.
     """
     by_month = [F.col("month").asc_nulls_last()]
-    joined = reports.clients_joined_per_month(clients)
-    est = reports.documents_per_month(estimates, "estimates_count")
-    inv = reports.documents_per_month(invoices, "invoices_count")
-    value = reports.invoice_value_per_month(invoices)
-    months = reports.client_value_per_month(invoices, clients)
+    # Each series feeds a file and a grid, so it is written once and read twice.
+    joined = cut_lineage(reports.clients_joined_per_month(clients))
+    est = cut_lineage(reports.documents_per_month(estimates, "estimates_count"))
+    totals = cut_lineage(reports.invoice_totals_per_month(invoices))
+    months = cut_lineage(reports.client_value_per_month(invoices, clients))
     top = reports.top_rows_overall(months, k, descending=True)
     bottom = reports.top_rows_overall(months.filter(F.col("total_value") > 0), k, descending=False)
     files = [
         ("clients_per_month.csv", joined, "clients_joined"),
         ("estimates_per_month.csv", est, "estimates_count"),
-        ("invoices_per_month.csv", inv, "invoices_count"),
-        ("sum_invoices_per_month.csv", value, "total_invoices"),
+        ("invoices_per_month.csv", totals.select("month", "invoices_count"), "invoices_count"),
+        ("sum_invoices_per_month.csv", totals.select("month", "total_invoices"), "total_invoices"),
     ]
     grids = []
     for file_name, df, col in files:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.identity import connected_labels
 from ledgerline.operators.approx import approx_distinct_per_month, approx_quantiles_per_year, heavy_names
 from ledgerline.operators.identity import identity_clusters
-from ledgerline.operators.scoring import conversion_model, estimate_profiles, score
+from ledgerline.operators.scoring import conversion_model, past_leads, score
 from ledgerline.plans.defaults import AS_OF
 from ledgerline.sources.tables import read_table
 
@@ -144,7 +144,7 @@ def test_lead_scores_beat_chance_on_held_out_clients(spark, sf001):
     clients = read_table(spark, tables, "client_store")
     estimates = read_table(spark, tables, "estimates")
     invoices = read_table(spark, tables, "invoices")
-    profiles = estimate_profiles(clients, estimates, invoices, AS_OF)
+    profiles = past_leads(clients, estimates, invoices, AS_OF)
     bucket = F.abs(F.hash("full_name")) % 5
     train, test = profiles.filter(bucket != 0), profiles.filter(bucket == 0)
     scored = score(conversion_model().fit(train), test).select("label", "conversion_score").collect()
