@@ -35,6 +35,8 @@ START_HASH = np.uint64(0x9E3779B97F4A7C15)
 N_BUCKETS = 40
 # Ratios of estimates are told apart to this fraction of a factor e when weights are learned.
 RATIO_STEPS = 4
+# More than the steps between the least and the largest ratio.
+RATIO_SPAN = 1 << 12
 LEAST_WEIGHT = 1e-6
 
 
@@ -177,14 +179,14 @@ def _ratio_counts(batches: Iterator[pd.DataFrame], n_tokens: int, n_types: int)
             pair = counts[block.pair] - block.own_counts(block.pair)
             # A context occurs once in its own text for each of the pairs it begins there.
             before = counts[block.before] - block.own_counts(block.before)
-            learned = pd.DataFrame(
-                {
-                    "bucket": _buckets(np.maximum(before, 0)),
-                    "after": steps(np.where(before > 0, np.minimum(pair / np.maximum(before, 1), 1), 0)),
-                    "alone": steps(word / np.maximum(n_tokens - text_tokens, 1)),
-                }
-            )[block.learns]
-            yield learned.value_counts().rename("n").reset_index()
+            after = steps(np.where(before > 0, np.minimum(pair / np.maximum(before, 1), 1), 0))
+            alone = steps(word / np.maximum(n_tokens - text_tokens, 1))
+            # All three in one number, which takes far less memory to count than rows do.
+            learned = (_buckets(np.maximum(before, 0)) * RATIO_SPAN + after + 1000) * RATIO_SPAN + alone + 1000
+            found, n = np.unique(learned[block.learns], return_counts=True)
+            found, alone = np.divmod(found, RATIO_SPAN)
+            bucket, after = np.divmod(found, RATIO_SPAN)
+            yield pd.DataFrame({"bucket": bucket, "after": after - 1000, "alone": alone - 1000, "n": n})
 
 
 def learned_weights(ratios: pd.DataFrame, rounds: int = 100) -> np.ndarray:
