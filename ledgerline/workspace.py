@@ -80,7 +80,7 @@ def write_cut(df: DataFrame) -> tuple[DataFrame, str]:
     """Write ``df`` as Parquet in the shared checkpoint folder; the table read back and its folder."""
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerline-cuts/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
