@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,12 +42,15 @@ LEAST_WEIGHT = 1e-6
 
 
 def planes(numbers: np.ndarray) -> bytes:
-    """Numbers with their first bytes side by side, then their second ones, which compresses well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Numbers compressed, with their first bytes side by side, then their second ones.
+
+    Many blocks may travel to a Python worker at once, so they are small there already.
+    """
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
 
 
 def from_planes(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
 
 
 def packed(ascending: np.ndarray) -> bytes:
@@ -121,7 +125,8 @@ def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _model(blocks: DataFrame) -> tuple[DataFrame, int, int]:
     """Blocks with the counts they asked for; training tokens and distinct ones."""
-    n_parts = (blocks.agg(F.sum(F.octet_length("tokens"))).head()[0] or 0) // (4 * PART_TOKENS) + 1
+    n_tokens = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, n: total + n)
+    n_parts = (blocks.agg(F.sum(n_tokens)).head()[0] or 0) // PART_TOKENS + 1
 
     def asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
