@@ -1,15 +1,17 @@
-"""Removing passages of several lines that repeat across documents.
-
-A rolling hash over the hashes of neighbouring lines chooses boundaries that
-depend on the lines around them only, so a passage is cut alike wherever it
-stands.  Boundaries that occur in several documents propose repeats.  The chunks
-of lines on both sides are then compared as text with those of the first
-document that has the boundary, and what is equal goes.
+"""Removing passages that repeat across documents.
+
+A passage is cut into stretches: from every line the fewest lines forth, and the
+fewest lines back, that have enough words.  Each line of a long enough passage
+lies in a stretch that is within the passage, so a line repeats exactly if one
+of its stretches stands in an earlier document.  A rolling hash over the hashes
+of lines proposes equal stretches; they are then compared as text with the
+first document that has them, and what is equal goes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -20,69 +22,51 @@ from pyspark.sql.functions import pandas_udf
 from ledgerline.llm.text import whole
 from ledgerline.workspace import cut_lineage
 
-# A boundary is the smallest hash of two neighbouring gaps.  A line this long is
-# cut off on both sides, so that a passage of two long lines has a boundary too.
-LONG_LINE_WORDS = 25
-
-
-def boundaries(lines: list[str]) -> list[tuple[int, int]]:
-    """(position, hash) of each boundary: a position p lies before line p.
-
-    Of any two neighbouring gaps one is a boundary at least, so every repeated
-    run of three lines contains one; hashes cover the two lines around a gap.
-    """
-    hashes = [xxhash.xxh64_intdigest(x.encode("utf-8", "surrogatepass")) for x in lines]
-    gaps = [xxhash.xxh64_intdigest(b"%d %d" % pair) for pair in zip(hashes, hashes[1:])]
-    long = [len(x.split()) >= LONG_LINE_WORDS for x in lines]
-    last = len(gaps) - 1
-    return [
-        (i + 1, g - (1 << 63))
-        for i, g in enumerate(gaps)
-        if long[i] or long[i + 1] or (i > 0 and g <= gaps[i - 1]) or (i < last and g <= gaps[i + 1]) or last == 0
-    ]
-
-
-def around(lines: list[str], positions: list[int], at: int) -> tuple[list[str], list[str]]:
-    """The chunks of lines before and after a boundary, up to the boundaries next to it but one."""
-    i = positions.index(at)
-    start = positions[i - 2] if i > 1 else 0
-    end = positions[i + 2] if i + 2 < len(positions) else len(lines)
-    return lines[start:at], lines[at:end]
-
-
-def equal_length(a: Iterator[str], b: Iterator[str]) -> int:
-    n = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        n += 1
-    return n
-
-
-def without_repeats(text: str, repeats: list, min_words: int) -> str:
-    """The text less its lines that equal those around a boundary of another document.
-
-    ``repeats`` has a position and the other document's lines before and after
-    it.  Only runs of equal lines with at least ``min_words`` words go.
-    """
+# The rolling hash is a polynomial in BASE modulo a prime that fits a long.
+PRIME = (1 << 61) - 1
+BASE = 0x1F3D5B79A2C4E687
+
+
+def stretches(lines: list[str], min_words: int) -> list[tuple[int, int, int]]:
+    """(start, end, hash) of the shortest runs of lines with ``min_words`` words from and up to every line."""
+    n = len(lines)
+    words = list(accumulate((len(x.split()) for x in lines), initial=0))
+    ends = ((i, bisect_left(words, words[i] + min_words, i + 1)) for i in range(n))
+    starts = ((bisect_right(words, words[j] - min_words, 0, j) - 1, j) for j in range(1, n + 1))
+    runs = {(i, j) for i, j in ends if j <= n} | {(i, j) for i, j in starts if i >= 0}
+    if not runs:
+        return []
+    hashes = (xxhash.xxh64_intdigest(x.encode("utf-8", "surrogatepass")) for x in lines)
+    rolled = list(accumulate(hashes, lambda a, h: (a * BASE + h) % PRIME, initial=0))
+    powers = list(accumulate(range(max(j - i for i, j in runs)), lambda p, _: p * BASE % PRIME, initial=1))
+    return [(i, j, (rolled[j] - rolled[i] * powers[j - i]) % PRIME) for i, j in sorted(runs)]
+
+
+def covering(runs: list) -> list:
+    """The fewest of the runs that cover the same lines as all of them."""
+    runs = sorted(runs, key=lambda r: r["start"])
+    chosen, i, reach = [], 0, 0  # lines before reach are done
+    while i < len(runs):
+        reach = max(reach, runs[i]["start"])
+        best = runs[i]
+        while i < len(runs) and runs[i]["start"] <= reach:
+            best = max(best, runs[i], key=lambda r: r["end"])
+            i += 1
+        if best["end"] > reach:
+            chosen.append(best)
+            reach = best["end"]
+    return chosen
+
+
+def without_repeats(text: str, repeats: list) -> str:
+    """The text less its runs of lines that equal the other document's ``passage``."""
     lines = text.split("\n")
     gone = [False] * len(lines)
     for r in repeats:
-        at, before, after = r["position"], list(r["before"]), list(r["after"])
-        back = equal_length(reversed(lines[:at]), reversed(before))
-        forth = equal_length(iter(lines[at : at + len(after)]), iter(after))
-        if back and forth:
-            gone[at - back : at + forth] = [True] * (back + forth)
-    kept, run = [], []
-    for line, repeated in zip([*lines, ""], [*gone, False]):
-        if repeated:
-            run.append(line)
-        else:
-            if sum(len(x.split()) for x in run) < min_words:
-                kept += run
-            run = []
-            kept.append(line)
-    return "\n".join(kept[:-1])
+        start, end = r["start"], r["end"]
+        if "\n".join(lines[start:end]) == r["passage"]:
+            gone[start:end] = [True] * (end - start)
+    return "\n".join(line for line, repeated in zip(lines, gone) if not repeated)
 
 
 def without_repeated_passages(
@@ -90,10 +74,11 @@ def without_repeated_passages(
 ) -> DataFrame:
     """The documents, their texts without passages that an earlier document has.
 
-    A passage is a run of two or more whole lines with at least ``min_words``
-    words.  The document with the smallest id keeps it (null ids come last,
-    then the first row read).  All rows and columns stay, also where nothing is left of
-    a text; a null text stays null.  Repeats within one document stay.
+    A passage is a run of whole lines, or a single one, with at least ``min_words``
+    words, all of it in one earlier document.  The document with the smallest id
+    keeps it (null ids come last, then the first row read).  All rows and columns
+    stay, also where nothing is left of a text; a null text stays null.  Repeats
+    within one document stay.
     """
     rows = cut_lineage(
         docs.select(
@@ -106,48 +91,64 @@ def without_repeated_passages(
         )
     )
     body = whole(F.col(f"doc.`{text_col}`"))
+    run = "struct<start:int,end:int,hash:long>"
 
-    @pandas_udf("array<struct<position:int,hash:long>>")
+    @pandas_udf(f"array<{run}>")
     def cuts(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"position": p, "hash": h} for p, h in boundaries(t.split("\n"))] for t in texts])
+        return pd.Series(
+            [[{"start": i, "end": j, "hash": h} for i, j, h in stretches(t.split("\n"), min_words)] for t in texts]
+        )
 
     found = cut_lineage(rows.select("rank", F.inline(cuts(body))))
-    # The first document of every boundary that several documents have.
+    # The first document of every stretch that several documents have.
     first = cut_lineage(
         found.groupBy("hash")
-        .agg(F.min(F.struct("rank", "position")).alias("first"), F.max("rank").alias("last"))
+        .agg(F.min(F.struct("rank", "start", "end")).alias("first"), F.max("rank").alias("last"))
         .where("first.rank != last")
-        .select("hash", "first.rank", "first.position")
+        .select("hash", F.col("first.rank.row_no").alias("first_row"), "first.start", "first.end")
     )
 
-    @pandas_udf("array<struct<hash:long,before:array<string>,after:array<string>>>")
-    def chunks(texts: pd.Series, wanted: pd.Series) -> pd.Series:
+    @pandas_udf(f"array<{run}>")
+    def cover(runs: pd.Series) -> pd.Series:
+        return pd.Series([covering(r) for r in runs])
+
+    # Stretches overlap; texts are fetched only for as many as cover the repeated lines.
+    repeated = cut_lineage(
+        found.select("hash", F.col("rank.row_no").alias("row_no"), "start", "end")
+        .join(first.select("hash", "first_row"), "hash")
+        .where("row_no != first_row")
+        .groupBy("row_no")
+        .agg(F.collect_list(F.struct("start", "end", "hash")).alias("runs"))
+        .select("row_no", F.inline(cover("runs")))
+    )
+
+    @pandas_udf("array<struct<hash:long,passage:string>>")
+    def passages(texts: pd.Series, wanted: pd.Series) -> pd.Series:
         def of(text: str, items) -> list[dict]:
             lines = text.split("\n")
-            positions = [p for p, _ in boundaries(lines)]
-            sides = ((w["hash"], *around(lines, positions, w["position"])) for w in items)
-            return [{"hash": h, "before": before, "after": after} for h, before, after in sides]
+            return [{"hash": w["hash"], "passage": "\n".join(lines[w["start"] : w["end"]])} for w in items]
 
         return pd.Series([of(t, items) for t, items in zip(texts, wanted)])
 
-    wanted = first.groupBy("rank.row_no").agg(F.collect_list(F.struct("hash", "position")).alias("wanted"))
+    wanted = (
+        first.join(repeated.select("hash").distinct(), "hash")
+        .groupBy(F.col("first_row").alias("row_no"))
+        .agg(F.collect_list(F.struct("hash", "start", "end")).alias("wanted"))
+    )
     sources = cut_lineage(
-        rows.select("rank.row_no", body.alias("text")).join(wanted, "row_no").select(F.inline(chunks("text", "wanted")))
+        rows.select("rank.row_no", body.alias("text"))
+        .join(wanted, "row_no")
+        .select(F.inline(passages("text", "wanted")))
     )
     repeats = (
-        found.join(first.select("hash", F.col("rank").alias("first_rank")), "hash")
-        .where("rank != first_rank")
-        .select("hash", "rank.row_no", "position")
-        .join(sources, "hash")
+        repeated.join(sources, "hash")
         .groupBy("row_no")
-        .agg(F.collect_list(F.struct("position", "before", "after")).alias("repeats"))
+        .agg(F.collect_list(F.struct("start", "end", "passage")).alias("repeats"))
     )
 
     @pandas_udf("string")
     def cleaned(texts: pd.Series, repeats: pd.Series) -> pd.Series:
-        return pd.Series(
-            [t if r is None else without_repeats(t, r, min_words) for t, r in zip(texts, repeats)], dtype=object
-        )
+        return pd.Series([t if r is None else without_repeats(t, r) for t, r in zip(texts, repeats)], dtype=object)
 
     # Spark repeats a deterministic function in filters on its result.
     once = cleaned.asNondeterministic()

@@ -135,6 +135,14 @@ def test_repeated_passages_go_but_once(spark, docs, empty):
     assert line_dedup.without_repeated_passages(empty).count() == 0
 
 
+def test_a_repeated_passage_of_one_line_goes(spark):
+    line = prose(31, 60)
+    texts = [f"{prose(32, 9)}\n{line}\n{prose(33, 9)}", f"{prose(34, 9)}\n{line}\n{prose(35, 9)}", line]
+    df = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(df).collect()}
+    assert got == {0: texts[0], 1: f"{prose(34, 9)}\n{prose(35, 9)}", 2: ""}
+
+
 def test_mixture_follows_weights_and_capacity(spark, empty):
     table = [(i, "w " * 10, "en" if i < 900 else "de", "") for i in range(1000)]
     df = spark.createDataFrame(table, SCHEMA)
