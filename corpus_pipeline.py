@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.line_dedup import without_repeated_passages
-from ledgerline.llm.packing import packed_sequences
 from ledgerline.llm.quality_rules import good_documents
-from ledgerline.llm.queries import mixture, n_words
+from ledgerline.llm.queries import mixture, packed
 from ledgerline.llm.simhash import distinct_documents
 from ledgerline.sources.tables import read_table
 from ledgerline.workspace import cut_lineage
@@ -38,7 +37,7 @@ def source_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every document in training sequences."""
-    return packed_sequences(docs, "doc_id", n_words())
+    return packed(docs)
 
 
 STAGES = [

@@ -32,6 +32,12 @@ def n_words(text_col: str = "text") -> Column:
     return F.size(words_of(F.col(text_col))).cast("long")
 
 
+def tokens_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Id, bytes and tokens of every document by the tokenizer that training uses."""
+    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
+    return token_count.token_counts(docs, vocabulary)
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for each text, over all documents."""
     return exact_dedup.duplicate_groups(read_table(spark, folder, "documents"))
@@ -82,9 +88,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.without_repeated_passages(read_table(spark, folder, "documents"))
 
 
+def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents packed by their tokens, since a sequence's length is stated in tokens."""
+    return packing.packed_sequences(tokens_of(docs, tokenizer_dir), "doc_id", F.col("n_tokens"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and position of every piece of every document."""
-    return packing.packed_sequences(read_table(spark, folder, "documents"), "doc_id", n_words())
+    return packed(read_table(spark, folder, "documents"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,8 +106,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every document, and whether they exceed a training sequence."""
-    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
-    counts = token_count.token_counts(read_table(spark, folder, "documents"), vocabulary)
+    counts = tokens_of(read_table(spark, folder, "documents"), tokenizer_dir)
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 

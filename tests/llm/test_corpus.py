@@ -12,6 +12,7 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from ledgerline.llm import (
     mixing,
     packing,
     quality_rules,
+    queries,
     simhash,
     token_count,
     warc,
@@ -170,6 +172,16 @@ def test_packing_places_every_token_once(docs, empty, rows):
     assert packing.packed_sequences(empty, "doc_id", words).count() == 0
 
 
+def test_sequences_are_filled_by_tokens(spark, scratch_dir):
+    texts = ["unbroken" * 2000, prose(5, 700), None]
+    df = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    df.write.parquet(f"{scratch_dir}/documents.parquet")
+    tokens = {r.doc_id: r.n_tokens for r in queries.document_tokens(spark, scratch_dir).collect()}
+    assert tokens[0] > 1000
+    for pieces in (queries.packed_documents(spark, scratch_dir), corpus_pipeline.sequences(spark, df, scratch_dir)):
+        assert {r.doc_id: r.n for r in pieces.groupBy("doc_id").agg(F.sum("n_tokens").alias("n")).collect()} == tokens
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark, docs, empty):
     order = {w: random.Random(w).sample(WORDS, 3) for w in WORDS}
 
