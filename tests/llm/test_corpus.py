@@ -145,6 +145,37 @@ def test_a_repeated_passage_of_one_line_goes(spark):
     assert got == {0: texts[0], 1: f"{prose(34, 9)}\n{prose(35, 9)}", 2: ""}
 
 
+def test_known_short_lines_are_no_repeated_passage(spark):
+    lines = [prose(300 + i, 10) for i in range(10)]
+    texts = [*("\n".join(pair) for pair in zip(lines, lines[1:])), "\n".join(lines)]
+    df = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_passages(df).collect()} == dict(enumerate(texts))
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    pick = random.Random(8)
+    common = ["", *(prose(400 + i, pick.randint(1, 25)) for i in range(11))]
+    texts = [pick.choices(common, k=pick.randint(1, 12)) for _ in range(60)]
+
+    def kept(n: int) -> list[str]:
+        lines, gone = texts[n], set()
+        for other in texts[:n]:
+            for i in range(len(lines)):
+                for j in range(len(other)):
+                    k = 0
+                    while i + k < len(lines) and j + k < len(other) and lines[i + k] == other[j + k]:
+                        k += 1
+                    if sum(len(x.split()) for x in lines[i : i + k]) >= 40:
+                        gone |= set(range(i, i + k))
+        return [x for i, x in enumerate(lines) if i not in gone]
+
+    df = spark.createDataFrame([(i, "\n".join(t), "en", "") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(df, min_words=40).collect()}
+    want = {n: "\n".join(kept(n)) for n in range(len(texts))}
+    assert got == want
+    assert 0 < sum(want[n] != "\n".join(t) for n, t in enumerate(texts)) < len(texts)
+
+
 def test_mixture_follows_weights_and_capacity(spark, empty):
     table = [(i, "w " * 10, "en" if i < 900 else "de", "") for i in range(1000)]
     df = spark.createDataFrame(table, SCHEMA)
