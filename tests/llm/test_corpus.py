@@ -176,6 +176,15 @@ def test_repeated_lines_equal_brute_force(spark):
     assert 0 < sum(want[n] != "\n".join(t) for n, t in enumerate(texts)) < len(texts)
 
 
+def test_a_passage_goes_though_an_earlier_document_has_its_start(spark):
+    a, b, c = (prose(40 + i, 18) for i in range(3))
+    first, last = prose(43, 9), prose(44, 9)
+    texts = [f"{a}\n{b}", f"{a}\n{b}\n{c}", f"{first}\n{a}\n{b}\n{c}\n{last}"]
+    df = spark.createDataFrame([(i, t, "en", "") for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_passages(df).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: f"{first}\n{last}"}
+
+
 def test_mixture_follows_weights_and_capacity(spark, empty):
     table = [(i, "w " * 10, "en" if i < 900 else "de", "") for i in range(1000)]
     df = spark.createDataFrame(table, SCHEMA)
