@@ -221,13 +221,14 @@ def text_scores(
     and ``score``.  A null text counts as empty, a null ``held_out`` as false;
     repeated rows stay.  Without training texts every token gets the uniform share.
     """
+    kind = docs.select(F.col(id_col)).schema[0].dataType
+    # Ids pass through pandas as text, which keeps large numbers exact beside missing ones.
     rows = docs.select(
-        F.col(id_col).alias("id"),
+        F.col(id_col).cast("string").alias("id"),
         (~F.coalesce(held_out, F.lit(False))).alias("learns"),
         whole(F.col(text_col)).alias("text"),
     )
-    kind = rows.schema["id"].dataType.simpleString()
-    schema = f"block string, ids array<{kind}>, learns array<boolean>, lengths array<int>, tokens binary, words binary"
+    schema = "block string, ids array<string>, learns array<boolean>, lengths array<int>, tokens binary, words binary"
     blocks, n_tokens, n_types = _model(cut_lineage(rows.mapInPandas(encoded, schema)))
     # At most one row per class and pair of rounded ratios, whatever the size of the corpus.
     ratios = (
@@ -262,5 +263,5 @@ def text_scores(
                     }
                 )
 
-    schema = f"id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.mapInPandas(scored, schema).withColumnRenamed("id", id_col)
+    schema = "id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return blocks.mapInPandas(scored, schema).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)

@@ -80,7 +80,9 @@ def packed_sequences(
     piece, so every row appears; repeated and null ids are packed like others.
     """
     longest = max(lengths)
-    counted = docs.select(F.col(id_col).alias("id"), F.greatest(F.coalesce(tokens.cast("long"), F.lit(0)), F.lit(0)).alias("size"))
+    kind = docs.select(F.col(id_col)).schema[0].dataType
+    # Ids pass through pandas as text, which keeps large numbers exact beside missing ones.
+    counted = docs.select(F.col(id_col).cast("string").alias("id"), F.greatest(F.coalesce(tokens.cast("long"), F.lit(0)), F.lit(0)).alias("size"))
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest))
     pieces = cut_lineage(
         counted.select("id", "size", F.explode(starts).alias("start")).select(
@@ -99,8 +101,7 @@ def packed_sequences(
         rows["sequence_id"] = rows["shard"].astype(str) + "-" + rows["sequence"].astype(str)
         return rows[["id", "start", "n_tokens", "sequence_id", "position", "sequence_length"]]
 
-    kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
-    schema = f"id {kind}, start long, n_tokens long, sequence_id string, position long, sequence_length long"
+    schema = "id string, start long, n_tokens long, sequence_id string, position long, sequence_length long"
     packed_rest = rest.withColumn("shard", shard).groupBy("shard").applyInPandas(pack, schema)
     alone = pieces.where(full).select(
         "id",
@@ -110,4 +111,4 @@ def packed_sequences(
         F.lit(0).cast("long").alias("position"),
         F.lit(longest).cast("long").alias("sequence_length"),
     )
-    return packed_rest.unionByName(alone).withColumnRenamed("id", id_col)
+    return packed_rest.unionByName(alone).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)

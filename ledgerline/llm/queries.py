@@ -8,8 +8,22 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import exact_dedup, line_dedup, lm_scores, mixing, packing, quality_rules, simhash, token_count, warc
+from ledgerline.llm import (
+    centroids,
+    exact_dedup,
+    languages,
+    line_dedup,
+    lm_scores,
+    mixing,
+    packing,
+    quality_rules,
+    simhash,
+    token_count,
+    warc,
+    whitening,
+)
 from ledgerline.llm.text import words_of
+from ledgerline.llm.token_length import token_length
 from ledgerline.sources.tables import read_table
 from ledgerline.workspace import new_run_dir
 
@@ -22,7 +36,9 @@ MIXTURE_WEIGHTS = {
 }
 LONG_DOCUMENT_WORDS = 1000
 
+# One vocabulary, in the form that each tokenizer library reads.
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 SEQUENCE_TOKENS = 1024
 
 CAPTURE_DATE = "2025-12-31T00:00:00Z"
@@ -90,7 +106,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents packed by their tokens, since a sequence's length is stated in tokens."""
-    return packing.packed_sequences(tokens_of(docs, tokenizer_dir), "doc_id", F.col("n_tokens"))
+    ranks = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE).read_bytes()
+    return packing.packed_sequences(docs, "doc_id", token_length(docs.sparkSession, F.col("text"), ranks))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,6 +127,27 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of them, by checksum of the id, is never learned from."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = languages.learned_languages(docs.where(~held_out), "lang", sample_by="doc_id")
+    found = languages.document_languages(docs, model).select("doc.doc_id", "lang_pred", "score", F.size("spans").alias("n_spans"))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_spans")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four main components of every embedding, whitened."""
+    return whitening.whitened_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding; centroids start at vectors in random but fixed order."""
+    order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    clusters = centroids.clustered_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", order)
+    return clusters.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives and list what the archives hold."""
     archive = new_run_dir(spark, "page-archive")

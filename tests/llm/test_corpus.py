@@ -27,6 +27,7 @@ from ledgerline.llm import (
     queries,
     simhash,
     token_count,
+    token_length,
     warc,
 )
 
@@ -239,6 +240,13 @@ def test_language_model_beats_single_words_on_held_out_texts(spark, docs, empty)
     assert lm_scores.text_scores(empty, F.lit(False)).count() == 0
 
 
+def test_large_ids_stay_exact_beside_missing_ones(spark):
+    ids = [2**60 + 1, None, 3]
+    df = spark.createDataFrame([(i, "a b", "en", "") for i in ids], SCHEMA).coalesce(1)
+    for got in (packing.packed_sequences(df, "doc_id", F.lit(2)), lm_scores.text_scores(df, F.lit(False))):
+        assert {r.doc_id for r in got.collect()} == set(ids)
+
+
 def test_token_counts_equal_the_tokenizer(spark, docs, empty, rows):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -255,6 +263,9 @@ def test_token_counts_equal_the_tokenizer(spark, docs, empty, rows):
     want = Counter((i, len(library.encode(t or "", add_special_tokens=False).ids)) for i, t, *_ in table)
     assert Counter((r.doc_id, r.n_tokens) for r in got) == want
     assert token_count.token_counts(empty, vocabulary).count() == 0
+    with open(path.replace(".json", ".tiktoken"), "rb") as f:
+        length = token_length.measure(f.read())
+    assert Counter((i, length(t or "")) for i, t, *_ in table) == want
 
 
 def test_archive_round_trip(spark, scratch_dir):
