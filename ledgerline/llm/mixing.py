@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from ledgerline.llm.text import whole
 from ledgerline.workspace import cut_lineage
 
-# Orders are positive 63-bit numbers; their top 12 bits name one of 4096 ranges.
+# Places are positive 63-bit numbers.  Their top 12 bits name one of 4096 ranges;
+# the last 20 set rows with the same id apart.
 RANGE_SHIFT = 51
+ROW_BITS = 20
 
 
 def mixed_documents(
@@ -32,7 +34,7 @@ def mixed_documents(
     max_epochs: int = 4,
     alpha: float = 0.7,
     seed: int = 1,
-    text_col: str = "text",
+    id_col: str = "doc_id",
 ) -> DataFrame:
     """Every document with its path in the tree and the number of copies to train on.
 
@@ -42,23 +44,24 @@ def mixed_documents(
     mixture is as large as the input.
 
     Returns ``doc`` (the whole input row), ``path`` (one text per level, a null
-    as empty), ``n_tokens`` and ``copies`` (0: left out).  Rows that are equal in every column
-    share their place in the order.  A budget is never exceeded by a leaf; it
-    may fall short by less than one document.  No documents give no rows.
+    as empty), ``n_tokens`` and ``copies`` (0: left out).  The order of an epoch depends on ``seed`` and the
+    id; rows with equal or missing ids are told apart by where they stand in
+    ``docs``, which should be a stored table, as it is read twice.  A budget is never
+    exceeded by a leaf; it may fall short by less than one document.  No documents give no rows.
     """
     path = F.array(*(whole(level) for level in levels.values()))
     keyed = docs.select(
         F.struct("*").alias("doc"),
         path.alias("path"),
         F.greatest(F.coalesce(tokens.cast("long"), F.lit(0)), F.lit(0)).alias("n_tokens"),
-        F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c in docs.columns if c != text_col), F.col(text_col)).alias("key"),
+        F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"),
+        F.monotonically_increasing_id().alias("row_no"),
     )
-    slim = cut_lineage(keyed.select("path", "n_tokens", "key"))
+    slim = cut_lineage(keyed.select("path", "n_tokens", "key", "row_no"))
     leaves = slim.groupBy("path").agg(F.sum("n_tokens").alias("tokens"))
     budgets = leaf_budgets(leaves, len(levels), weights, budget_tokens, max_epochs, alpha)
     cuts = cut_lineage(_epoch_cuts(slim, budgets))
-    order = _order(F.col("epochs"), F.col("key"))
-    copies = F.col("epochs") + F.when(order <= F.col("last_order"), 1).otherwise(0)
+    copies = F.col("epochs") + F.when(_place() <= F.col("last_place"), 1).otherwise(0)
     return keyed.join(cuts, "path").select("doc", "path", "n_tokens", copies.cast("int").alias("copies"))
 
 
@@ -73,21 +76,34 @@ def leaf_budgets(
     """Tokens granted to each leaf; one row per leaf goes in and comes out."""
     spark = leaves.sparkSession
     stated = spark.createDataFrame([(list(k), float(v)) for k, v in weights.items()], "node array<string>, stated double")
-    total = F.sum("tokens").cast("double") if budget_tokens is None else F.lit(float(budget_tokens))
-    granted = leaves.agg(total.alias("granted")).select(F.array().cast("array<string>").alias("node"), "granted")
-    for level in range(1, depth + 1):
-        nodes = (
-            leaves.groupBy(F.slice("path", 1, level).alias("node"))
-            .agg(F.sum("tokens").alias("tokens"))
-            .join(F.broadcast(stated), "node", "left")
-            .withColumn("parent", F.slice("node", 1, level - 1))
-            .join(granted.withColumnRenamed("node", "parent"), "parent")
-        )
-        granted = _shared(nodes, max_epochs, alpha).select("node", "granted")
+    nodes = leaves.select(
+        F.col("path").alias("node"), "tokens", (F.col("tokens") * F.lit(float(max_epochs))).alias("capacity")
+    )
+    tree = []
+    for level in range(depth, 0, -1):
+        parent = F.slice("node", 1, level - 1).alias("parent")
+        nodes = cut_lineage(_weighted(nodes.join(F.broadcast(stated), "node", "left").select("*", parent), alpha))
+        tree.append(nodes)
+        # A child without weight gets nothing, so its documents are no capacity of the parent's.
+        usable = F.sum(F.when(F.col("weight") > 0, F.col("capacity")).otherwise(0.0)).alias("capacity")
+        nodes = nodes.groupBy(F.col("parent").alias("node")).agg(F.sum("tokens").alias("tokens"), usable)
+    total = F.col("tokens").cast("double") if budget_tokens is None else F.lit(float(budget_tokens))
+    granted = nodes.select("node", total.alias("granted"))
+    for nodes in reversed(tree):
+        granted = _shared(nodes.join(granted.withColumnRenamed("node", "parent"), "parent"))
     return leaves.join(granted.withColumnRenamed("node", "path"), "path")
 
 
-def _shared(nodes: DataFrame, max_epochs: int, alpha: float) -> DataFrame:
+def _weighted(nodes: DataFrame, alpha: float) -> DataFrame:
+    """Each node's share of its parent: as stated, else what is left by size."""
+    siblings = Window.partitionBy("parent")
+    size = F.when(F.col("stated").isNull(), F.pow(F.col("tokens").cast("double"), F.lit(alpha))).otherwise(0.0)
+    left = F.greatest(1 - F.coalesce(F.sum("stated").over(siblings), F.lit(0.0)), F.lit(0.0))
+    weight = F.coalesce("stated", left * F.try_divide(size, F.sum(size).over(siblings)), F.lit(0.0))
+    return nodes.withColumn("weight", weight).drop("stated")
+
+
+def _shared(nodes: DataFrame) -> DataFrame:
     """Share each parent's budget among its children, none above its capacity.
 
     Children are taken in the order in which a rising common level fills them.
@@ -95,10 +111,6 @@ def _shared(nodes: DataFrame, max_epochs: int, alpha: float) -> DataFrame:
     and falls afterwards, so its maximum is the one that uses up the budget.
     """
     siblings = Window.partitionBy("parent")
-    size = F.when(F.col("stated").isNull(), F.pow(F.col("tokens").cast("double"), F.lit(alpha))).otherwise(0.0)
-    left = F.greatest(1 - F.coalesce(F.sum("stated").over(siblings), F.lit(0.0)), F.lit(0.0))
-    weight = F.coalesce("stated", left * F.try_divide(size, F.sum(size).over(siblings)), F.lit(0.0))
-    nodes = nodes.withColumn("weight", weight).withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs)))
     filling = siblings.orderBy(F.try_divide("capacity", "weight").asc_nulls_last(), "node")
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
     onward = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
@@ -107,12 +119,13 @@ def _shared(nodes: DataFrame, max_epochs: int, alpha: float) -> DataFrame:
     )
     nodes = nodes.withColumn("level", level)
     share = F.col("weight") * F.coalesce(F.max("level").over(siblings), F.lit(0.0))
-    return nodes.withColumn("granted", F.greatest(F.least("capacity", share), F.lit(0.0)))
+    return nodes.select("node", F.greatest(F.least("capacity", share), F.lit(0.0)).alias("granted"))
 
 
-def _order(epoch: Column, key: Column) -> Column:
-    """A document's place in the random order of an epoch."""
-    return F.shiftrightunsigned(F.xxhash64(epoch, key), 1)
+def _place() -> Column:
+    """A document's place in the random order of the epoch after the whole ones."""
+    by_id = F.shiftrightunsigned(F.xxhash64("epochs", "key"), ROW_BITS + 1)
+    return F.shiftleft(by_id, ROW_BITS) + F.pmod(F.xxhash64("epochs", "row_no"), F.lit(1 << ROW_BITS))
 
 
 def _epoch_cuts(slim: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -126,7 +139,7 @@ def _epoch_cuts(slim: DataFrame, budgets: DataFrame) -> DataFrame:
             "path", "epochs", (F.col("granted") - F.col("epochs") * F.col("tokens")).alias("rest")
         )
     )
-    placed = slim.join(plan, "path").withColumn("place", _order(F.col("epochs"), F.col("key")))
+    placed = slim.join(plan, "path").withColumn("place", _place())
     placed = placed.withColumn("range", F.shiftright("place", RANGE_SHIFT))
     ranges = placed.groupBy("path", "range").agg(F.sum("n_tokens").alias("in_range"))
     up_to = F.sum("in_range").over(Window.partitionBy("path").orderBy("range"))
@@ -141,6 +154,8 @@ def _epoch_cuts(slim: DataFrame, budgets: DataFrame) -> DataFrame:
     taken = F.col("before") + F.sum("n_tokens").over(Window.partitionBy("path").orderBy("place"))
     last = (
         placed.join(ends, ["path", "range"])
+        .groupBy("path", "before", "rest", "place")
+        .agg(F.sum("n_tokens").alias("n_tokens"))
         .withColumn("taken", taken)
         .where("taken <= rest")
         .groupBy("path")
@@ -151,5 +166,5 @@ def _epoch_cuts(slim: DataFrame, budgets: DataFrame) -> DataFrame:
     return (
         plan.join(ends, "path", "left")
         .join(last, "path", "left")
-        .select("path", "epochs", F.coalesce("last", before_range, F.lit(-1)).alias("last_order"))
+        .select("path", "epochs", F.coalesce("last", before_range, F.lit(-1)).alias("last_place"))
     )

@@ -76,10 +76,15 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture(docs: DataFrame) -> DataFrame:
-    """Documents with their copies in a mixture by length, language and source."""
+    """Documents with their copies in a mixture by length, language and source.
+
+    Budgets are in bytes, which a byte-level vocabulary turns into tokens at a
+    steady rate within a language, and which need no tokenizer.
+    """
     long = F.when(n_words() >= LONG_DOCUMENT_WORDS, "long").otherwise("short")
     levels = {"domain": long, "lang": F.col("lang"), "source": F.col("source")}
-    return mixing.mixed_documents(docs, levels, n_words(), MIXTURE_WEIGHTS)
+    n_bytes = F.octet_length(F.col("text"))
+    return mixing.mixed_documents(docs, levels, n_bytes, MIXTURE_WEIGHTS).withColumnRenamed("n_tokens", "n_bytes")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +94,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
         F.get("path", F.lit(0)).alias("domain"),
         F.get("path", F.lit(1)).alias("lang"),
         F.get("path", F.lit(2)).alias("source"),
-        "n_tokens",
+        "n_bytes",
         "copies",
     )
 

@@ -23,11 +23,11 @@ from ledgerline.llm.text import whole
 from ledgerline.operators.components import connected_components
 from ledgerline.workspace import cut_lineage
 
-# The upper part of the tree is fitted on at most this many fingerprints.
+# The upper part of the tree is fitted on about this many fingerprints.
 SAMPLE_SIZE = 1 << 16
 SMALLEST_SAMPLE_NODE = 32
 # Wanted fingerprints per shard, and the size at which a task compares pairs.
-SHARD_SIZE = 100_000
+SHARD_SIZE = 25_000
 BLOCK_SIZE = 256
 SHINGLES_AT_ONCE = 1 << 16
 
@@ -146,10 +146,17 @@ def linked(prints: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.n
         yield here[moved], here[first[moved]]
 
 
+def sampled(prints: DataFrame, total: int, size: int) -> DataFrame:
+    """About ``size`` of the ``total`` distinct fingerprints by their hash, however many tasks hold them."""
+    return prints.select("fingerprint").where(
+        F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 40)) < int((1 << 40) * min(1, size / max(total, 1)))
+    )
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the distinct ``fingerprint`` values within ``max_bits``."""
     total = prints.count()
-    sample = prints.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE_SIZE).toPandas()["fingerprint"]
+    sample = sampled(prints, total, SAMPLE_SIZE).toPandas()["fingerprint"]
     depth = max(0, int(np.ceil(np.log2(max(total, 1) / SHARD_SIZE))))
     tree = VantageTree(sample.to_numpy(np.int64).view(np.uint64), depth, max_bits)
 

@@ -199,6 +199,48 @@ def test_mixture_follows_weights_and_capacity(spark, empty):
     assert mixing.mixed_documents(empty, {"lang": F.col("lang")}, F.lit(1), {("en",): 1.0}).count() == 0
 
 
+def granted_by_hand(sizes, weights, total, max_epochs=4):
+    """Budgets of a two-level tree by pouring: what a full child leaves goes to its siblings, then upward."""
+
+    def poured(budget, shares, capacity):
+        got = dict.fromkeys(shares, 0.0)
+        open_ = {k for k, w in shares.items() if w > 0}
+        while open_ and budget > 1e-6:
+            unit = budget / sum(shares[k] for k in open_)
+            step = min([unit, *((capacity[k] - got[k]) / shares[k] for k in open_)])
+            for k in open_:
+                got[k] += step * shares[k]
+            budget -= step * sum(shares[k] for k in open_)
+            open_ = {k for k in open_ if capacity[k] - got[k] > 1e-6}
+        return got
+
+    tops = sorted({a for a, _ in sizes})
+    below = {a: {k: weights.get(k, 0.0) for k in sizes if k[0] == a} for a in tops}
+    leaf = {k: n * max_epochs for k, n in sizes.items()}
+    top = poured(total, {a: weights[(a,)] for a in tops}, {a: sum(leaf[k] for k, w in below[a].items() if w > 0) for a in tops})
+    return {k: v for a in tops for k, v in poured(top[a], below[a], leaf).items()}
+
+
+def test_shortages_pass_to_siblings_and_then_upward(spark):
+    sizes = {("A", "x"): 100, ("A", "y"): 900, ("B", "x"): 400, ("B", "y"): 600}
+    weights = {("A",): 0.5, ("B",): 0.5, ("A", "x"): 1.0, ("B", "x"): 0.9, ("B", "y"): 0.1}
+    # Single tokens, with equal rows, a column that cannot be hashed and an id that all share.
+    table = [(7, a, b, {"k": 1}) for (a, b), n in sizes.items() for _ in range(n)]
+    df = spark.createDataFrame(table, "doc_id long, a string, b string, doc map<string,int>")
+    levels = {"a": F.col("a"), "b": F.col("b")}
+    for budget in (None, 500, 3000, 100_000):
+        mixed = mixing.mixed_documents(df, levels, F.lit(1), weights, budget_tokens=budget)
+        got = {tuple(r.path): r.n for r in mixed.groupBy("path").agg(F.sum("copies").alias("n")).collect()}
+        want = granted_by_hand(sizes, weights, budget or sum(sizes.values()))
+        assert all(0 <= want[k] + 1e-6 - got[k] <= 1.01 for k in sizes), (budget, got, want)
+
+
+def test_fingerprint_sample_is_bounded(spark):
+    prints = spark.range(0, 50_000, 1, 200).select(F.xxhash64("id").alias("fingerprint"))
+    assert 800 < simhash.sampled(prints, 50_000, 1000).count() < 1200
+    assert simhash.sampled(prints.limit(5), 5, 1000).count() == 5
+
+
 def test_packing_places_every_token_once(docs, empty, rows):
     words = F.size(F.split(F.coalesce("text", F.lit("")), " "))
     got = packing.packed_sequences(docs, "doc_id", words).collect()
