@@ -10,7 +10,7 @@ from ledgerline.llm.quality_rules import good_documents
 from ledgerline.llm.queries import mixture, packed
 from ledgerline.llm.simhash import distinct_documents
 from ledgerline.sources.tables import read_table
-from ledgerline.workspace import cut_lineage
+from ledgerline.workspace import drop_cut, write_cut
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +51,10 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents, each on the written result of the one before."""
-    docs = read_table(spark, folder, "documents")
+    docs, written = read_table(spark, folder, "documents"), None
     for _, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, folder))
+        read, (docs, path) = written, write_cut(stage(spark, docs, folder))
+        if read:
+            drop_cut(spark, read)
+        written = path
     return STAGES[-1][1](spark, docs, folder)
