@@ -216,7 +216,8 @@ def learned_languages(
     ).where("label IS NOT NULL AND text IS NOT NULL")
     share = F.least(F.lit(1.0), F.lit(float(sample_texts)) / F.count("*")).alias("share")
     shares = usable.groupBy("label").agg(share)
-    sample = usable.join(shares, "label").where(F.pmod("draw", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    # One row per language, so that no text is shuffled to find its share.
+    sample = usable.join(F.broadcast(shares), "label").where(F.pmod("draw", F.lit(1 << 30)) < F.col("share") * (1 << 30))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
