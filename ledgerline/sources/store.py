@@ -1,95 +1,119 @@
-"""Stored tables as folders of Parquet parts.
-
-A stored table is a folder; each append writes one new sub-folder (a *part*)
-and never touches the others, so a failed append leaves earlier parts intact
-and a rerun of the same part name overwrites only that part.  A table may also
-start from an existing Parquet dataset (its *base*), which is read but never
-written.  Replacing a table (a new snapshot) writes a new folder and switches
-reads to it; the old snapshot stays readable until then.
+"""Stored tables as folders of Parquet files and a log of versions.
+
+Every write goes to a new folder that nobody reads yet.  It becomes part of a
+table when the next *version* names it: one small file that lists the folders
+of all tables.  Several tables therefore change together or not at all, no
+data are moved or copied, a half-written load is never seen, and earlier versions
+stay readable.  A table may start from an existing Parquet dataset (its
+*base*), which is never written.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerline.workspace import list_children, path_exists, rename_path
+from ledgerline.workspace import list_children, read_text, rename_path, write_text
 
 
 class TableStore:
-    """Named tables under ``root``, each optionally on top of a base dataset."""
+    """Named tables under ``root``, each optionally on top of a base dataset.
+
+    Writers may run at the same time where the file system refuses to rename
+    onto an existing file; elsewhere there may be one.
+    """
 
     def __init__(self, spark: SparkSession, root: str, bases: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bases = dict(bases or {})
-        self.snapshots: dict[str, str] = {}
 
-    def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def latest_version(self) -> int:
+        """Number of the newest version; 0 before the first write."""
+        names = [n for n in list_children(self.spark, f"{self.root}/_versions") if n.endswith(".json")]
+        return max((int(n.removesuffix(".json")) for n in names), default=0)
+
+    def _tables(self, version: int | None = None) -> dict[str, dict]:
+        number = self.latest_version() if version is None else version
+        return json.loads(read_text(self.spark, self._version_file(number))) if number else {}
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.root}/_versions/{number:08d}.json"
+
+    def _table(self, name: str, version: int | None = None) -> dict:
+        return self._tables(version).get(name) or {"base": self.bases.get(name), "parts": {}}
 
     def parts(self, name: str) -> list[str]:
-        return [p for p in list_children(self.spark, self.table_dir(name)) if not p.startswith(("_", "."))]
+        """Names of the parts appended since the table was last replaced."""
+        return sorted(self._table(name)["parts"])
+
+    def _read(self, paths: list[str], schema: T.StructType) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def read(self, name: str, schema: T.StructType, exclude_prefix: str | None = None) -> DataFrame:
-        """All rows of a table: its snapshot, or its base plus every appended part.
+    def read(
+        self, name: str, schema: T.StructType, exclude_prefix: str | None = None, version: int | None = None
+    ) -> DataFrame:
+        """All rows of a table, in its newest or a given earlier version.
 
         ``exclude_prefix`` leaves out parts whose name starts with it, so a
         retried step can recompute what it appends without seeing its own
         earlier attempt.
         """
-        if name in self.snapshots:
-            return self.spark.read.schema(schema).parquet(self.snapshots[name])
-        paths = []
-        base = self.bases.get(name)
-        if base is not None:
-            paths.append(base)
-        paths.extend(
-            f"{self.table_dir(name)}/{p}"
-            for p in self.parts(name)
-            if exclude_prefix is None or not p.startswith(exclude_prefix)
-        )
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        cols = [f.name for f in schema.fields]
-        return self.spark.read.schema(schema).parquet(*paths).select(*cols)
+        table = self._table(name, version)
+        parts = [p for n, p in sorted(table["parts"].items()) if exclude_prefix is None or not n.startswith(exclude_prefix)]
+        return self._read([p for p in (table["base"], *parts) if p], schema)
 
     def read_appended(self, name: str, schema: T.StructType, prefix: str = "") -> DataFrame:
-        """Only the rows appended under ``root`` (the base excluded), in parts named with ``prefix``."""
-        parts = [p for p in self.parts(name) if p.startswith(prefix)]
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.table_dir(name)}/{p}" for p in parts])
-
-    def append(self, name: str, df: DataFrame, part: str | None = None) -> str:
-        """Write ``df`` as one new part; a given part name makes the append idempotent."""
-        part = part or f"part-{uuid.uuid4().hex[:16]}"
-        path = f"{self.table_dir(name)}/{part}"
-        df.write.mode("overwrite").parquet(path)
-        return path
+        """Only the rows appended since the table was last replaced, in parts named with ``prefix``."""
+        return self._read([p for n, p in sorted(self._table(name)["parts"].items()) if n.startswith(prefix)], schema)
 
     def stage(self, df: DataFrame) -> str:
-        """Write ``df`` outside every table, to be committed as a part later."""
-        path = f"{self.root}/_staging/{uuid.uuid4().hex[:16]}"
+        """Write ``df`` into a new folder that belongs to no table yet."""
+        path = f"{self.root}/data/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def publish(
+        self, replaced: Mapping[str, str] | None = None, appended: Mapping[str, tuple[str, str]] | None = None
+    ) -> int:
+        """Make staged folders part of their tables, all at once; the new version's number.
+
+        ``replaced`` has the folder of a table's whole new content, ``appended``
+        a part's name and folder; a part of that name is replaced.
+        """
+        while True:
+            number = self.latest_version()
+            tables = self._tables(number)
+            for name, path in (replaced or {}).items():
+                tables[name] = {"base": path, "parts": {}}
+            for name, (part, path) in (appended or {}).items():
+                table = tables.setdefault(name, {"base": self.bases.get(name), "parts": {}})
+                table["parts"][part] = path
+            draft = f"{self.root}/_versions/{uuid.uuid4().hex}.draft"
+            write_text(self.spark, draft, json.dumps(tables))
+            try:
+                rename_path(self.spark, draft, self._version_file(number + 1))
+                return number + 1
+            except FileExistsError:
+                continue  # another writer was faster; build on its version
+
     def commit(self, name: str, staged: str, part: str | None = None) -> str:
-        """Move a staged write into table ``name`` as one part (a rename, no copy)."""
-        part = part or f"part-{uuid.uuid4().hex[:16]}"
-        target = f"{self.table_dir(name)}/{part}"
-        if path_exists(self.spark, target):
-            # A retried step: replace its own earlier part with the new rows.
-            self.spark.read.parquet(staged).write.mode("overwrite").parquet(target)
-        else:
-            rename_path(self.spark, staged, target)
-        return target
+        """Add a staged folder to table ``name`` as one part; a given part name makes that idempotent."""
+        self.publish(appended={name: (part or f"part-{uuid.uuid4().hex[:16]}", staged)})
+        return staged
+
+    def append(self, name: str, df: DataFrame, part: str | None = None) -> str:
+        """Write ``df`` and add it to the table as one part."""
+        return self.commit(name, self.stage(df), part)
 
     def write_snapshot(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as a new full version of the table and read it from then on."""
-        path = f"{self.root}/_snapshots/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(path)
-        self.snapshots[name] = path
+        """Write ``df`` as the whole new content of the table."""
+        path = self.stage(df)
+        self.publish(replaced={name: path})
         return path

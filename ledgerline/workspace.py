@@ -24,11 +24,6 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
     """Move ``source`` to a ``target`` that does not exist yet."""
     fs, src = hadoop_fs(spark, source)
@@ -48,6 +43,26 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, jpath = hadoop_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that does not exist yet."""
+    fs, jpath = hadoop_fs(spark, path)
+    stream = fs.create(jpath, False)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, set to a local folder only in local mode."""
     sc = spark.sparkContext
