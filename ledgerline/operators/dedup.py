@@ -63,3 +63,19 @@ def repeated_key_rows(df: DataFrame, key: str, count_name: str = "copies") -> Da
         .withColumnRenamed(key, "_key")
     )
     return df.join(counts, df[key].eqNullSafe(counts["_key"]), "inner").drop("_key")
+
+
+def latest_versions(df: DataFrame, key: Column, order: Column) -> DataFrame:
+    """One row per ``key`` with the greatest ``order``, and its number of ``versions``.
+
+    Rows with a NULL key have no other version; they all stay.
+    """
+    row = F.struct("*").alias("_row")
+    keyed = df.select(row, key.alias("_key"), order.alias("_order"))
+    latest = (
+        keyed.where("_key IS NOT NULL")
+        .groupBy("_key")
+        .agg(F.max_by("_row", "_order").alias("_row"), F.count("*").alias("versions"))
+        .select("_row.*", "versions")
+    )
+    return latest.unionByName(keyed.where("_key IS NULL").select("_row.*", F.lit(1).cast("long").alias("versions")))

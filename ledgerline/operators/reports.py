@@ -209,6 +209,24 @@ def backfill_join_date(clients: DataFrame, estimates: DataFrame, day) -> DataFra
     return joined.select(*cols)
 
 
+def backfill_audit(clients: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Per load day, the rows whose join date a backfill of that day would set, change and clear."""
+    firsts = earliest_issue_dates(estimates)
+    loaded = clients.where("ingested_time IS NOT NULL").select(
+        "full_name", "join_date", F.to_date("ingested_time").alias("load_day")
+    )
+    new = F.col("earliest_issue_date")
+    return (
+        loaded.join(firsts, "full_name", "left")
+        .groupBy("load_day")
+        .agg(
+            F.count("*").alias("rows_affected"),
+            F.count_if(~new.eqNullSafe(F.col("join_date"))).alias("rows_changed"),
+            F.count_if(new.isNull() & F.col("join_date").isNotNull()).alias("rows_cleared"),
+        )
+    )
+
+
 def conversion_by_month(estimates: DataFrame, invoices: DataFrame) -> DataFrame:
     """Estimates and invoices issued per month and their ratio."""
     e = documents_per_month(estimates.filter(F.col("date_issued").isNotNull()), "estimates_count")

@@ -12,13 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.parse import MONEY
 from ledgerline.functions.text import clean_name, is_blank
 from ledgerline.operators import quality
 from ledgerline.operators.approx import heavy_names
 from ledgerline.operators.conform import conform_extract
+from ledgerline.operators.dedup import latest_versions
 from ledgerline.operators.names import first_created_dates
 from ledgerline.plans import duckdb_sql as S
 from ledgerline.plans.defaults import FULL_LOAD_DATE
+from ledgerline.schemas import number_column
 from ledgerline.sources.tables import CLIENT_STORE, ESTIMATE_EXTRACT, INVOICE_EXTRACT, read_table
 
 KINDS = (("estimate", ESTIMATE_EXTRACT), ("invoice", INVOICE_EXTRACT))
@@ -75,6 +78,29 @@ def unknown_client_documents(spark: SparkSession, tables: str) -> DataFrame:
     return _both(spark, tables, lambda raw, kind, name: quality.unknown_client_rows(raw, clients, name))
 
 
+def _latest_versions(raw: DataFrame, kind: str, table_name: str) -> DataFrame:
+    """The newest exported version of each document of one extract."""
+    year, month = (F.regexp_extract("file_path", quality.FILE_MONTH_PATTERN, i).try_cast("int") for i in (1, 2))
+    number = number_column(kind)
+    filed = F.coalesce(year * 12 + month, F.lit(0)).alias("filed")
+    paid = F.col("payment_received_less_refunds") if kind == "invoice" else F.lit(None).cast(MONEY)
+    return latest_versions(conform_extract(raw, kind), F.col(number), F.struct(filed, "row_pos")).select(
+        F.lit(table_name).alias("table_name"),
+        "row_pos",
+        F.col(number).alias("document_number"),
+        "full_name",
+        "total",
+        "date_issued",
+        paid.alias("payment_received_less_refunds"),
+        "versions",
+    )
+
+
+def latest_document_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """The current state of every document over all monthly files."""
+    return _both(spark, tables, _latest_versions)
+
+
 def stub_clients(spark: SparkSession, tables: str, run_date: dt.date = FULL_LOAD_DATE) -> DataFrame:
     """A minimal client for every document name that is not stored yet."""
     names = [
@@ -210,3 +236,19 @@ SELECT n AS full_name, min(d) AS first_estimate_date FROM (
   SELECT {S.clean_name("client_name")} AS n, {S.date(S.nt("date_created"))} AS d FROM estimate_extract)
 WHERE n <> '' GROUP BY n
 """
+
+
+def _latest(kind: str) -> str:
+    number = S.nt(_NUMBERS[kind])
+    filed = r"regexp_extract(file_path, '(\d{4})-(\d{1,2})[^/]*$', {})"
+    month = " * 12 + ".join(f"TRY_CAST({filed.replace('{}', i)} AS INT)" for i in "12")
+    paid = S.amount(S.nt("payment_received_less_refunds")) if kind == "invoice" else "CAST(NULL AS DECIMAL(18,2))"
+    document = f"coalesce('n' || {number}, 'r' || row_pos)"
+    return f"""SELECT '{_TABLES[kind]}' AS table_name, row_pos, {number} AS document_number,
+  {S.clean_name("client_name")} AS full_name, {S.amount(S.nt("total"))} AS total, {S.date(S.nt("date_issued"))} AS date_issued,
+  {paid} AS payment_received_less_refunds, count(*) OVER (PARTITION BY {document}) AS versions
+FROM {_TABLES[kind]}
+QUALIFY row_number() OVER (PARTITION BY {document} ORDER BY coalesce({month}, 0) DESC, row_pos DESC) = 1"""
+
+
+LATEST_DOCUMENT_VERSIONS_SQL = _union(_latest)

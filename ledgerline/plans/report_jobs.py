@@ -5,13 +5,13 @@ over the stored tables.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import approx, reports, series
+from ledgerline.plans.upkeep import count_changes
 from ledgerline.plans.defaults import AS_OF, DORMANT_AFTER_DAYS, FULL_LOAD_DATE, REPORT_AS_OF, REPORT_YEARS, TOP_K
 from ledgerline.schemas import CLIENTS
 from ledgerline.schemas import ESTIMATES as ESTIMATES_SCHEMA
@@ -21,8 +21,6 @@ from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import CLIENT_STORE, ESTIMATES, INVOICES, read_table, table_path
 from ledgerline.workspace import cut_lineage, new_run_dir
 
-log = logging.getLogger(__name__)
-
 
 def _clients(spark, tables):
     return read_table(spark, tables, CLIENT_STORE)
@@ -215,7 +213,15 @@ def backfill_join_date_in(store: TableStore, day: dt.date) -> DataFrame:
     clients = store.read("clients", CLIENTS)
     estimates = store.read("estimates", ESTIMATES_SCHEMA)
     path = store.write_snapshot("clients", reports.backfill_join_date(clients, estimates, day))
-    return store.spark.read.parquet(path)
+    result = store.spark.read.parquet(path)
+    updated = reports.loaded_on_day(result, day).count()
+    count_changes(store, "backfill join date", [("clients", "updated", updated)])
+    return result
+
+
+def backfill_join_date_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What a join date backfill of each load day would affect, change and clear."""
+    return reports.backfill_audit(_clients(spark, tables), _estimates(spark, tables))
 
 
 def _store_over(spark: SparkSession, tables: str, label: str) -> TableStore:
@@ -242,7 +248,7 @@ def dedupe_invoices_in(store: TableStore) -> tuple[DataFrame, int]:
     path = store.write_snapshot("invoices", deduped)
     result = store.spark.read.parquet(path)
     removed = invoices.count() - result.count()
-    log.info("removed %d repeated invoice rows", removed)
+    count_changes(store, "remove invoice copies", [("invoices", "removed", removed)])
     return result, removed
 
 
@@ -545,3 +551,12 @@ SELECT invoice_number, full_name, date_issued, total, payment_received_less_refu
        WHEN coalesce(payment_received_less_refunds, 0) > 0 THEN 'partial' ELSE 'unpaid' END AS status
 FROM invoices
 """
+
+BACKFILL_JOIN_DATE_AUDIT_SQL = """
+WITH firsts AS (SELECT full_name, min(date_issued) AS first FROM estimates GROUP BY 1)
+SELECT CAST(ingested_time AS DATE) AS load_day, count(*) AS rows_affected,
+  count_if(join_date IS DISTINCT FROM first) AS rows_changed,
+  count_if(join_date IS NOT NULL AND first IS NULL) AS rows_cleared
+FROM client_store c LEFT JOIN firsts f ON c.full_name = f.full_name
+WHERE ingested_time IS NOT NULL GROUP BY 1
+"""

@@ -12,7 +12,16 @@ import os
 import pytest
 
 from compare import diff, duckdb_rows
-from ledgerline.plans import batch_jobs, client_jobs, export_jobs, extract_jobs, load_jobs, report_jobs
+from ledgerline.plans import (
+    batch_jobs,
+    client_jobs,
+    export_jobs,
+    extract_jobs,
+    load_jobs,
+    matching_jobs,
+    report_jobs,
+    upkeep_jobs,
+)
 
 PAIRS = {
     "clients_first_per_name": (client_jobs.clients_first_per_name, client_jobs.CLIENTS_FIRST_PER_NAME_SQL),
@@ -97,6 +106,12 @@ PAIRS = {
     "load_new_clients_month": (load_jobs.load_new_clients_month, load_jobs.LOAD_NEW_CLIENTS_MONTH_SQL),
     "load_estimates_month": (load_jobs.load_estimates_month, load_jobs.LOAD_ESTIMATES_MONTH_SQL),
     "load_invoices_month": (load_jobs.load_invoices_month, load_jobs.LOAD_INVOICES_MONTH_SQL),
+    "latest_document_versions": (extract_jobs.latest_document_versions, extract_jobs.LATEST_DOCUMENT_VERSIONS_SQL),
+    "backfill_join_date_audit": (report_jobs.backfill_join_date_audit, report_jobs.BACKFILL_JOIN_DATE_AUDIT_SQL),
+    "invoice_source_estimate": (matching_jobs.invoice_source_estimate, matching_jobs.INVOICE_SOURCE_ESTIMATE_SQL),
+    "refresh_stored_clients": (upkeep_jobs.refresh_stored_clients, upkeep_jobs.REFRESH_STORED_CLIENTS_SQL),
+    "merge_duplicate_clients": (upkeep_jobs.merge_duplicate_clients, upkeep_jobs.MERGE_DUPLICATE_CLIENTS_SQL),
+    "undo_month_load": (upkeep_jobs.undo_month_load, upkeep_jobs.UNDO_MONTH_LOAD_SQL),
 }
 
 
