@@ -13,19 +13,15 @@ Values are read as text, never inferred, so postal codes keep their zeros.
 
 from __future__ import annotations
 
-import csv
 import logging
-import sys
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schemas import CLIENT_EXPORT, raw_extract_schema
+from ledgerline.sources.quoted_records import parsed, quoted_records, with_doubled_quotes
 from ledgerline.workspace import cut_lineage, hadoop_fs
 
 log = logging.getLogger(__name__)
@@ -174,67 +170,43 @@ def read_extract_paths(spark: SparkSession, paths: list[str], kind: str, root: s
     return out.select("row_pos", relative_path(root).alias("file_path"), *cols)
 
 
-def csv_records(lines: DataFrame, fields: int, multiline: bool) -> DataFrame:
-    """Comma-separated records from lines of text (path, block, line_no, value), as text columns _c0, _c1, ...
-
-    Quotes inside quoted fields may be doubled or follow a backslash, even in
-    one record.  With ``multiline`` a quoted field may hold line breaks; then a file
-    is read in order by one task, which streams it.  Empty fields are NULL.
-    """
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        csv.field_size_limit(sys.maxsize)
-        rows = (row for batch in batches for row in zip(batch["path"], batch["value"]))
-        files = groupby(rows, key=itemgetter(0)) if multiline else ((None, [row]) for row in rows)
-        records = (
-            record for _, file in files for record in csv.reader((f"{v}\n" for _, v in file), escapechar="\\") if record
-        )
-        while some := list(islice(records, 10_000)):
-            yield pd.DataFrame(
-                [[v or None for v in [*r, *[None] * fields][:fields]] for r in some],
-                columns=[f"_c{i}" for i in range(fields)],
-                dtype=object,
-            )
-
-    if multiline:
-        lines = lines.repartition("path").sortWithinPartitions("path", "block", "line_no")
-    return lines.select("path", "value").mapInPandas(parse, ", ".join(f"_c{i} string" for i in range(fields)))
-
-
 def read_client_snapshot(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame | None:
-    """The client snapshot as text with its header (see csv_records for its quoting).
+    """The client snapshot, a file or a folder of files, in the export shape.
 
-    Returns the export shape (row_pos, the ten text columns, source_client_id
-    as bigint), or None with a warning when the file is missing.  ``multiline=False``
-    splits large files over many tasks, for snapshots without line breaks in fields.
+    Quotes inside quoted fields may be doubled or follow a backslash, even in one
+    record, and fields may hold line breaks.  ``row_pos`` grows in file order and
+    counts a single file's records from 1; empty fields are NULL.  With ``multiline=False`` every line is a record.
+    Returns None with a warning when there is no file.
     """
-    paths = list_files(spark, path) if not path.endswith(".csv") else [path]
-    fs, jpath = hadoop_fs(spark, path)
-    if not paths or not fs.exists(jpath):
+    paths = list_files(spark, path)
+    if not paths:
         log.warning("client snapshot %s not found; nothing loaded", path)
         return None
-    line = header_line(spark, paths[0])
-    header = _split_header(line, ",")
-    ids = [h for h in header if h.endswith(CLIENT_ID_HEADER_SUFFIX)]
-    if len(ids) > 1:
-        raise ValueError(f"several client ID columns in {paths[0]}: {ids}")
-    columns = ["source_client_id" if h in ids else CLIENT_HEADERS.get(h) for h in header]
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.regexp_replace("value", "^\ufeff", "").alias("value"),
-    )
-    df = csv_records(lines.where(F.col("value") != line), len(header), multiline)
-    position = {c: f"_c{i}" for i, c in enumerate(columns) if c is not None}
-    return df.select(
-        F.monotonically_increasing_id().alias("row_pos"),
-        *(
-            (F.col(position[f.name]) if f.name in position else F.lit(None)).try_cast(f.dataType).alias(f.name)
-            for f in CLIENT_EXPORT.fields
-            if f.name != "row_pos"
-        ),
-    )
+    frames, sizes = [], []
+    for header, group in group_by_header(spark, paths, ",").items():
+        ids = [h for h in header if h.endswith(CLIENT_ID_HEADER_SUFFIX)]
+        if len(ids) > 1:
+            raise ValueError(f"several client ID columns in {group[0]}: {ids}")
+        columns = ["source_client_id" if h in ids else CLIENT_HEADERS.get(h) for h in header]
+        position = {c: i for i, c in enumerate(columns) if c is not None}
+        records = quoted_records(spark, group, multiline=multiline).where("record_no > 1")
+        # Files under one header are numbered together, after those of the headers before.
+        file_no = (F.col("file_no") - 1 + sum(sizes)).cast("long")
+        sizes.append(len(group))
+        fields = parsed(with_doubled_quotes(F.col("record")), ", ".join(f"_c{i} string" for i in range(len(header))))
+        frames.append(
+            records.select("file_no", "record_no", fields.alias("f")).select(
+                (file_no * (1 << 40) + F.col("record_no") - 1).alias("row_pos"),
+                *(
+                    (F.nullif(F.col(f"f._c{position[f.name]}"), F.lit("")) if f.name in position else F.lit(None))
+                    .try_cast(f.dataType)
+                    .alias(f.name)
+                    for f in CLIENT_EXPORT.fields
+                    if f.name != "row_pos"
+                ),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
 
 
 def malformed_records(
