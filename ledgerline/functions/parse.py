@@ -7,6 +7,9 @@ uses Spark's ``try_`` functions, so ANSI mode never throws on bad input.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
 # Export date formats: M/D/YYYY without padding, and ISO YYYY-MM-DD.
 MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd")
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -29,13 +33,22 @@ def parse_amount(c: Column | str) -> Column:
     return F.when(t.rlike(AMOUNT_PATTERN), t.try_cast(MONEY))
 
 
-def parse_date(c: Column | str) -> Column:
-    """Date text in M/D/YYYY or YYYY-MM-DD to a date; NULL if it does not parse."""
+def format_pattern(date_format: str) -> str:
+    """A regular expression for dates of a format: ``M`` and ``d`` take one or two digits, longer fields exactly theirs."""
+
+    def digits(field: re.Match) -> str:
+        return "[0-9]{1,2}" if len(field[0]) == 1 else f"[0-9]{{{len(field[0])}}}"
+
+    return "^" + re.sub(r"y+|M+|d+", digits, re.sub(r"[^\w\s/-]", r"\\\g<0>", date_format)) + "$"
+
+
+def parse_date(c: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Date text to a date by the first format that it has; NULL if it does not parse.
+
+    Formats are numeric ones of Spark's date patterns, by default M/D/YYYY and YYYY-MM-DD.
+    """
     c = _col(c)
-    return (
-        F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, "M/d/yyyy"))
-        .when(c.rlike(ISO_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
-    )
+    return F.coalesce(*(F.when(c.rlike(format_pattern(f)), F.try_to_date(c, f)) for f in formats))
 
 
 def failed(text: Column, value: Column) -> Column:

@@ -12,10 +12,12 @@ names are removed first, because a NULL key never matches in an anti join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.parse import parse_date
+from ledgerline.functions.parse import DATE_FORMATS, parse_date
 from ledgerline.functions.text import clean_name, fold_case, is_blank, null_tokens
 
 
@@ -80,7 +82,9 @@ def case_mismatches(new: DataFrame, candidates: DataFrame, strict: bool = True)
     return pairs.select("full_name", "matched_name")
 
 
-def first_created_dates(rows: DataFrame, name_column: str = "client_name") -> DataFrame:
+def first_created_dates(
+    rows: DataFrame, name_column: str = "client_name", date_formats: Sequence[str] = DATE_FORMATS
+) -> DataFrame:
     """Earliest parsed ``date_created`` per cleaned name, compared as dates.
 
     '9/30/2025' is earlier than '10/1/2025'; unparseable dates are ignored.
@@ -88,7 +92,7 @@ def first_created_dates(rows: DataFrame, name_column: str = "client_name") -> Da
     return (
         rows.select(
             clean_name(F.col(name_column)).alias("full_name"),
-            parse_date(null_tokens(F.col("date_created"))).alias("_created"),
+            parse_date(null_tokens(F.col("date_created")), date_formats).alias("_created"),
         )
         .filter(~is_blank("full_name"))
         .groupBy("full_name")

@@ -24,11 +24,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.parse import DATE_FORMATS
 from ledgerline.functions.text import clean, clean_name, is_blank, null_tokens, sanitize
 from ledgerline.operators.conform import conform_extract, missing_columns
 from ledgerline.operators.dedup import keep_first, keep_latest, repeated_key_rows
@@ -46,11 +49,13 @@ from ledgerline.operators.names import (
 from ledgerline.operators.quality import stub_clients, wall_clock
 from ledgerline.schemas import (
     CLIENT_CLEANED_COLUMNS,
+    CLIENT_EXPORT,
     CLIENT_TEXT_COLUMNS,
     CLIENTS,
     number_column,
     stored_schema,
 )
+from ledgerline.sources.extract_files import read_client_snapshot, read_month_file
 from ledgerline.sources.store import TableStore
 from ledgerline.workspace import cut_lineage
 
@@ -320,7 +325,12 @@ def export_survivors(export: DataFrame) -> DataFrame:
 
 
 def prepare_new_clients(
-    export: DataFrame, batch: DataFrame, clients: DataFrame, run_date: dt.date, strict_case: bool = True
+    export: DataFrame,
+    batch: DataFrame,
+    clients: DataFrame,
+    run_date: dt.date,
+    strict_case: bool = True,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> PreparedClients:
     """Exported clients named in the batch's estimates and not stored yet."""
     batch_names = clean_names(batch, "client_name")
@@ -331,7 +341,7 @@ def prepare_new_clients(
     rows = (
         export_survivors(export)
         .join(insertable, "full_name", "left_semi")
-        .join(first_created_dates(batch), "full_name", "left")
+        .join(first_created_dates(batch, date_formats=date_formats), "full_name", "left")
         .withColumnRenamed("first_estimate_date", "join_date")
         .withColumns(run_stamps(run_date))
     )
@@ -345,7 +355,7 @@ def prepare_new_clients(
 class PreparedMonthDocuments:
     accepted: DataFrame  # rows to append (empty when any value failed to convert)
     quarantined: DataFrame  # table_name, row_pos, file_path, full_name, reason
-    parse_errors: int
+    failed_rows: int  # rows with a value that does not convert
     missing_columns: list
 
 
@@ -356,17 +366,19 @@ def prepare_documents_month(
     stored_numbers: DataFrame,
     run_date: dt.date,
     loaded: DataFrame | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> PreparedMonthDocuments:
     """Conform one month's file; quarantine blank or unknown names; skip stored numbers.
 
+    A value that does not convert fails the whole file, which then neither appends nor quarantines.
     ``loaded`` holds what earlier runs stored for the same month; rows without
     a number are told from those by all their values.
     """
     absent = missing_columns(batch, kind)
     if absent:
         log.warning("%s batch lacks columns %s; filled with NULL", kind, ", ".join(absent))
-    conformed = conform_extract(batch, kind)
-    errors = conformed.agg(F.sum("parse_errors")).first()[0] or 0
+    conformed = conform_extract(batch, kind, date_formats=date_formats)
+    errors = conformed.where("parse_errors > 0").count()
     blank = conformed.filter(is_blank("full_name")).withColumn("reason", F.lit("blank name"))
     named = conformed.filter(~is_blank("full_name"))
     unknown = named.join(known_names, "full_name", "left_anti").withColumn("reason", F.lit("unknown client"))
@@ -389,9 +401,9 @@ def prepare_documents_month(
         .select(*[f.name for f in stored_schema(kind).fields])
     )
     if errors:
-        log.warning("%s batch has %d unconvertible values; nothing appended", kind, errors)
-        accepted = accepted.limit(0)
-    return PreparedMonthDocuments(accepted, quarantined, int(errors), absent)
+        log.warning("%s batch has %d unconvertible rows; nothing appended", kind, errors)
+        accepted, quarantined = accepted.limit(0), quarantined.limit(0)
+    return PreparedMonthDocuments(accepted, quarantined, errors, absent)
 
 
 def stored_numbers(docs: DataFrame, kind: str) -> DataFrame:
@@ -411,6 +423,7 @@ def run_month_load(
     month: int,
     run_date: dt.date,
     stop_after: str | None = None,
+    date_formats: Sequence[str] = DATE_FORMATS,
 ) -> DataFrame:
     """New clients, then the month's estimates, then its invoices; returns the audit.
 
@@ -425,7 +438,7 @@ def run_month_load(
     # Reads list their files now; parts appended later are not part of them,
     # so no plan below sees a table grow while the run appends to it.
     clients = store.read(CLIENTS_TABLE, CLIENTS)
-    prepared = prepare_new_clients(export, est_batch, clients, run_date)
+    prepared = prepare_new_clients(export, est_batch, clients, run_date, date_formats=date_formats)
     new_rows = cut_lineage(prepared.rows)
     # Review tables for a person: orphan names, the batch rows that carry them,
     # and case variants; never collected here.
@@ -454,8 +467,13 @@ def run_month_load(
         numbers = stored_numbers(store.read(table, stored_schema(kind)), kind)
         month_part = f"month-{year}-{month:02d}-"
         loaded = store.read_appended(table, stored_schema(kind), month_part)
-        docs = prepare_documents_month(batch, kind, known, numbers, run_date, loaded)
-        quarantine_path = store.append(QUARANTINE_TABLE, docs.quarantined)
+        docs = prepare_documents_month(batch, kind, known, numbers, run_date, loaded, date_formats)
+        if docs.failed_rows:
+            failed = [(month_file(kind, year, month), _count(batch), docs.failed_rows, table)]
+            schema = "file_path string, rows bigint, bad_rows bigint, table_name string"
+            store.append(FAILED_FILES_TABLE, spark.createDataFrame(failed, schema))
+        quarantined = docs.quarantined.withColumn("month", F.lit(f"{year}-{month:02d}"))
+        quarantine_path = store.append(QUARANTINE_TABLE, quarantined)
         staged = store.stage(docs.accepted)
         appended = _count(spark.read.parquet(staged))
         if appended:
@@ -464,3 +482,27 @@ def run_month_load(
         if stop_after == table:
             break
     return spark.createDataFrame(audit, AUDIT_MONTH_SCHEMA)
+
+
+def run_months(
+    store: TableStore,
+    files: str,
+    runs: Mapping[tuple[int, int], dt.date],
+    snapshot: str = "clients.csv",
+    date_formats: Sequence[str] = DATE_FORMATS,
+) -> DataFrame:
+    """Load several months from the downloaded files under ``files``, in calendar order.
+
+    ``runs`` has the run date of each (year, month).  Only those months' files and the
+    client snapshot are opened.  A month counts what earlier ones stored; a file that fails leaves the other
+    steps and months alone.  Returns the audit with its month; running again appends nothing.
+    """
+    spark = store.spark
+    export = read_client_snapshot(spark, f"{files}/{snapshot}")
+    export = spark.createDataFrame([], CLIENT_EXPORT) if export is None else cut_lineage(export)
+    audits = []
+    for (year, month), run_date in sorted(runs.items()):
+        batches = [read_month_file(spark, files, kind, month_file(kind, year, month)) for kind in ("estimate", "invoice")]
+        audit = run_month_load(store, export, *batches, year, month, run_date, date_formats=date_formats)
+        audits.append(audit.select(F.lit(f"{year}-{month:02d}").alias("month"), "*"))
+    return reduce(DataFrame.unionByName, audits)

@@ -147,6 +147,16 @@ def read_extract_files(spark: SparkSession, root: str, kind: str, sep: str | Non
     return read_extract_paths(spark, paths, kind, root, sep or SEPARATORS[kind])
 
 
+def read_month_file(spark: SparkSession, root: str, kind: str, file_path: str) -> DataFrame:
+    """One monthly file, ``file_path`` under ``root``, in the raw extract shape; no rows, and a warning, without it."""
+    path = f"{root.rstrip('/')}/{file_path}"
+    fs, jpath = hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        log.warning("no file %s", path)
+        return spark.createDataFrame([], raw_extract_schema(kind))
+    return read_extract_paths(spark, [path], kind, root, SEPARATORS[kind])
+
+
 def read_extract_paths(spark: SparkSession, paths: list[str], kind: str, root: str, sep: str) -> DataFrame:
     """The given extract files, grouped by header and unioned by name (see read_extract_files)."""
     schema = raw_extract_schema(kind)
