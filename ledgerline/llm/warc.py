@@ -20,6 +20,8 @@ MAGIC = "WARC/1."
 LINE, GAP = "\r\n", "\r\n\r\n"
 # Payloads below this size are always stored again.
 REVISIT_BYTES = 1000
+# What the standard calls a revisit whose payload is that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
 def _header(name: str, value: Column) -> Column:
@@ -66,7 +68,10 @@ def write_archive(
         _header("WARC-Date", F.lit(date)),
         _header("WARC-Target-URI", whole(F.col("url"))),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1("payload"))),
-        F.when(revisit, _header("WARC-Refers-To", _record_uri(F.col("stored_id")))).otherwise(""),
+        F.when(
+            revisit,
+            F.concat(_header("WARC-Refers-To", _record_uri(F.col("stored_id"))), _header("WARC-Profile", F.lit(SAME_PAYLOAD))),
+        ).otherwise(""),
         F.lit(f"Content-Type: application/http; msgtype=response{LINE}Content-Length: "),
         F.octet_length(block).cast("string"),
         F.lit(GAP),

@@ -319,6 +319,8 @@ def test_archive_round_trip(spark, scratch_dir):
     assert len(got) == len(payloads)
     assert (got[4].record_type, got[4].refers_to) == ("revisit", "5")
     assert all(bytes(r.payload).decode() == (payloads[i] or "") for i, r in got.items() if i != 4)
+    written = "".join(r.value for r in spark.read.text(f"{scratch_dir}/archive").collect())
+    assert written.count("WARC-Profile: ") == written.count("WARC-Type: revisit") == 1
 
 
 def test_chats_of_all_layouts_round_trip(spark):
