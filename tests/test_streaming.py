@@ -51,7 +51,7 @@ def test_stream_resumes_without_repeating_files(spark, scratch_dir):
     assert streamed == ["INV-1", "INV-2", "INV-4"]
     stubs = sorted(r.full_name for r in store.read_appended("clients", CLIENTS).collect())
     assert stubs == ["Bo", "Cy"]
-    failed = spark.read.parquet(f"{scratch_dir}/store/{loads.FAILED_FILES_TABLE}/*").collect()
+    failed = store.read(loads.FAILED_FILES_TABLE, "file_path string").collect()
     assert [r.file_path for r in failed] == ["invoices/2025/2025-2.csv"]
 
     batch_store = TableStore(spark, f"{scratch_dir}/batch", {"clients": clients})
