@@ -22,11 +22,6 @@ FILE_MONTH_PATTERN = r"(\d{4})-(\d{1,2})(?: \(\d+\))?\.csv$"
 SECOND_DOWNLOAD_SUFFIX = " (1).csv"
 
 
-def tagged(raw: DataFrame, kind: str, table_name: str) -> DataFrame:
-    """Raw rows with table_name and every missing raw field added as NULL."""
-    return fill_missing_columns(raw, kind).withColumn("table_name", F.lit(table_name))
-
-
 def blank_name_rejects(raw: DataFrame, kind: str, table_name: str) -> DataFrame:
     """Rows without a usable client name, with 'null name' or 'blank name'."""
     name = clean_name(F.col("client_name"))

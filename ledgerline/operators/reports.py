@@ -11,14 +11,32 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import month_key
+from ledgerline.functions.text import normalize_spacing, strip_whitespace
 from ledgerline.operators.names import stored_names
 
 VALUE = "decimal(28,2)"
 
+# Canadian provinces and territories by postal code.
+PROVINCES = {
+    "AB": "Alberta",
+    "BC": "British Columbia",
+    "MB": "Manitoba",
+    "NB": "New Brunswick",
+    "NL": "Newfoundland and Labrador",
+    "NS": "Nova Scotia",
+    "NT": "Northwest Territories",
+    "NU": "Nunavut",
+    "ON": "Ontario",
+    "PE": "Prince Edward Island",
+    "QC": "Quebec",
+    "SK": "Saskatchewan",
+    "YT": "Yukon",
+}
+
 
 def clients_joined_per_month(clients: DataFrame) -> DataFrame:
     return (
@@ -309,3 +327,44 @@ def invoice_payment_status(invoices: DataFrame) -> DataFrame:
         F.when(total.isNotNull(), (total - paid).cast("decimal(19,2)")).alias("open_amount"),
         status.alias("status"),
     )
+
+
+def province_code(c: Column | str) -> Column:
+    """Postal code of the province given as code or name, whatever its case and dots; else NULL."""
+    codes = {code.lower(): code for code in PROVINCES} | {name.lower(): code for code, name in PROVINCES.items()}
+    table = F.create_map(*(F.lit(text) for pair in codes.items() for text in pair))
+    # Dots go first: white space before a final dot is then outer white space.
+    return F.try_element_at(table, F.lower(strip_whitespace(F.translate(c, ".", ""))))
+
+
+def client_places(clients: DataFrame) -> DataFrame:
+    """(full_name, province, city): one place per stored name, from its row with the highest client ID."""
+    # The complement falls as the ID rises, for every possible ID.
+    version = F.struct(F.col("source_client_id").isNull(), F.bitwise_not("source_client_id"))
+    place = F.struct(F.col("state_province").isNull(), "state_province", F.col("city").isNull(), "city")
+    newest = clients.where("full_name IS NOT NULL").groupBy("full_name").agg(
+        F.min(F.struct(version.alias("version"), place.alias("place"))).alias("row")
+    )
+    city = F.nullif(normalize_spacing("row.place.city"), F.lit(""))
+    return newest.select("full_name", province_code("row.place.state_province").alias("province"), city.alias("city"))
+
+
+def invoice_value_by_place(invoices: DataFrame, clients: DataFrame) -> DataFrame:
+    """Clients, invoices and invoiced value per city, per province and in total.
+
+    Invoices of unknown clients count under no province and no city.  They are
+    summed per client before they meet its place, so a client with very many invoices is one row.
+    """
+    per_client = invoices.groupBy("full_name").agg(F.count("*").alias("n"), F.sum("total").alias("value"))
+    placed = per_client.join(client_places(clients), "full_name", "left")
+    level = F.element_at(F.array(*map(F.lit, ("city", "province", "", "total"))), (F.grouping_id() + 1).cast("int"))
+    return (
+        placed.rollup("province", "city")
+        .agg(
+            level.alias("level"),
+            F.count("full_name").alias("clients"),
+            F.sum("n").alias("invoices_count"),
+            F.sum("value").cast(VALUE).alias("total_value"),
+        )
+        .select("level", "province", "city", "clients", "invoices_count", "total_value")
+    )

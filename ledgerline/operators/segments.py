@@ -39,6 +39,26 @@ def mailing_list(clients: DataFrame) -> DataFrame:
     return keep_first_name_per_email(pairs)
 
 
+def list_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns one mailing list into another: addresses added, removed or given another name."""
+    sides = [
+        df.select("email_address", F.struct(F.col("full_name").alias("name")).alias(side))
+        for df, side in ((before, "_before"), (after, "_after"))
+    ]
+    change = F.when(F.col("_before").isNull(), "added").when(F.col("_after").isNull(), "removed").otherwise("renamed")
+    return (
+        sides[0]
+        .join(sides[1], "email_address", "full")
+        .where(~F.col("_before").eqNullSafe(F.col("_after")))
+        .select(
+            "email_address",
+            change.alias("change"),
+            F.col("_before.name").alias("name_before"),
+            F.col("_after.name").alias("name_after"),
+        )
+    )
+
+
 def missing_email(clients: DataFrame) -> DataFrame:
     return clients.filter(F.col("email_address").isNull())
 

@@ -84,7 +84,8 @@ def load_all_full(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _run_month(spark: SparkSession, tables: str, store: TableStore, stop_after: str | None = None) -> DataFrame:
+def run_month(spark: SparkSession, tables: str, store: TableStore, stop_after: str | None = None) -> DataFrame:
+    """Run the standard month's load into ``store``; its audit."""
     return loads.run_month_load(
         store,
         read_table(spark, tables, CLIENT_EXPORT),
@@ -100,27 +101,27 @@ def _run_month(spark: SparkSession, tables: str, store: TableStore, stop_after:
 def load_new_clients_month(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly client load; the clients appended."""
     store = month_store(spark, tables)
-    _run_month(spark, tables, store, stop_after="clients")
+    run_month(spark, tables, store, stop_after="clients")
     return store.read_appended("clients", CLIENTS)
 
 
 def load_estimates_month(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly load up to the estimates; the estimates appended."""
     store = month_store(spark, tables)
-    _run_month(spark, tables, store, stop_after="estimates")
+    run_month(spark, tables, store, stop_after="estimates")
     return store.read_appended("estimates", stored_schema("estimate"))
 
 
 def load_invoices_month(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly load; the invoices appended."""
     store = month_store(spark, tables)
-    _run_month(spark, tables, store)
+    run_month(spark, tables, store)
     return store.read_appended("invoices", stored_schema("invoice"))
 
 
 def load_month(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly entry point; the audit counts of the run."""
-    return _run_month(spark, tables, month_store(spark, tables))
+    return run_month(spark, tables, month_store(spark, tables))
 
 
 def resume_month_load(spark: SparkSession, tables: str) -> DataFrame:
@@ -130,8 +131,8 @@ def resume_month_load(spark: SparkSession, tables: str) -> DataFrame:
     those of one uninterrupted run.
     """
     store = month_store(spark, tables)
-    _run_month(spark, tables, store, stop_after="clients")
-    _run_month(spark, tables, store)
+    run_month(spark, tables, store, stop_after="clients")
+    run_month(spark, tables, store)
     rows = [
         ("clients", store.read_appended("clients", CLIENTS).count()),
         ("estimates", store.read_appended("estimates", stored_schema("estimate")).count()),
@@ -159,7 +160,8 @@ FROM (
 """
 
 
-def _conformed(kind: str, number_sql: str, where: str = "true") -> str:
+def conformed_sql(kind: str, number_sql: str, where: str = "true") -> str:
+    """SQL of an extract's rows in stored shape, with their count of conversion failures."""
     table = "estimate_extract" if kind == "estimate" else "invoice_extract"
     amounts = ["subtotal", "sales_tax", "tax", "total"] if kind == "estimate" else [
         "subtotal", "tax", "total", "payment_received_less_refunds"]
@@ -182,7 +184,7 @@ def _stored_cols(kind: str) -> str:
 
 
 def _full_sql(kind: str) -> str:
-    conformed = _conformed(kind, S.sanitize(S.nt(number_column(kind))))
+    conformed = conformed_sql(kind, S.sanitize(S.nt(number_column(kind))))
     return f"""
 WITH c AS ({conformed}),
 bad AS (SELECT file_path FROM c GROUP BY file_path HAVING sum(parse_errors) > 0)
@@ -227,7 +229,7 @@ FROM survivors s JOIN insertable i ON s.full_name = i.full_name LEFT JOIN firsts
 def _month_sql(kind: str) -> str:
     number = number_column(kind)
     stored = "estimates" if kind == "estimate" else "invoices"
-    conformed = _conformed(kind, S.nt(number), f"file_path = '{_MONTH_PATH[kind]}'")
+    conformed = conformed_sql(kind, S.nt(number), f"file_path = '{_MONTH_PATH[kind]}'")
     return f"""
 WITH {_INSERTABLE},
 known AS (SELECT full_name FROM stored UNION SELECT full_name FROM insertable),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import approx, reports, series
+from ledgerline.plans import duckdb_sql as S
 from ledgerline.plans.upkeep import count_changes
 from ledgerline.plans.defaults import AS_OF, DORMANT_AFTER_DAYS, FULL_LOAD_DATE, REPORT_AS_OF, REPORT_YEARS, TOP_K
 from ledgerline.schemas import CLIENTS
@@ -203,6 +204,11 @@ def repeat_customers_per_year(spark: SparkSession, tables: str) -> DataFrame:
     return reports.repeat_customers_per_year(_invoices(spark, tables))
 
 
+def invoice_value_by_place(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoiced value and clients per city, per province and in total."""
+    return reports.invoice_value_by_place(_invoices(spark, tables), _clients(spark, tables))
+
+
 def clients_loaded_on_day(spark: SparkSession, tables: str, day: dt.date = FULL_LOAD_DATE) -> DataFrame:
     """Stored clients whose load time falls on the given day."""
     return reports.loaded_on_day(_clients(spark, tables), day)
@@ -560,3 +566,20 @@ SELECT CAST(ingested_time AS DATE) AS load_day, count(*) AS rows_affected,
 FROM client_store c LEFT JOIN firsts f ON c.full_name = f.full_name
 WHERE ingested_time IS NOT NULL GROUP BY 1
 """
+
+_PROVINCES = " ".join(f"WHEN s IN ('{code.lower()}', '{name.lower()}') THEN '{code}'" for code, name in reports.PROVINCES.items())
+
+INVOICE_VALUE_BY_PLACE_SQL = f"""
+WITH rows_of AS (
+  SELECT full_name, trim(lower(replace(state_province, '.', '')), {S.WS}) AS s,
+    nullif(trim(regexp_replace(lower(city), '[' || {S.WS} || ']+', ' ', 'g'), {S.WS}), '') AS city
+  FROM client_store WHERE full_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY full_name ORDER BY source_client_id DESC NULLS LAST,
+    state_province NULLS LAST, client_store.city NULLS LAST) = 1),
+places AS (SELECT full_name, CASE {_PROVINCES} END AS province, city FROM rows_of),
+i AS (SELECT i.full_name, i.total, province, city FROM invoices i LEFT JOIN places p ON i.full_name = p.full_name)
+SELECT 'city' AS level, province, city, count(DISTINCT full_name) AS clients, count(*) AS invoices_count,
+  sum(total) AS total_value FROM i GROUP BY province, city
+UNION ALL SELECT 'province', province, NULL, count(DISTINCT full_name), count(*), sum(total) FROM i GROUP BY province
+UNION ALL SELECT 'total', NULL, NULL, count(DISTINCT full_name), count(*), sum(total) FROM i HAVING count(*) > 0
+"""

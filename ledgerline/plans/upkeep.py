@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.functions.text import normalize_spacing
-from ledgerline.operators.dedup import LONG_MIN
+from ledgerline.functions.email import is_usable_email
+from ledgerline.functions.text import clean_name, is_blank, normalize_spacing, null_tokens, strip_whitespace
+from ledgerline.operators.dedup import LONG_MIN, keep_latest
 from ledgerline.plans.loads import CLIENTS_TABLE, DUP_NAME_CLIENTS_TABLE, export_survivors, table_for
 from ledgerline.schemas import CLIENT_TEXT_COLUMNS, CLIENTS, stored_schema
 from ledgerline.sources.store import TableStore
@@ -69,6 +70,34 @@ def refresh_clients(store: TableStore, export: DataFrame) -> DataFrame:
     return result
 
 
+def recover_emails(store: TableStore, export: DataFrame) -> DataFrame:
+    """Give stored clients without a usable address the newest usable one of the client snapshot.
+
+    The snapshot's records are matched by cleaned name.  Their address is stored as given: cleaning it is what
+    turned many addresses with an underscore unusable.  Returns the changed rows with both addresses.
+    """
+    offered = export.select(
+        "row_pos",
+        clean_name("full_name").alias("full_name"),
+        strip_whitespace(null_tokens("email_address")).alias("offer"),
+        "source_client_id",
+    ).where(~is_blank("full_name") & is_usable_email("offer"))
+    # Written, so that a name with very many stored rows can be split in the join.
+    newest = cut_lineage(keep_latest(offered, "full_name").select("full_name", "offer"))
+    recovered = F.when(~is_usable_email("email_address"), F.col("offer"))
+    rows = store.read(CLIENTS_TABLE, CLIENTS).join(newest, "full_name", "left").select(
+        *CLIENTS.names, F.col("email_address").alias("stored_email"), recovered.alias("recovered_email")
+    )
+    path = store.write_snapshot(
+        CLIENTS_TABLE, rows.withColumn("email_address", F.coalesce("recovered_email", "stored_email"))
+    )
+    result = store.spark.read.parquet(path)
+    counts = result.agg(F.count("recovered_email"), F.count_if(~is_usable_email("email_address"))).head()
+    kinds = ("given an address", "without usable address")
+    count_changes(store, "recover emails", [(CLIENTS_TABLE, kind, n) for kind, n in zip(kinds, counts)])
+    return result.where("recovered_email IS NOT NULL").select("full_name", "stored_email", "recovered_email")
+
+
 def duplicate_names(clients: DataFrame) -> DataFrame:
     """(merged_name, kept_name) of clients whose names differ only in case or spacing.
 

@@ -47,6 +47,16 @@ class TableStore:
     def _table(self, name: str, version: int | None = None) -> dict:
         return self._tables(version).get(name) or {"base": self.bases.get(name), "parts": {}}
 
+    def table_versions(self, name: str) -> list[int]:
+        """The versions that changed a table, oldest first; 0 stands for the base it started from."""
+        versions, last = [], {"base": None, "parts": {}}
+        for number in range(self.latest_version() + 1):
+            table = self._table(name, number)
+            if table != last:
+                versions.append(number)
+                last = table
+        return versions
+
     def parts(self, name: str) -> list[str]:
         """Names of the parts appended since the table was last replaced."""
         return sorted(self._table(name)["parts"])

@@ -19,6 +19,7 @@ from ledgerline.plans import (
     extract_jobs,
     load_jobs,
     matching_jobs,
+    month_jobs,
     report_jobs,
     upkeep_jobs,
 )
@@ -112,6 +113,11 @@ PAIRS = {
     "refresh_stored_clients": (upkeep_jobs.refresh_stored_clients, upkeep_jobs.REFRESH_STORED_CLIENTS_SQL),
     "merge_duplicate_clients": (upkeep_jobs.merge_duplicate_clients, upkeep_jobs.MERGE_DUPLICATE_CLIENTS_SQL),
     "undo_month_load": (upkeep_jobs.undo_month_load, upkeep_jobs.UNDO_MONTH_LOAD_SQL),
+    "recover_client_emails": (upkeep_jobs.recover_client_emails, upkeep_jobs.RECOVER_CLIENT_EMAILS_SQL),
+    "refresh_stored_documents": (upkeep_jobs.refresh_stored_documents, upkeep_jobs.REFRESH_STORED_DOCUMENTS_SQL),
+    "mailing_list_changes": (month_jobs.mailing_list_changes, month_jobs.MAILING_LIST_CHANGES_SQL),
+    "quoted_jobs": (matching_jobs.quoted_jobs, matching_jobs.QUOTED_JOBS_SQL),
+    "invoice_value_by_place": (report_jobs.invoice_value_by_place, report_jobs.INVOICE_VALUE_BY_PLACE_SQL),
 }
 
 
