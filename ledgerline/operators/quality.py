@@ -139,12 +139,12 @@ def late_documents(raw: DataFrame, kind: str, table_name: str) -> DataFrame:
     )
 
 
-def unknown_client_rows(raw: DataFrame, clients: DataFrame, table_name: str) -> DataFrame:
-    """Rows with a usable name that no stored client has (exact, case-sensitive)."""
+def unknown_client_rows(raw: DataFrame, known: DataFrame, table_name: str) -> DataFrame:
+    """Rows with a usable name that is not among the ``known`` distinct names (exact, case-sensitive)."""
     named = raw.select("row_pos", "file_path", clean_name(F.col("client_name")).alias("full_name")).filter(
         ~is_blank("full_name")
     )
-    return named.join(stored_names(clients), "full_name", "left_anti").select(
+    return named.join(known, "full_name", "left_anti").select(
         F.lit(table_name).alias("table_name"), "row_pos", "file_path", "full_name"
     )
 

@@ -120,8 +120,11 @@ def batch_checks(batch: DataFrame, kind: str, table_name: str, known: DataFrame,
         .filter(F.col("_c") >= 2)
         .select("file_path", "_n", F.lit(True).alias("_repeated"))
     )
+    # The history shrinks to the batch's numbers while it is scanned; it is never shuffled.
     stored_numbers = (
-        stored_docs.select(F.col(number).alias("_n")).filter(F.col("_n").isNotNull()).distinct()
+        stored_docs.select(F.col(number).alias("_n"))
+        .join(conformed.select("_n"), "_n", "left_semi")
+        .distinct()
         .withColumn("_stored", F.lit(True))
     )
     known_names = known.select("full_name", F.lit(True).alias("_known"))

@@ -115,6 +115,8 @@ def refresh_documents(store: TableStore, extracts: Mapping[str, DataFrame], run_
         names = refreshed.names if names is None else names.unionByName(refreshed.names).distinct()
         failed = refreshed.failed_files if failed is None else failed.unionByName(refreshed.failed_files)
         audit = refreshed.audit if audit is None else audit.unionByName(refreshed.audit)
+    # Written, as Spark would otherwise look for unknown clients on every row, with a hot client in one task.
+    names = cut_lineage(names)
     stubs = as_clients(stub_clients(names, stored_names(store.read(CLIENTS_TABLE, CLIENTS)), dt.datetime.combine(run_date, dt.time())))
     part = f"refresh-{uuid.uuid4().hex[:16]}"
     appended = {table_for(kind): (part, refreshed.added) for kind, refreshed in done.items()}

@@ -18,11 +18,12 @@ from ledgerline.operators import quality
 from ledgerline.operators.approx import heavy_names
 from ledgerline.operators.conform import conform_extract
 from ledgerline.operators.dedup import latest_versions
-from ledgerline.operators.names import first_created_dates
+from ledgerline.operators.names import first_created_dates, stored_names
 from ledgerline.plans import duckdb_sql as S
 from ledgerline.plans.defaults import FULL_LOAD_DATE
 from ledgerline.schemas import number_column
 from ledgerline.sources.tables import CLIENT_STORE, ESTIMATE_EXTRACT, INVOICE_EXTRACT, read_table
+from ledgerline.workspace import cut_lineage
 
 KINDS = (("estimate", ESTIMATE_EXTRACT), ("invoice", INVOICE_EXTRACT))
 
@@ -74,8 +75,9 @@ def late_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def unknown_client_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Rows naming a client that is not stored."""
-    clients = read_table(spark, tables, CLIENT_STORE)
-    return _both(spark, tables, lambda raw, kind, name: quality.unknown_client_rows(raw, clients, name))
+    # Written, so that a client with very many rows can be split in the join.
+    known = cut_lineage(stored_names(read_table(spark, tables, CLIENT_STORE)))
+    return _both(spark, tables, lambda raw, kind, name: quality.unknown_client_rows(raw, known, name))
 
 
 def _latest_versions(raw: DataFrame, kind: str, table_name: str) -> DataFrame:

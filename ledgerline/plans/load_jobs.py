@@ -84,8 +84,8 @@ def load_all_full(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def run_month(spark: SparkSession, tables: str, store: TableStore, stop_after: str | None = None) -> DataFrame:
-    """Run the standard month's load into ``store``; its audit."""
+def run_month(spark: SparkSession, tables: str, store: TableStore, **steps) -> DataFrame:
+    """Run the standard month's load, or some of its ``steps``, into ``store``; its audit."""
     return loads.run_month_load(
         store,
         read_table(spark, tables, CLIENT_EXPORT),
@@ -94,7 +94,7 @@ def run_month(spark: SparkSession, tables: str, store: TableStore, stop_after: s
         MONTH_LOAD_YEAR,
         MONTH_LOAD_MONTH,
         MONTH_LOAD_DATE,
-        stop_after,
+        **steps,
     )
 
 
@@ -113,9 +113,9 @@ def load_estimates_month(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def load_invoices_month(spark: SparkSession, tables: str) -> DataFrame:
-    """Monthly load; the invoices appended."""
+    """Monthly load of clients and invoices; the invoices appended."""
     store = month_store(spark, tables)
-    run_month(spark, tables, store)
+    run_month(spark, tables, store, kinds=["invoice"])
     return store.read_appended("invoices", stored_schema("invoice"))
 
 

@@ -424,8 +424,9 @@ def run_month_load(
     run_date: dt.date,
     stop_after: str | None = None,
     date_formats: Sequence[str] = DATE_FORMATS,
+    kinds: Sequence[str] = ("estimate", "invoice"),
 ) -> DataFrame:
-    """New clients, then the month's estimates, then its invoices; returns the audit.
+    """New clients, then the month's documents of the given ``kinds``; returns the audit.
 
     Every stored table is read before it is appended to; documents see the
     stored clients plus the clients this run inserts.  ``stop_after`` names the
@@ -460,7 +461,8 @@ def run_month_load(
         store.append(CLIENTS_TABLE, new_rows)
     if stop_after == "clients":
         return spark.createDataFrame(audit, AUDIT_MONTH_SCHEMA)
-    for kind, batch in (("estimate", est_batch), ("invoice", inv_batch)):
+    batches = {"estimate": est_batch, "invoice": inv_batch}
+    for kind, batch in ((kind, batches[kind]) for kind in kinds):
         if batch.isEmpty():
             log.warning("no rows in %s", month_file(kind, year, month))
         table = table_for(kind)

@@ -292,16 +292,16 @@ def sql_report_to(spark: SparkSession, tables: dict[str, DataFrame], sql: str, p
     """Run ``sql`` (Spark SQL) over ``tables`` registered as views, save it as CSV, return it."""
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    result = spark.sql(sql, args=args)
+    result = cut_lineage(spark.sql(sql, args=args))
     write_csv(result, path)
     return result
 
 
 # The saved report of the standard run: invoices and invoiced value per client.
 SQL_REPORT_QUERY = """
-SELECT c.full_name, count(*) AS invoices_count, sum(i.total) AS total_invoiced
-FROM invoices i JOIN (SELECT DISTINCT full_name FROM clients) c ON i.full_name = c.full_name
-GROUP BY c.full_name
+SELECT full_name, invoices_count, total_invoiced
+FROM (SELECT full_name, count(*) AS invoices_count, sum(total) AS total_invoiced FROM invoices GROUP BY full_name)
+WHERE full_name IN (SELECT full_name FROM clients)
 """
 
 
