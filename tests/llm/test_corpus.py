@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import os
 import random
 import re
@@ -341,3 +342,82 @@ def test_chats_of_all_layouts_round_trip(spark):
     assert all(r.back == r.turns for r in got.values())
     assert [tuple(t) for t in got[3].turns] == [("user", "do\n\nthis"), ("assistant", "done")]
     assert [tuple(t) for t in got[1].turns] == [("user", forged), ("assistant", "")]
+
+
+def test_single_word_scores_equal_brute_force(spark, docs, empty, rows):
+    def words(text):
+        return [*re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
+
+    table = [*rows, (50, "THE River É é\x0bstone\x1c bird", "en", ""), (51, "Ａ the the unseen", "en", "")]
+    held_out = {3, 51}
+    seen = Counter(w for i, t, *_ in table if i not in held_out for w in words(t))
+    total = sum(seen.values())
+
+    def score(tokens):
+        return sum(math.log10((seen[w] + 0.1) / (total + 0.1 * (len(seen) + 1))) for w in tokens)
+
+    want = Counter((i, i in held_out, len(words(t)), sum(w in seen for w in words(t)), round(score(words(t)), 4)) for i, t, *_ in table)
+    got = lm_scores.text_scores(spark.createDataFrame(table, SCHEMA).repartition(3), F.col("doc_id").isin(*held_out)).collect()
+    assert Counter((r.doc_id, r.held_out, r.n_tokens, r.n_known, round(r.base_score, 4)) for r in got) == want
+    assert {r.train_tokens for r in got} == {total}
+    assert all(r.score < 0 for r in got)
+
+
+def test_archived_pages_equal_brute_force(spark, scratch_dir):
+    long, letters = "x" * 1000, "é" * 500
+    payloads = [long, long, long, long[1:], long[1:], letters, letters, None, "", long + "y"]
+    table = [(i * 7 % 10, p) for i, p in enumerate(payloads)]
+    pages = spark.createDataFrame([(i, f"http://page.example/{i}", p) for i, p in table], "page_id long, url string, html string")
+    pages.repartition(4).write.parquet(f"{scratch_dir}/pages.parquet")
+
+    def record(i, payload):
+        data = (payload or "").encode()
+        newest = max(j for j, other in table if (other or "") == (payload or ""))
+        revisit = len(data) >= 1000 and newest != i
+        kind = ("revisit", newest) if revisit else ("response", None)
+        return i, len(data), hashlib.sha1(data).hexdigest(), *kind
+
+    got = queries.archived_pages(spark, scratch_dir).collect()
+    assert sorted(tuple(r) for r in got) == sorted(record(i, p) for i, p in table)
+
+
+def test_archive_of_no_pages_and_of_repeated_rows(spark, scratch_dir):
+    schema = "page_id long, url string, html string"
+    warc.write_archive(spark.createDataFrame([], schema), f"{scratch_dir}/none", "2025-01-01T00:00:00Z")
+    assert warc.read_archive(spark, f"{scratch_dir}/none").count() == 0
+    warc.write_archive(spark.createDataFrame([(1, "u", "a")] * 3, schema), f"{scratch_dir}/same", "2025-01-01T00:00:00Z")
+    assert [bytes(r.payload) for r in warc.read_archive(spark, f"{scratch_dir}/same").collect()] == [b"a"] * 3
+
+
+def test_chats_of_repeated_and_missing_rows(spark):
+    schema = "id long, turn long, role string, text string, messages string"
+    # Made-up turns: one repeated, one without a role, one without a conversation.
+    turns = [(1, 0, "user", "hi", "x"), (1, 0, "user", "hi", "x"), (1, 1, None, None, None), (None, 0, "user", "a", "x")]
+    records = chat_format.messages_of(spark.createDataFrame(turns, schema), "id", "turn", "role", "text")
+    chats = chat_format.training_chats(records, "id")
+    got = {r.id: [tuple(t) for t in r.back] for r in chats.withColumn("back", chat_format.parsed_turns(F.col("formatted"))).collect()}
+    assert got == {1: [("user", "hi"), ("user", "hi"), ("", "")], None: [("user", "a")]}
+    nothing = chat_format.messages_of(spark.createDataFrame([], schema), "id", "turn", "role", "text")
+    assert chat_format.training_chats(nothing, "id").count() == 0
+
+
+def test_pipeline_keeps_one_of_each_text(spark, scratch_dir):
+    pick = random.Random(5)
+    vocabulary = ["".join(pick.choices("abcdefghijklmnop", k=pick.randint(3, 8))) for _ in range(3000)]
+
+    def text():
+        return "\n".join(" ".join(pick.choices(vocabulary, k=12)).capitalize() + "." for _ in range(12))
+
+    clean = {i: text() for i in range(40)}
+    copies = {100 + i: clean[i] for i in range(5)}
+    poor = {200: None, 201: "", 202: "too short", 203: "again and " * 100}
+    table = [(i, t, "en", f"source{i % 3}") for i, t in (clean | copies | poor).items()]
+    documents = spark.createDataFrame(table, "doc_id long, text string, lang string, source string")
+    documents.repartition(3).write.parquet(f"{scratch_dir}/documents.parquet")
+    docs = documents
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, scratch_dir)
+    assert {r.doc_id for r in docs.collect()} == set(clean)
+    assert docs.columns == documents.columns
+    packed = corpus_pipeline.run(spark, scratch_dir).select("doc_id").distinct().collect()
+    assert packed and {r.doc_id for r in packed} <= set(clean)
