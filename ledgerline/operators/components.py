@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         smallest, smallest_path = write_cut(
             current.groupBy("node").agg(F.min("to").alias("smallest"), F.count("*").alias("n_smaller"))
         )
-        hop = smallest.select(F.col("node").alias("to"), "smallest")
+        # Merged, not broadcast: a compressed file of links is small, its rows are not.
+        hop = smallest.select(F.col("node").alias("to"), "smallest").hint("merge")
         stars = smallest.agg(F.coalesce(F.max("n_smaller"), F.lit(0)).alias("n")).head().n <= 1
         if stars and current.join(hop, "to", "left_semi").isEmpty():
             drop_cut(spark, smallest_path)

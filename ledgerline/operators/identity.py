@@ -42,11 +42,11 @@ def connected_labels(ids: DataFrame, links: DataFrame) -> DataFrame:
     firsts = cut_lineage(
         links.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     )
-    components = connected_components(links.join(firsts, "key"), "id", "first")
+    components = connected_components(links.join(firsts.hint("merge"), "key"), "id", "first")
     return (
         ids.select("id")
         .distinct()
-        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .join(components.withColumnRenamed("node", "id").hint("merge"), "id", "left")
         .select("id", F.coalesce("component", "id").alias("label"))
     )
 

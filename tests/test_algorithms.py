@@ -165,3 +165,10 @@ def test_long_chain_of_shared_keys_is_one_cluster(spark):
     links = spark.createDataFrame([(x, f"{a}-{b}") for a, b in pairs for x in (a, b)], "id long, key string")
     labels = connected_labels(links.select("id"), links)
     assert {tuple(r) for r in labels.collect()} == {(x, 0) for x in range(n + 1)}
+
+
+def test_links_are_not_broadcast(spark):
+    links = spark.createDataFrame([(1, "a"), (2, "a"), (2, "b"), (3, "b"), (4, "c")], "id long, key string")
+    labels = connected_labels(links.select("id"), links)
+    assert "Broadcast" not in labels._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in labels.collect()} == {(1, 1), (2, 1), (3, 1), (4, 4)}
