@@ -57,7 +57,7 @@ from ledgerline.schemas import (
 )
 from ledgerline.sources.extract_files import read_client_snapshot, read_month_file
 from ledgerline.sources.store import TableStore
-from ledgerline.workspace import cut_lineage
+from ledgerline.workspace import cut_lineage, drop_cut, write_cut
 
 log = logging.getLogger(__name__)
 
@@ -125,13 +125,20 @@ def prepare_documents_full(
     ``failed_files`` may carry an already computed (and written) list of
     failed files; otherwise it is derived from the conformed rows.
     """
-    conformed = conform_extract(raw, kind, sanitize_number=True)
+    return _checked_documents(conform_extract(raw, kind, sanitize_number=True), kind, run_date, failed_files)
+
+
+def _checked_documents(
+    conformed: DataFrame, kind: str, run_date: dt.date, failed_files: DataFrame | None
+) -> PreparedDocuments:
+    """Conformed rows sorted into accepted and dropped ones (see prepare_documents_full)."""
     if failed_files is None:
         per_file = conformed.groupBy("file_path").agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(F.col("parse_errors") > 0).alias("bad_rows")
         )
         failed_files = per_file.filter(F.col("bad_rows") > 0)
-    good = conformed.join(failed_files.select("file_path"), "file_path", "left_anti")
+    # Broadcast, one row per file: a shuffle by path would bring a whole file to one task.
+    good = conformed.join(F.broadcast(failed_files.select("file_path")), "file_path", "left_anti")
     dropped = good.filter(is_blank("full_name")).select(
         F.lit(table_for(kind)).alias("table_name"),
         "row_pos",
@@ -182,9 +189,12 @@ def load_documents_full(
     """
     names = (f"{part}-failed", f"{part}-dropped", f"{part}-stubs", f"{part}-rows") if part else (None,) * 4
     spark = store.spark
+    # Rows are converted once, by all tasks: a file of one block, however many
+    # rows it packs, comes in as a single partition.
+    spread = raw.repartition(2 * spark.sparkContext.defaultParallelism, "row_pos")
+    conformed, conformed_path = write_cut(conform_extract(spread, kind, sanitize_number=True))
     # One small aggregate per file decides which files fail and whether any
     # nameless rows exist; it has one row per file, so it is collected.
-    conformed = conform_extract(raw, kind, sanitize_number=True)
     per_file = (
         conformed.groupBy("file_path")
         .agg(
@@ -201,17 +211,18 @@ def load_documents_full(
     failed = spark.createDataFrame(failed_rows, "file_path string, rows bigint, bad_rows bigint")
     if failed_rows:
         store.append(FAILED_FILES_TABLE, failed.withColumn("table_name", F.lit(table_for(kind))), names[0])
-    prepared = prepare_documents_full(raw, kind, run_date, failed)
+    prepared = _checked_documents(conformed, kind, run_date, failed)
     if blank_rows:
         store.append(QUARANTINE_TABLE, prepared.dropped, names[1])
     # Accepted rows are written once, outside the table; the stub names are
     # read back from that write (one column) instead of recomputing the
     # conversion, and the rows join the table only after their clients exist.
     staged = store.stage(prepared.accepted)
+    drop_cut(spark, conformed_path)
     accepted_names = spark.read.parquet(staged).select("full_name").distinct()
     # The clients read here are fixed to the parts listed now; the stubs
     # appended below go to a new part and do not change this plan.
-    known = stored_names(store.read(CLIENTS_TABLE, CLIENTS, exclude_prefix=part))
+    known = store.read(CLIENTS_TABLE, CLIENTS, exclude_prefix=part)
     stubs = as_clients(stub_clients(accepted_names, known, dt.datetime.combine(run_date, dt.time())))
     stubs_path = store.append(CLIENTS_TABLE, stubs, names[2])
     path = store.commit(table_for(kind), staged, names[3])
