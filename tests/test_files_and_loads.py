@@ -268,3 +268,12 @@ def test_full_load_audit_matches_sql(spark, sf001):
             f"SELECT coalesce(sum(blank_name_rows), 0) FROM ({status}) WHERE table_name = '{table}' AND status = 'loaded'",
         )[1][0][0]
         assert row.stubs_added == count(stubs)
+
+
+def test_a_file_of_one_partition_is_converted_by_several_tasks(spark, scratch_dir):
+    row = ("Ann", "1.00", "0.10", "1.10", "1/2/2025", "1/1/2025", "0")
+    rows = [(i, "invoices/2025/2025-1.csv", f"I{i}", *row) for i in range(500)]
+    raw = spark.createDataFrame(rows, raw_extract_schema("invoice")).coalesce(1)
+    result = loads.load_documents_full(TableStore(spark, f"{scratch_dir}/store"), raw, "invoice", RUN)
+    assert result["rows_written"] == 500 and result["stubs_added"] == 1
+    assert len(spark.read.parquet(result["path"]).inputFiles()) > 1
