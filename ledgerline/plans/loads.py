@@ -388,7 +388,8 @@ def prepare_documents_month(
     absent = missing_columns(batch, kind)
     if absent:
         log.warning("%s batch lacks columns %s; filled with NULL", kind, ", ".join(absent))
-    conformed = conform_extract(batch, kind, date_formats=date_formats)
+    # Several steps below use the converted rows; they are converted once.
+    conformed = cut_lineage(conform_extract(batch, kind, date_formats=date_formats))
     errors = conformed.where("parse_errors > 0").count()
     blank = conformed.filter(is_blank("full_name")).withColumn("reason", F.lit("blank name"))
     named = conformed.filter(~is_blank("full_name"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,32 +89,25 @@ def _split_header(line: str, sep: str) -> list[str]:
     return [h.strip().strip('"') for h in line.split(sep)]
 
 
-def read_csv_group(
-    spark: SparkSession, paths: list[str], columns: list[str], sep: str, escape: str = '"', multiline: bool = True
-) -> DataFrame:
-    """Files sharing one header, every column as text, with the source file path."""
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(columns))])
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", escape)
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(paths)
-    )
-    renamed = [F.col(f"_c{i}").alias(c) for i, c in enumerate(columns) if c is not None]
-    # With multiLine each file is one task, so the id grows in file order.
-    return df.select(
-        *renamed,
-        F.col("_metadata.file_path").alias("_source"),
-        F.monotonically_increasing_id().alias("row_pos"),
+def read_csv_group(spark: SparkSession, paths: list[str], columns: list[str | None], sep: str, files_before: int = 0) -> DataFrame:
+    """Files sharing one header, every column as text, with the source file path.
+
+    Large files are split over tasks.  ``row_pos`` grows in file order, after that of ``files_before`` other files.
+    """
+    records = quoted_records(spark, paths, sep, backslash_escapes=False).where("record_no > 1")
+    fields = parsed(F.col("record"), ", ".join(f"_c{i} string" for i in range(len(columns))), sep)
+    return records.select("path", "file_no", "record_no", fields.alias("f")).select(
+        *[F.col(f"f._c{i}").alias(c) for i, c in enumerate(columns) if c is not None],
+        F.col("path").alias("_source"),
+        _position(files_before).alias("row_pos"),
     )
 
 
+def _position(files_before: int) -> Column:
+    """A position key of ``quoted_records`` without their header, growing by file and record."""
+    return (F.col("file_no") - 1 + files_before).cast("long") * (1 << 40) + F.col("record_no") - 1
+
+
 def group_by_header(spark: SparkSession, paths: list[str], sep: str) -> dict[tuple[str, ...], list[str]]:
     groups: dict[tuple[str, ...], list[str]] = {}
     for p in paths:
@@ -161,14 +154,15 @@ def read_extract_paths(spark: SparkSession, paths: list[str], kind: str, root: s
     """The given extract files, grouped by header and unioned by name (see read_extract_files)."""
     schema = raw_extract_schema(kind)
     wanted = set(schema.fieldNames())
-    frames = []
+    frames, files = [], 0
     for header, group in group_by_header(spark, paths, sep).items():
         columns = [DOCUMENT_HEADERS.get(h) for h in header]
         unknown = [h for h, c in zip(header, columns) if c is None or c not in wanted]
         if unknown:
             log.warning("dropping unknown columns %s in %d files", unknown, len(group))
         columns = [c if c in wanted else None for c in columns]
-        frames.append(read_csv_group(spark, group, columns, sep))
+        frames.append(read_csv_group(spark, group, columns, sep, files))
+        files += len(group)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -192,7 +186,7 @@ def read_client_snapshot(spark: SparkSession, path: str, multiline: bool = True)
     if not paths:
         log.warning("client snapshot %s not found; nothing loaded", path)
         return None
-    frames, sizes = [], []
+    frames, files = [], 0
     for header, group in group_by_header(spark, paths, ",").items():
         ids = [h for h in header if h.endswith(CLIENT_ID_HEADER_SUFFIX)]
         if len(ids) > 1:
@@ -200,13 +194,10 @@ def read_client_snapshot(spark: SparkSession, path: str, multiline: bool = True)
         columns = ["source_client_id" if h in ids else CLIENT_HEADERS.get(h) for h in header]
         position = {c: i for i, c in enumerate(columns) if c is not None}
         records = quoted_records(spark, group, multiline=multiline).where("record_no > 1")
-        # Files under one header are numbered together, after those of the headers before.
-        file_no = (F.col("file_no") - 1 + sum(sizes)).cast("long")
-        sizes.append(len(group))
         fields = parsed(with_doubled_quotes(F.col("record")), ", ".join(f"_c{i} string" for i in range(len(header))))
         frames.append(
             records.select("file_no", "record_no", fields.alias("f")).select(
-                (file_no * (1 << 40) + F.col("record_no") - 1).alias("row_pos"),
+                _position(files).alias("row_pos"),
                 *(
                     (F.nullif(F.col(f"f._c{position[f.name]}"), F.lit("")) if f.name in position else F.lit(None))
                     .try_cast(f.dataType)
@@ -216,6 +207,7 @@ def read_client_snapshot(spark: SparkSession, path: str, multiline: bool = True)
                 ),
             )
         )
+        files += len(group)
     return reduce(DataFrame.unionByName, frames)
 
 

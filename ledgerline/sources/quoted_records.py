@@ -9,6 +9,8 @@ Only records of several lines are put together in a shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def quoted_records(
     value = F.col("value")
     bare = F.regexp_replace(value, r"\\.", "") if backslash_escapes else value
     line = F.concat(F.lit(sep), F.replace(bare, F.lit('""'), F.lit("")))
-    marks = F.regexp_extract_all(line, F.lit(f'{sep}?"'), F.lit(0)) if multiline else F.array().cast("array<string>")
+    marks = F.regexp_extract_all(line, F.lit(f'{re.escape(sep)}?"'), F.lit(0)) if multiline else F.array().cast("array<string>")
     order = Window.partitionBy(*BLOCK).orderBy("line_no")
     lines = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("path"),

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from ledgerline.sources.extract_files import read_client_snapshot
+from ledgerline.sources.extract_files import read_client_snapshot, read_extract_files
 from ledgerline.sources.quoted_records import quoted_records
 
 PIECES = ["a", ",", "\n", "\r\n", "\r", '"', "\\", '\\"', "é", " ", "\t", "NA", "0", "\n\n", '",', ',"']
@@ -60,3 +60,12 @@ def test_files_with_their_own_headers(spark, scratch_dir):
     got = read_client_snapshot(spark, scratch_dir).collect()
     assert {(r.full_name, r.city) for r in got} == {("Ann", "Town"), ("Bo", "Ville"), ("Cy", None)}
     assert len({r.row_pos for r in got}) == 3
+
+
+def test_extract_files_split_over_tasks_keep_every_text(spark, scratch_dir, small_blocks):
+    names = [f'made up "{i}"\r\nsecond line' if i % 3 else f"name {i}" for i in range(200)]
+    quoted = ['"' + n.replace('"', '""') + '"' for n in names]
+    with open(f"{scratch_dir}/2025-7.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("Invoice #\tClient Name\n" + "".join(f"{i}\t{n}\n" for i, n in enumerate(quoted)))
+    rows = read_extract_files(spark, scratch_dir, "invoice").orderBy("row_pos").collect()
+    assert [(r.invoice_number, r.client_name) for r in rows] == [(str(i), n) for i, n in enumerate(names)]
