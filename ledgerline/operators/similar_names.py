@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import normalize_spacing
+from ledgerline.workspace import cut_lineage
+
+SHARES = 8  # tasks that the searched names with one piece are dealt to
 
 
 def _piece_start(length: Column, piece: Column, pieces: int) -> Column:
@@ -51,10 +54,16 @@ def close_names(searched: DataFrame, known: DataFrame, max_edits: int = 2) -> Da
     An edit inserts, deletes or replaces one character.
     """
     pieces = max_edits + 1
-    left = _with_possible_pieces(searched, pieces).alias("s")
-    right = _with_pieces(known, pieces).alias("k")
+    key = ["length", "piece", "part", "share"]
+    # Many names share a piece such as a common last word, so its searched names are dealt to several tasks.  The
+    # number of tasks is fixed: the rows are few for the distances that they cost.
+    tasks = int(searched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.hash("folded"), F.lit(SHARES)).alias("share")
+    left = _with_possible_pieces(searched.repartition(tasks, "folded"), pieces).select("*", share).repartition(tasks, *key).alias("s")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share")
+    right = _with_pieces(known, pieces).select("*", shares).repartition(tasks, *key).hint("merge").alias("k")
     edits = F.levenshtein("s.folded", "k.folded", max_edits)
-    same_piece = [F.col(f"s.{c}") == F.col(f"k.{c}") for c in ("length", "piece", "part")]
+    same_piece = [F.col(f"s.{c}") == F.col(f"k.{c}") for c in key]
     # The distance is part of the join condition, so a frequent piece yields no rows that it rules out.
     near = left.join(right, [*same_piece, edits >= 0])
     return near.select(F.col("s.folded").alias("searched"), F.col("k.folded").alias("known"), edits.alias("edits")).distinct()
@@ -68,8 +77,11 @@ def suggested_names(unknown: DataFrame, stored: DataFrame, max_edits: int = 2) -
     ``suggested_name``, ``edits`` and the other columns, one row per pair.
     """
     folded = normalize_spacing("full_name").alias("folded")
-    searched = unknown.select(F.col("full_name").alias("unknown_name"), *(c for c in unknown.columns if c != "full_name"), folded)
-    known = stored.select(F.col("full_name").alias("suggested_name"), folded).where("folded <> ''")
+    # Both are read twice below and may be costly to compute.
+    searched = cut_lineage(
+        unknown.select(F.col("full_name").alias("unknown_name"), *(c for c in unknown.columns if c != "full_name"), folded)
+    )
+    known = cut_lineage(stored.select(F.col("full_name").alias("suggested_name"), folded).where("folded <> ''"))
     pairs = close_names(searched.select("folded").distinct(), known.select("folded").distinct(), max_edits)
     return (
         searched.join(pairs, searched["folded"] == pairs["searched"])

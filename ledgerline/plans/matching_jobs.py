@@ -15,9 +15,11 @@ from ledgerline.sources.tables import CLIENT_STORE, ESTIMATE_EXTRACT, ESTIMATES,
 def suggest_client_names(spark: SparkSession, tables: str, max_edits: int = 2) -> DataFrame:
     """Stored clients that the unknown names on documents probably misspell."""
     extracts = [read_table(spark, tables, name).select("client_name") for name in (ESTIMATE_EXTRACT, INVOICE_EXTRACT)]
-    names = extracts[0].unionByName(extracts[1]).groupBy(clean_name("client_name").alias("full_name"))
+    # Counted as written first: cleaning costs more than counting, and names repeat.
+    written = extracts[0].unionByName(extracts[1]).groupBy("client_name").agg(F.count("*").alias("rows"))
+    names = written.groupBy(clean_name("client_name").alias("full_name"))
     stored = stored_names(read_table(spark, tables, CLIENT_STORE))
-    used = names.agg(F.count("*").alias("document_rows")).where(~is_blank("full_name"))
+    used = names.agg(F.sum("rows").alias("document_rows")).where(~is_blank("full_name"))
     return suggested_names(used.join(stored, "full_name", "left_anti"), stored, max_edits)
 
 

@@ -30,6 +30,15 @@ def test_close_names_equal_comparing_all_pairs(spark):
         assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_names_with_a_common_ending_are_compared_by_several_tasks(spark):
+    names = [spark.range(60).selectExpr(f"concat({start} + id * 7919, ' property management') AS folded") for start in (100000, 100001)]
+    pairs = close_names(*names)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    texts = [[r.folded for r in n.collect()] for n in names]
+    want = {(a, b, d) for a in texts[0] for b in texts[1] if (d := edit_distance(a, b)) <= 2}
+    assert {tuple(r) for r in pairs.collect()} == want
+
+
 def test_suggestions_ignore_case_and_spacing(spark):
     unknown = spark.createDataFrame([("jon  SMITH", 3), ("Zoe", 1), ("X", 2)], "full_name string, document_rows int")
     stored = spark.createDataFrame([("John Smith",), ("John smith",), ("Joan Smithe",), (" ",), (None,), ("Al",)], "full_name string")
