@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ledgerline.workspace import cut_lineage
 
 BLOCK = ["path", "block"]
+# A task sorts the lines of a block, so blocks stay small however large the splits of a file are.
+BLOCK_LINES = 1 << 16
 
 
 def _state_after(begin: int, marks: Column) -> Column:
@@ -60,10 +62,12 @@ def quoted_records(
     line = F.concat(F.lit(sep), F.replace(bare, F.lit('""'), F.lit("")))
     marks = F.regexp_extract_all(line, F.lit(f'{re.escape(sep)}?"'), F.lit(0)) if multiline else F.array().cast("array<string>")
     order = Window.partitionBy(*BLOCK).orderBy("line_no")
+    line_no = F.monotonically_increasing_id()
+    part_of_split = F.floor(line_no.bitwiseAND((1 << 33) - 1) / BLOCK_LINES)
     lines = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
+        (F.shiftleft(F.col("_metadata.file_block_start"), 17) + part_of_split).alias("block"),
+        line_no.alias("line_no"),
         "value",
         _state_after(0, marks).alias("from_outside"),
         _state_after(1, marks).alias("from_inside") if multiline else F.lit(0).alias("from_inside"),

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.sources import quoted_records as quoted_records_module
 from ledgerline.sources.extract_files import read_client_snapshot, read_extract_files
 from ledgerline.sources.quoted_records import quoted_records
 
@@ -53,6 +55,21 @@ def test_quotes_within_plain_fields_open_nothing(spark, scratch_dir, small_block
     assert "\n".join(got) == "\n".join(lines)
 
 
+def test_lines_of_one_split_are_sorted_by_several_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(quoted_records_module, "BLOCK_LINES", 7)
+    records = [f'{i},"made up\n\n""text"",\n{i}"' if i % 3 else f"{i},plain" for i in range(300)]
+    with open(f"{scratch_dir}/a.csv", "w", encoding="utf-8") as f:
+        f.write("\n".join(records))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = quoted_records(spark, [f"{scratch_dir}/a.csv"])
+        got = found.withColumn("task", F.spark_partition_id()).where("record like '%plain'").collect()
+        assert len({r.task for r in got}) > 1
+        assert [r.record for r in found.orderBy("record_no").collect()] == records
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_files_with_their_own_headers(spark, scratch_dir):
     for name, text in {"a": "Name,City\nAnn,Town\n", "b": "City,Name\nVille,Bo\n", "c": "Name,City\nCy,\n"}.items():
         with open(f"{scratch_dir}/{name}.csv", "w", encoding="utf-8") as f:
