@@ -77,7 +77,10 @@ class TableStore:
         """
         table = self._table(name, version)
         parts = [p for n, p in sorted(table["parts"].items()) if exclude_prefix is None or not n.startswith(exclude_prefix)]
-        return self._read([p for p in (table["base"], *parts) if p], schema)
+        if not (table["base"] and parts):
+            return self._read([p for p in (table["base"], *parts) if p], schema)
+        # Scanned apart: among the many small files of appended parts, Spark would pack the base into few tasks.
+        return self._read([table["base"]], schema).unionByName(self._read(parts, schema))
 
     def read_appended(self, name: str, schema: T.StructType, prefix: str = "") -> DataFrame:
         """Only the rows appended since the table was last replaced, in parts named with ``prefix``."""

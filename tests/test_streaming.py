@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from ledgerline.plans import loads
 from ledgerline.schemas import CLIENTS, ESTIMATES, INVOICES, raw_extract_schema
 from ledgerline.sources.store import TableStore
@@ -88,3 +90,14 @@ def test_stream_of_export_csv_files(spark, scratch_dir):
     rows = {r.estimate_number: r for r in store.read_appended("estimates", ESTIMATES).collect()}
     assert sorted(rows) == ["1", "2"]
     assert str(rows["2"].tax) == "0.20" and str(rows["1"].tax) == "0.10"
+
+
+def test_stored_clients_are_read_by_many_tasks_beside_small_parts(spark, scratch_dir):
+    clients = f"{scratch_dir}/clients"
+    spark.range(8000).selectExpr("concat('stored ', id) AS full_name").repartition(8).write.parquet(clients)
+    store = TableStore(spark, f"{scratch_dir}/store", {"clients": clients})
+    stubs = spark.range(0, 160, 1, 160).selectExpr("concat('stub ', id) AS full_name")
+    store.append("clients", stubs)
+    rows = store.read("clients", CLIENTS).select("full_name", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == len({r.full_name for r in rows}) == 8160
+    assert len({r.task for r in rows if r.full_name.startswith("stored")}) > 2
